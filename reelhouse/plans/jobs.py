@@ -535,3 +535,141 @@ REVENUE_BY_COMPANY_SQL = report_sql("company")
 REVENUE_BY_COMPANY_PERIOD_SQL = report_sql("company", years=(2010, 2015))
 REVENUE_BY_COMPANY_TOP_SQL = report_sql("company", top=10)
 REVENUE_BY_COMPANY_PERIOD_TOP_SQL = report_sql("company", years=(2010, 2015), top=10)
+
+
+# ---------------------------------------------------------------- versioned films
+
+from reelhouse.plans import versions  # noqa: E402
+from reelhouse.plans.lakes import built, fresh  # noqa: E402
+from reelhouse.sources.deliveries import RawTables  # noqa: E402
+
+
+def _raw_movie(spark, raw_dir):
+    return RawTables(spark, raw_dir).table("raw_movie")
+
+
+def _history(spark, raw_dir, steps, kind):
+    return built(
+        spark, kind, raw_dir,
+        lambda lake: versions.run_history(lake, _raw_movie(spark, raw_dir), steps),
+    )
+
+
+def versioned_films(spark, raw_dir):
+    """The versioned film table after the whole merge, expiry, delete and restore sequence."""
+    return _history(spark, raw_dir, None, "history-all").read()
+
+
+def versioned_films_log(spark, raw_dir):
+    """The change log of the versioned film table: version, time, operation, rows."""
+    return _history(spark, raw_dir, None, "history-all").history()
+
+
+def versioned_films_at_version_2(spark, raw_dir):
+    """The versioned film table as it was at version 2 (read before any expiry)."""
+    return _history(spark, raw_dir, versions.UP_TO_VERSION_3, "history-v3").as_of_version(2)
+
+
+def versioned_films_at_time_of_version_2(spark, raw_dir):
+    """The versioned film table at the moment version 2 was committed (time travel)."""
+    table = _history(spark, raw_dir, versions.UP_TO_VERSION_3, "history-v3")
+    at = table.history().where("version = 2").first()["changed_at"]
+    return table.as_of_timestamp(at)
+
+
+def versioned_films_restored(spark, raw_dir):
+    """Films deleted at version 4 restored from version 3, later changes kept."""
+    return _history(spark, raw_dir, None, "history-all").read()
+
+
+def versioned_films_expired(spark, raw_dir):
+    """Current rows after expiring all history at version 3."""
+    return _history(spark, raw_dir, versions.UP_TO_EXPIRY, "history-expired").read()
+
+
+def adopted_silver_films(spark, raw_dir):
+    """Silver films put under versioning, read back at version 0."""
+    def build(lake):
+        from reelhouse.plans.ingest import FEEDS
+        from reelhouse.tables.history import VersionedTable
+
+        films = silver(loaded(spark, raw_dir), "movies")
+        table = VersionedTable(
+            spark, lake.path("history", "silver_movies"), FEEDS["movies"].silver_schema,
+            partition_by="file_date",
+        )
+        table.adopt(films)
+        return table
+
+    return built(spark, "adopted", raw_dir, build).as_of_version(0)
+
+
+def films_inserted_if_missing(spark, raw_dir):
+    """Films before 2000 plus the missing 1998-2005 films, upper-cased (insert-only merge)."""
+    return versions.insert_only(_raw_movie(spark, raw_dir))
+
+
+def films_appended_twice(spark, raw_dir):
+    """The versioned film rows of 2010 appended, then all rows appended, by position."""
+    def build(lake):
+        rows = versioned_films(spark, raw_dir)
+        return versions.append_by_position(
+            spark, lake.path("gold", "films_appended"), versions.VERSIONED_FILMS,
+            [rows.where("yearReleaseDate = 2010"), rows],
+        )
+
+    return built(spark, "appended", raw_dir, build)
+
+
+# ---------------------------------------------------------------- corrections to silver films
+
+from reelhouse.plans import changes  # noqa: E402
+
+
+def _corrected_copy(spark, raw_dir, kind, correct):
+    def build(lake):
+        changes.copy_silver(loaded(spark, raw_dir), lake, "movies")
+        correct(lake)
+        return lake
+
+    return silver(built(spark, kind, raw_dir, build), "movies")
+
+
+def films_with_set_durations(spark, raw_dir):
+    """Silver films after setting durations: 60 minutes for 2012, 100 for 2013."""
+    return _corrected_copy(
+        spark, raw_dir, "durations", lambda lake: changes.set_durations(lake, {2012: 60, 2013: 100})
+    )
+
+
+def films_without_2014_2015(spark, raw_dir):
+    """Silver films after deleting the films released in 2014 and 2015."""
+    return _corrected_copy(
+        spark, raw_dir, "deleted", lambda lake: changes.delete_years(lake, [2014, 2015])
+    )
+
+
+def films_with_reloaded_delivery(spark, raw_dir):
+    """Silver films after reloading the newest delivery with only its films of known budget."""
+    def correct(lake):
+        raw = _raw_movie(spark, raw_dir)
+        changes.reload_delivery(lake, raw.where(F.col("budget").isNotNull()), LATEST)
+
+    return _corrected_copy(spark, raw_dir, "reloaded", correct)
+
+
+UPDATED_FILMS_SQL = f"""
+SELECT * REPLACE (CASE WHEN year_release_date = 2012 THEN 60
+                       WHEN year_release_date = 2013 THEN 100
+                       ELSE duration_time END AS duration_time)
+FROM ({SILVER_FILMS_SQL})
+"""
+FILMS_WITHOUT_2014_2015_SQL = f"""
+SELECT * FROM ({SILVER_FILMS_SQL})
+WHERE year_release_date IS NULL OR year_release_date NOT IN (2014, 2015)
+"""
+FILMS_WITH_RELOADED_DELIVERY_SQL = f"""
+SELECT * FROM ({SILVER_FILMS_SQL})
+WHERE file_date <> '{LATEST}' OR budget IS NOT NULL
+"""
+FILMS_WITH_SET_DURATIONS_SQL = UPDATED_FILMS_SQL

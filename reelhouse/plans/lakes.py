@@ -93,3 +93,15 @@ def scheduled(spark: SparkSession, raw_dir: str) -> Lakehouse:
         _BUILT[key] = lake
     lake.spark = spark
     return lake
+
+
+def built(spark: SparkSession, kind: str, raw_dir: str, build):
+    """``build(lake)`` once per raw folder and process into a fresh lakehouse; its result."""
+    key = _key(spark, kind, raw_dir)
+    hit = _BUILT.get(key)
+    if hit is None:
+        lake = fresh(spark, _label(kind, raw_dir))
+        hit = (lake, build(lake))
+        _BUILT[key] = hit
+    hit[0].spark = spark
+    return hit[1]

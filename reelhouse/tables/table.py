@@ -172,3 +172,51 @@ class ParquetTable:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
 
+
+    # ------------------------------------------------------------ row-level changes
+
+    def _touched(self, hit) -> list:
+        """Partition values holding at least one row where ``hit`` is true."""
+        return self.partition_values(self.read().where(hit))
+
+    def update(self, condition, assignments) -> list:
+        """UPDATE in place: rewrite only partitions holding a matching row; return them."""
+        from reelhouse.operators.merge import update_where
+
+        cond = F.expr(condition) if isinstance(condition, str) else condition
+        hit = F.coalesce(cond, F.lit(False))
+        if self.partition_by is None:
+            self.replace(update_where(self.read(), cond, assignments), reads_self=True)
+            return []
+        touched = self._touched(hit)
+        if touched:
+            rows = self.read().where(F.col(self.partition_by).isin(touched))
+            self.write_partitions(update_where(rows, cond, assignments))
+        return touched
+
+    def delete(self, condition) -> list:
+        """DELETE in place: rewrite partitions holding a matching row, drop emptied ones."""
+        from reelhouse.operators.merge import delete_where
+
+        cond = F.expr(condition) if isinstance(condition, str) else condition
+        hit = F.coalesce(cond, F.lit(False))
+        if self.partition_by is None:
+            self.replace(delete_where(self.read(), cond), reads_self=True)
+            return []
+        touched = self._touched(hit)
+        if touched:
+            rows = delete_where(self.read().where(F.col(self.partition_by).isin(touched)), cond)
+            remaining = set(self.partition_values(rows))
+            if remaining:
+                self.write_partitions(rows.where(F.col(self.partition_by).isin(sorted(remaining))))
+            self.remove_partitions([v for v in touched if v not in remaining])
+        return touched
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
+        """Make partitions ``values`` hold exactly ``rows``: a reload, not an upsert."""
+        values = list(values)
+        rows = rows.where(F.col(self.partition_by).isin(values))
+        present = set(self.partition_values(rows))
+        if present:
+            self.write_partitions(rows)
+        self.remove_partitions([v for v in values if v not in present])
