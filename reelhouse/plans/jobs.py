@@ -673,3 +673,153 @@ SELECT * FROM ({SILVER_FILMS_SQL})
 WHERE file_date <> '{LATEST}' OR budget IS NOT NULL
 """
 FILMS_WITH_SET_DURATIONS_SQL = UPDATED_FILMS_SQL
+
+
+# ---------------------------------------------------------------- checks, counts and catalog
+
+from reelhouse.plans.checks import delivery_checks  # noqa: E402
+from reelhouse.plans.ingest import FEED_ORDER, FEEDS  # noqa: E402
+from reelhouse.tables import catalog  # noqa: E402
+from reelhouse.plans.curate import gold_table  # noqa: E402
+
+
+def delivery_check_counts(spark, raw_dir):
+    """Rows, NULL keys, repeated rows and dangling references per raw feed and delivery."""
+    return delivery_checks(RawTables(spark, raw_dir))
+
+
+def silver_rows_per_delivery(spark, raw_dir):
+    """Rows per silver table and delivery after loading every delivery oldest first."""
+    lake = loaded(spark, raw_dir)
+    from functools import reduce
+
+    parts = [
+        silver(lake, name).groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(FEEDS[name].silver_table).alias("table_name"), "file_date", "row_count")
+        for name in FEED_ORDER
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def adventure_films_table(spark, raw_dir):
+    """A new catalog table holding the Adventure rows of the film-language-genre table."""
+    def build(lake):
+        db = catalog.new_database(spark, "reelhouse_gold", lake.path("catalog", "gold"))
+        source = gold(curated(spark, raw_dir), "results_movie_genre_language")
+        return catalog.create_table_as(
+            spark, db, "adventure_films", source.where(F.col("genre_name") == "Adventure")
+        )
+
+    return built(spark, "ctas", raw_dir, build)
+
+
+def _registered(spark, raw_dir):
+    def build(lake):
+        db = catalog.new_database(spark, "reelhouse_silver")
+        src = loaded(spark, raw_dir)
+        from reelhouse.plans.ingest import silver_table as st
+
+        for name in ("movies", "productions_countries", "countries"):
+            catalog.register_external(spark, db, name, st(src, name))
+        return db
+
+    return built(spark, "registered", raw_dir, build)
+
+
+def registered_tables(spark, raw_dir):
+    """Register silver folders as external catalog tables, partitions recovered; rows per table."""
+    db = _registered(spark, raw_dir)
+    from functools import reduce
+
+    parts = [
+        spark.table(f"{db}.{name}").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct(F.col("file_date")).alias("deliveries"),
+        ).select(F.lit(name).alias("table_name"), "row_count", "deliveries")
+        for name in ("movies", "productions_countries", "countries")
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def published_views(spark, raw_dir):
+    """2007 films with their countries, published as session, global and permanent views."""
+    db = _registered(spark, raw_dir)
+    sql = f"""
+        SELECT f.title, f.budget, c.country_name
+        FROM {db}.movies f
+        JOIN {db}.productions_countries pc ON f.movie_id = pc.movie_id
+        JOIN {db}.countries c ON pc.country_id = c.country_id
+        WHERE f.year_release_date = 2007"""
+    names = catalog.publish_views(spark, sql, "films_2007_countries", db)
+    other = spark.newSession()
+    return other.table(names["application"]).unionByName(spark.table(names["permanent"])).distinct()
+
+
+SILVER_ROWS_PER_DELIVERY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, file_date, count(*) AS row_count FROM ({q}) GROUP BY file_date"
+    for t, q in [
+        ("movies", SILVER_FILMS_SQL),
+        ("languages", f"SELECT DISTINCT languageId, languageName, file_date FROM raw_language WHERE file_date = {NEWEST}"),
+        ("genres", f"SELECT DISTINCT genreId, genreName, file_date FROM raw_genre WHERE file_date = {NEWEST}"),
+        ("countries", f"SELECT DISTINCT countryId, countryName, file_date FROM raw_country WHERE file_date = {NEWEST}"),
+        ("persons", SILVER_PERSONS_SQL),
+        ("movies_genres", "SELECT DISTINCT movieId, genreId, file_date FROM raw_movie_genre"),
+        ("movies_casts", "SELECT DISTINCT movieId, personId, characterName, file_date FROM raw_movie_cast"),
+        ("languages_roles", f"SELECT DISTINCT roleId, languageRole, file_date FROM raw_language_role WHERE file_date = {NEWEST}"),
+        ("productions_companies", "SELECT DISTINCT companyId, companyName, file_date FROM raw_production_company"),
+        ("movies_companies", "SELECT DISTINCT movieId, companyId, file_date FROM raw_movie_company"),
+        ("movies_languages", "SELECT DISTINCT movieId, languageId, file_date FROM raw_movie_language"),
+        ("productions_countries", "SELECT DISTINCT movieId, countryId, file_date FROM raw_production_country"),
+    ]
+)
+
+ADVENTURE_FILMS_TABLE_SQL = f"SELECT * FROM ({GENRE_LANGUAGE_TABLE_SQL}) WHERE genre_name = 'Adventure'"
+PUBLISHED_VIEWS_SQL = f"SELECT DISTINCT * FROM ({FILMS_2007_COUNTRIES_INNER_SQL})"
+
+
+def _feed_check_sql(table: str, key: str, dangling: str) -> str:
+    return f"""
+SELECT '{table}' AS feed, file_date, sum(n) AS rows,
+       sum(CASE WHEN {key} IS NULL THEN n ELSE 0 END) AS null_key_rows,
+       sum(n) - count(*) AS repeated_rows,
+       sum(CASE WHEN {dangling} THEN n ELSE 0 END) AS dangling_rows
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) d
+GROUP BY file_date
+"""
+
+
+_FILM_MISSING = (
+    "d.movieId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_movie m "
+    "WHERE m.movieId = d.movieId AND m.file_date <= d.file_date)"
+)
+_PERSON_MISSING = (
+    "d.personId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_person p "
+    "WHERE p.personId = d.personId AND p.file_date <= d.file_date)"
+)
+_FEED_KEYS = [
+    ("raw_movie", "movieId", "false"),
+    ("raw_language", "languageId", "false"),
+    ("raw_genre", "genreId", "false"),
+    ("raw_country", "countryId", "false"),
+    ("raw_person", "personId", "false"),
+    ("raw_movie_genre", "movieId", _FILM_MISSING),
+    ("raw_movie_cast", "movieId", f"({_FILM_MISSING}) OR ({_PERSON_MISSING})"),
+    ("raw_language_role", "roleId", "false"),
+    ("raw_production_company", "companyId", "false"),
+    ("raw_movie_company", "movieId", _FILM_MISSING),
+    ("raw_movie_language", "movieId", _FILM_MISSING),
+    ("raw_production_country", "movieId", _FILM_MISSING),
+]
+DELIVERY_CHECK_COUNTS_SQL = (
+    "WITH found AS ("
+    + " UNION ALL ".join(_feed_check_sql(t, k, d) for t, k, d in _FEED_KEYS)
+    + "), feeds AS (SELECT DISTINCT feed FROM found), "
+    "days AS (SELECT DISTINCT file_date FROM found) "
+    "SELECT feeds.feed, days.file_date, "
+    "CAST(coalesce(rows, 0) AS BIGINT) AS rows, "
+    "CAST(coalesce(null_key_rows, 0) AS BIGINT) AS null_key_rows, "
+    "CAST(coalesce(repeated_rows, 0) AS BIGINT) AS repeated_rows, "
+    "CAST(coalesce(dangling_rows, 0) AS BIGINT) AS dangling_rows "
+    "FROM feeds CROSS JOIN days LEFT JOIN found "
+    "ON found.feed = feeds.feed AND found.file_date = days.file_date"
+)
