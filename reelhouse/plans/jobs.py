@@ -7,13 +7,19 @@ returns a DataFrame without collecting it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import explore, reports
+from reelhouse.plans import changes, explore, reports, versions
+from reelhouse.plans.checks import delivery_checks
 from reelhouse.plans.curate import gold, gold_counts
-from reelhouse.plans.ingest import silver, silver_table
-from reelhouse.plans.lakes import curated, loaded, scheduled
+from reelhouse.plans.ingest import FEED_ORDER, FEEDS, silver, silver_table
+from reelhouse.plans.lakes import built, curated, loaded, scheduled
+from reelhouse.sources.deliveries import RawTables
+from reelhouse.tables import catalog
+from reelhouse.tables.history import VersionedTable
 
 LATEST = "2024-12-30"
 
@@ -539,9 +545,6 @@ REVENUE_BY_COMPANY_PERIOD_TOP_SQL = report_sql("company", years=(2010, 2015), to
 
 # ---------------------------------------------------------------- versioned films
 
-from reelhouse.plans import versions  # noqa: E402
-from reelhouse.plans.lakes import built, fresh  # noqa: E402
-from reelhouse.sources.deliveries import RawTables  # noqa: E402
 
 
 def _raw_movie(spark, raw_dir):
@@ -590,9 +593,6 @@ def versioned_films_expired(spark, raw_dir):
 def adopted_silver_films(spark, raw_dir):
     """Silver films put under versioning, read back at version 0."""
     def build(lake):
-        from reelhouse.plans.ingest import FEEDS
-        from reelhouse.tables.history import VersionedTable
-
         films = silver(loaded(spark, raw_dir), "movies")
         table = VersionedTable(
             spark, lake.path("history", "silver_movies"), FEEDS["movies"].silver_schema,
@@ -623,7 +623,6 @@ def films_appended_twice(spark, raw_dir):
 
 # ---------------------------------------------------------------- corrections to silver films
 
-from reelhouse.plans import changes  # noqa: E402
 
 
 def _corrected_copy(spark, raw_dir, kind, correct):
@@ -677,10 +676,6 @@ FILMS_WITH_SET_DURATIONS_SQL = UPDATED_FILMS_SQL
 
 # ---------------------------------------------------------------- checks, counts and catalog
 
-from reelhouse.plans.checks import delivery_checks  # noqa: E402
-from reelhouse.plans.ingest import FEED_ORDER, FEEDS  # noqa: E402
-from reelhouse.tables import catalog  # noqa: E402
-from reelhouse.plans.curate import gold_table  # noqa: E402
 
 
 def delivery_check_counts(spark, raw_dir):
@@ -691,8 +686,6 @@ def delivery_check_counts(spark, raw_dir):
 def silver_rows_per_delivery(spark, raw_dir):
     """Rows per silver table and delivery after loading every delivery oldest first."""
     lake = loaded(spark, raw_dir)
-    from functools import reduce
-
     parts = [
         silver(lake, name).groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(FEEDS[name].silver_table).alias("table_name"), "file_date", "row_count")
@@ -717,10 +710,8 @@ def _registered(spark, raw_dir):
     def build(lake):
         db = catalog.new_database(spark, "reelhouse_silver")
         src = loaded(spark, raw_dir)
-        from reelhouse.plans.ingest import silver_table as st
-
         for name in ("movies", "productions_countries", "countries"):
-            catalog.register_external(spark, db, name, st(src, name))
+            catalog.register_external(spark, db, name, silver_table(src, name))
         return db
 
     return built(spark, "registered", raw_dir, build)
@@ -729,8 +720,6 @@ def _registered(spark, raw_dir):
 def registered_tables(spark, raw_dir):
     """Register silver folders as external catalog tables, partitions recovered; rows per table."""
     db = _registered(spark, raw_dir)
-    from functools import reduce
-
     parts = [
         spark.table(f"{db}.{name}").agg(
             F.count(F.lit(1)).alias("row_count"),
