@@ -6,14 +6,15 @@ list of touched partitions (delivery dates) is the only thing brought to the dri
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.plans.ingest import shape, silver_table
 from reelhouse.sources.feeds import FEEDS
 from reelhouse.workspace import Lakehouse
 
-YEAR = F.col("year_release_date")
+def _year() -> Column:
+    return F.col("year_release_date")
 
 
 def copy_silver(source: Lakehouse, target: Lakehouse, name: str) -> None:
@@ -25,16 +26,16 @@ def set_durations(lake: Lakehouse, minutes_by_year: dict[int, int]) -> list:
     """Set every film's duration by its release year; rows of other years are untouched."""
     expr = None
     for year, minutes in minutes_by_year.items():
-        expr = (F.when(YEAR == year, F.lit(minutes)) if expr is None
-                else expr.when(YEAR == year, F.lit(minutes)))
+        expr = (F.when(_year() == year, F.lit(minutes)) if expr is None
+                else expr.when(_year() == year, F.lit(minutes)))
     return silver_table(lake, "movies").update(
-        YEAR.isin(list(minutes_by_year)), {"duration_time": expr}
+        _year().isin(list(minutes_by_year)), {"duration_time": expr}
     )
 
 
 def delete_years(lake: Lakehouse, years: list[int]) -> list:
     """Delete films released in ``years``; films with no year stay."""
-    return silver_table(lake, "movies").delete(YEAR.isin(years))
+    return silver_table(lake, "movies").delete(_year().isin(years))
 
 
 def reload_delivery(lake: Lakehouse, corrected_raw: DataFrame, delivery: str) -> None:

@@ -13,6 +13,7 @@ version 3 (v5), which brings the table back to version 3's rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,10 @@ VERSIONED_FILMS = T.StructType(
     ]
 )
 DELIVERY = "2024-12-30"
-YEAR = F.col("yearReleaseDate")
+
+
+def _year() -> Column:
+    return F.col("yearReleaseDate")
 
 
 def films_of(raw_movie: DataFrame, years: Column, *, upper: bool = False, delivery: str = DELIVERY) -> DataFrame:
@@ -52,11 +56,11 @@ def films_of(raw_movie: DataFrame, years: Column, *, upper: bool = False, delive
 
 
 def before(year: int) -> Column:
-    return YEAR < year
+    return _year() < year
 
 
 def between(lo: int, hi: int) -> Column:
-    return YEAR.between(lo, hi)
+    return _year().between(lo, hi)
 
 
 def merge_films(table: VersionedTable, films: DataFrame, today: Column) -> int:
@@ -87,7 +91,7 @@ STEPS: list[tuple[str, Callable]] = [
         ),
     ),
     ("expire all history", lambda t, raw, today: t.expire(0, force=True)),
-    ("delete 2004", lambda t, raw, today: t.delete(YEAR == 2004)),
+    ("delete 2004", lambda t, raw, today: t.delete(_year() == 2004)),
     ("restore from version 3", lambda t, raw, today: t.restore_missing(3, ["movieId"])),
 ]
 
@@ -116,8 +120,6 @@ def append_by_position(spark: SparkSession, path: str, schema: T.StructType, bat
 
     ``insertInto`` binds columns by position, not by name, and keeps duplicate rows.
     """
-    import uuid
-
     name = f"reelhouse_append_{uuid.uuid4().hex[:12]}"
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     location = path.replace("'", "\\'")
