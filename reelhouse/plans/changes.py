@@ -13,6 +13,7 @@ from reelhouse.plans.ingest import shape, silver_table
 from reelhouse.sources.feeds import FEEDS
 from reelhouse.workspace import Lakehouse
 
+
 def _year() -> Column:
     return F.col("year_release_date")
 
