@@ -67,25 +67,36 @@ def ingest_feed(lake: Lakehouse, source, feed: Feed | str, deliveries: Sequence[
         latest = deliveries[-1]
         table.replace(shape(lake, feed, source.read(feed, [latest])))
     else:
-        rows = shape(lake, feed, source.read(feed, deliveries))
-        if not table.has_any_partition(deliveries):
-            # first load of these deliveries: nothing to merge with
-            table.write_partitions(rows)
-        else:
-            target = table.read().where(F.col("file_date").isin(deliveries))
-            merged = upsert(
-                target,
-                rows,
-                [*feed.key, "file_date"],
-                null_safe=True,
-                keep_unchanged=AUDIT,
-                # rows are distinct, so a key covering every column cannot repeat
-                check=set(feed.key) != set(feed.payload),
-            )
-            table.write_partitions(merged)
+        upsert_rows(lake, feed, shape(lake, feed, source.read(feed, deliveries)), deliveries)
     return table.read().groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def upsert_rows(lake: Lakehouse, feed: Feed | str, rows: DataFrame, deliveries: Sequence[str]) -> None:
+    """Upsert shaped silver rows of ``deliveries`` into a growing feed's table.
+
+    Only the partitions of ``deliveries`` are read and rewritten. Rows already stored
+    with the same values keep their load time, so writing the same rows twice (a
+    replayed delivery or a re-run micro-batch) changes nothing.
+    """
+    feed = FEEDS[feed] if isinstance(feed, str) else feed
+    table = silver_table(lake, feed)
+    if not table.has_any_partition(deliveries):
+        # first load of these deliveries: nothing to merge with
+        table.write_partitions(rows)
+        return
+    target = table.read().where(F.col("file_date").isin(list(deliveries)))
+    merged = upsert(
+        target,
+        rows,
+        [*feed.key, "file_date"],
+        null_safe=True,
+        keep_unchanged=AUDIT,
+        # rows are distinct, so a key covering every column cannot repeat
+        check=set(feed.key) != set(feed.payload),
+    )
+    table.write_partitions(merged)
+
+
 def require_films(source, delivery: str) -> None:
     """Stop before any write when a delivery has no film rows."""
     if source.read("movies", [delivery]).limit(1).count() == 0:
