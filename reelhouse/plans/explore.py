@@ -93,6 +93,48 @@ def busy_years(films: DataFrame, more_than: int = 220) -> DataFrame:
     )
 
 
+def money_by_delivery_and_year(films: DataFrame) -> DataFrame:
+    """Total budget and revenue per delivery and release year (a two-key aggregate)."""
+    return films.groupBy("file_date", YEAR).agg(
+        F.sum("budget").alias("total_budget"), F.sum("revenue").alias("total_revenue")
+    )
+
+
+def of_delivery(table: DataFrame, delivery: str) -> DataFrame:
+    """One delivery of a table partitioned by delivery; only that partition is read."""
+    return table.where(F.col("file_date") == delivery)
+
+
+def films_with_votes_above(films: DataFrame, min_votes: int) -> DataFrame:
+    """Films with more than ``min_votes`` votes, through SQL with a bound parameter.
+
+    The value is passed as a named parameter marker, never spliced into the text.
+    """
+    spark = films.sparkSession
+    return spark.sql(
+        "SELECT movie_id, title, vote_count, file_date FROM {films} WHERE vote_count > :min_votes",
+        args={"min_votes": min_votes},
+        films=films,
+    )
+
+
+def links_to_companies(links: DataFrame, companies: DataFrame) -> DataFrame:
+    """Film-company links, whose company id is delivered as text, joined to integer company ids.
+
+    The text is parsed with ``try_cast`` semantics ('007' is 7; '', 'n/a' and NULL match
+    nothing) instead of letting the join coerce types, which would fail under ANSI mode.
+    """
+    from reelhouse.functions.columns import text_to_id
+
+    parsed = links.select(
+        "movie_id", F.col("company_id").alias("company_text"),
+        text_to_id(F.col("company_id")).alias("company_id"), "file_date",
+    )
+    return parsed.join(companies.select("company_id", "company_name"), "company_id").select(
+        "movie_id", "company_text", "company_id", "company_name", "file_date"
+    )
+
+
 def rows_per_delivery(table: DataFrame) -> DataFrame:
     """The post-load check: rows of a silver table per delivery."""
     return table.groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
@@ -228,11 +270,22 @@ def current_company_names(companies: DataFrame, up_to: str | None = None) -> Dat
 
 # ---------------------------------------------------------------- approximate aggregates
 
+def current_years(films: DataFrame) -> DataFrame:
+    """Each film's release year from its latest delivery (only the columns needed)."""
+    return current_films(films.select("movie_id", YEAR, "file_date")).select("movie_id", YEAR)
+
+
+def current_budgets(films: DataFrame) -> DataFrame:
+    """Each film's budget from its latest delivery (only the columns needed)."""
+    return current_films(films.select("movie_id", "budget", "file_date")).select("movie_id", "budget")
+
+
 def people_per_year(current: DataFrame, credits: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct credited people per release year (HyperLogLog++).
 
-    The sketches merge map-side, so the placeholder person holding a tenth of all
-    credits costs nothing extra.
+    ``current`` needs one row per film with its release year. The sketches merge
+    map-side, so the placeholder person holding a tenth of all credits costs nothing
+    extra.
     """
     films = current.where(F.col(YEAR).isNotNull()).select("movie_id", YEAR)
     people = credits.select("movie_id", "person_id")

@@ -241,14 +241,14 @@ def current_company_names(spark, raw_dir):
 def people_per_year(spark, raw_dir):
     lake = loaded(spark, raw_dir)
     return explore.people_per_year(
-        explore.current_films(silver(lake, "movies")), silver(lake, "movies_casts")
+        explore.current_years(silver(lake, "movies")), silver(lake, "movies_casts")
     )
 
 
 def median_budget_by_genre(spark, raw_dir):
     lake = loaded(spark, raw_dir)
     return explore.median_budget_by_genre(
-        explore.current_films(silver(lake, "movies")),
+        explore.current_budgets(silver(lake, "movies")),
         silver(lake, "movies_genres"),
         silver(lake, "genres"),
     )
@@ -812,3 +812,48 @@ DELIVERY_CHECK_COUNTS_SQL = (
     "FROM feeds CROSS JOIN days LEFT JOIN found "
     "ON found.feed = feeds.feed AND found.file_date = days.file_date"
 )
+
+
+# ---------------------------------------------------------------- further questions
+
+def films_of_newest_delivery(spark, raw_dir):
+    """Silver films of the newest delivery, read from that partition alone."""
+    return explore.of_delivery(_films(spark, raw_dir), LATEST)
+
+
+def films_with_many_votes(spark, raw_dir):
+    """Silver films with more than 1000 votes, by SQL with a bound parameter."""
+    return explore.films_with_votes_above(_films(spark, raw_dir), 1000)
+
+
+def film_company_names(spark, raw_dir):
+    """Film-company links with text ids resolved to companies' latest names."""
+    lake = loaded(spark, raw_dir)
+    return explore.links_to_companies(
+        silver(lake, "movies_companies"),
+        explore.current_company_names(silver(lake, "productions_companies")),
+    )
+
+
+def money_by_delivery_and_year(spark, raw_dir):
+    """Total budget and revenue of silver films per delivery and release year."""
+    return explore.money_by_delivery_and_year(_films(spark, raw_dir))
+
+
+FILMS_OF_NEWEST_DELIVERY_SQL = f"SELECT * FROM ({SILVER_FILMS_SQL}) WHERE file_date = '{LATEST}'"
+FILMS_WITH_MANY_VOTES_SQL = f"""
+SELECT movie_id, title, vote_count, file_date FROM ({SILVER_FILMS_SQL}) WHERE vote_count > 1000
+"""
+FILM_COMPANY_NAMES_SQL = f"""
+WITH links AS (SELECT DISTINCT movieId AS movie_id, companyId AS company_text, file_date
+               FROM raw_movie_company),
+     latest AS ({CURRENT_COMPANY_NAMES_SQL.replace("AND file_date <= '2024-12-30'", "")})
+SELECT l.movie_id, l.company_text, c.company_id, c.company_name, l.file_date
+FROM links l JOIN latest c
+  ON regexp_full_match(trim(l.company_text), '[+-]?[0-9]+')
+ AND TRY_CAST(trim(l.company_text) AS BIGINT) = c.company_id
+"""
+MONEY_BY_DELIVERY_AND_YEAR_SQL = f"""
+SELECT file_date, year_release_date, sum(budget) AS total_budget, sum(revenue) AS total_revenue
+FROM ({SILVER_FILMS_SQL}) GROUP BY file_date, year_release_date
+"""

@@ -88,8 +88,13 @@ def scheduled(spark: SparkSession, raw_dir: str) -> Lakehouse:
     key = _key(spark, "scheduled", raw_dir)
     lake = _BUILT.get(key)
     if lake is None:
+        # silver after a backfill equals silver after loading every delivery, so the
+        # loaded silver layer is shared (read-only) and only gold is built here
+        silver_root = loaded(spark, raw_dir).path("silver", "")
         lake = fresh(spark, _label("scheduled", raw_dir))
-        backfill(lake, source(spark, raw_dir))
+        lake.layers["silver"] = silver_root
+        raw = source(spark, raw_dir)
+        transform_deliveries(lake, raw, raw.deliveries())
         _BUILT[key] = lake
     lake.spark = spark
     return lake

@@ -64,3 +64,46 @@ def publish_views(spark: SparkSession, sql: str, name: str, database: str) -> di
         "application": f"global_temp.{name}",
         "permanent": f"{database}.{name}",
     }
+
+
+def declare_raw_feeds(spark: SparkSession, database: str, landing_root: str, delivery: str) -> list[str]:
+    """(Re)declare one table per raw feed over a landed delivery's CSV and JSON files.
+
+    Each table has the feed's declared schema, so reading it needs no inference; CSV
+    feeds keep their header option and multi-line JSON feeds their ``multiLine`` option.
+    """
+    from reelhouse.sources.feeds import FEEDS
+
+    names = []
+    for feed in FEEDS.values():
+        table = f"`{_ident(database)}`.`{_ident(feed.raw_table)}`"
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in feed.raw_schema.fields)
+        path = f"{landing_root.rstrip('/')}/{delivery}/{feed.file}".replace("'", "\\'")
+        if feed.fmt == "csv":
+            options = f"path '{path}', header '{str(feed.header).lower()}'"
+            using = "CSV"
+        else:
+            options = f"path '{path}', multiLine '{str(feed.multiline).lower()}'"
+            using = "JSON"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING {using} OPTIONS ({options})")
+        names.append(f"{database}.{feed.raw_table}")
+    return names
+
+
+def save_external(df: DataFrame, database: str, name: str, path: str, partition_by: str | None = None) -> str:
+    """Save rows as an external table at ``path``: dropping the table keeps the files."""
+    writer = df.write.format("parquet").mode("errorifexists").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    full = f"{_ident(database)}.{_ident(name)}"
+    writer.saveAsTable(full)
+    return full
+
+
+def reset_database(spark: SparkSession, database: str, location: str | None = None) -> str:
+    """Drop a database with every table in it (managed tables lose their data), then recreate it."""
+    spark.sql(f"DROP DATABASE IF EXISTS `{_ident(database)}` CASCADE")
+    clause = "" if location is None else " LOCATION '" + location.replace("'", "\\'") + "'"
+    spark.sql(f"CREATE DATABASE `{database}`{clause}")
+    return database

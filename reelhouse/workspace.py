@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +57,12 @@ class Lakehouse:
     environment: str = ""
     clock: dt.datetime | None = None
     run_date: dt.date | None = None
+    layers: dict[str, str] = field(default_factory=dict)
 
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
+        """Folder of ``table`` in ``layer``; a layer may live under another root."""
+        base = self.layers.get(layer, f"{self.root.rstrip('/')}/{layer}")
+        return f"{base.rstrip('/')}/{table}"
 
     def staging(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/_staging/{layer}/{table}"
