@@ -67,6 +67,13 @@ MOVIE_FACT = _schema(
     ("created_date", DT), ("updated_date", DT),
 )
 
+# The fact as stored: the delivery that last wrote each key, and (as the partition) the
+# delivery that created it. Readers see only the columns of MOVIE_FACT.
+FACT_STORED = T.StructType(
+    MOVIE_FACT.fields
+    + [T.StructField("last_delivery", S), T.StructField("created_delivery", S)]
+)
+
 GOLD_TABLES = {
     "results_movie_genre_language": (GENRE_LANGUAGE, ("movie_id", "language_id", "genre_id")),
     "results_country_prod_company": (
@@ -81,7 +88,7 @@ FACT_KEY = ("movie_id", "country_id", "company_id")
 def gold_table(lake: Lakehouse, name: str) -> ParquetTable:
     if name == "results_movie":
         return ParquetTable(
-            lake.spark, lake.path("gold", name), MOVIE_FACT,
+            lake.spark, lake.path("gold", name), FACT_STORED, partition_by="created_delivery",
             staging=lake.staging("gold", name),
         )
     schema, _ = GOLD_TABLES[name]
@@ -362,50 +369,73 @@ def merge_fact(
     For one delivery this is the weekly MERGE on (film, country, company): a key seen
     before takes the new values and ``updated_date``; a new key is inserted with
     ``created_date`` and a NULL ``updated_date``. For several deliveries the same end
-    state is computed in one pass instead of one full rewrite per delivery: each key
-    takes the values of the latest delivery that produced it, and is updated if it
-    existed before or was produced more than once. A key produced twice by one
-    delivery is an error, raised inside the job before anything is written. The fact
-    is unpartitioned, so the merged state is staged before it replaces the table.
+    state is computed in one pass instead of one merge per delivery: each key takes
+    the values of the latest delivery that produced it, and is updated if it existed
+    before or was produced more than once. A key produced twice by one delivery is an
+    error, raised inside the job before anything is written. Merging a delivery that
+    already wrote a key again leaves that row as it is, so a replay changes nothing.
+
+    The fact is partitioned by the delivery that created each key. Only the key
+    columns of the whole fact are scanned; partitions holding a matched key are
+    rewritten (re-sent films are mostly recent, so these are few), and new keys are
+    appended without touching the rest.
     """
     deliveries = sorted(deliveries)
     dims = dims or Dimensions.as_loaded(lake)
     table = gold_table(lake, "results_movie")
-    if not table.exists():
-        table.replace(lake.spark.createDataFrame([], MOVIE_FACT))
     runs = fact_runs(lake, deliveries, dims)
     per_key = runs.groupBy(*FACT_KEY).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.size(F.collect_set("file_date")).alias("_runs"),
+        F.min("file_date").alias("created_delivery"),
         F.max(F.struct("file_date", *FACT_VALUES)).alias("_last"),
     )
     source = per_key.select(
         *FACT_KEY,
         *[F.col(f"_last.{c}").alias(c) for c in FACT_VALUES],
+        F.col("_last.file_date").alias("last_delivery"),
+        "created_delivery",
+        "_runs",
         F.when(
             F.col("_rows") > F.col("_runs"),
             F.raise_error(F.lit("a fact key is produced twice by one delivery")),
         ).alias("_ambiguous"),
-        "_runs",
     )
     today = lake.today()
-    merged = merge(
-        table.read(),
-        source,
-        FACT_KEY,
-        # the ambiguity flag is read on both paths so the check cannot be pruned away
-        update={
-            **{c: src(c) for c in FACT_VALUES},
-            "updated_date": F.when(src("_ambiguous").isNull(), today),
-        },
-        insert={
-            **{c: src(c) for c in [*FACT_VALUES, *FACT_KEY]},
-            "created_date": today,
-            "updated_date": F.when(src("_ambiguous").isNull() & (src("_runs") > 1), today),
-        },
-        check=False,
+    inserted = source.select(
+        *[F.col(c) for c in [*FACT_VALUES, *FACT_KEY]],
+        today.alias("created_date"),
+        # the ambiguity flag is read on every path so the check cannot be pruned away
+        F.when(F.col("_ambiguous").isNull() & (F.col("_runs") > 1), today).alias("updated_date"),
+        "last_delivery",
+        "created_delivery",
     )
-    table.replace(merged, reads_self=True)
+    if not table.exists():
+        table.write_partitions(inserted)
+        return table.read().agg(F.count(F.lit(1)).alias("row_count"))
+
+    stored_keys = table.read().select(*FACT_KEY, "created_delivery")
+    touched = [
+        r[0]
+        for r in stored_keys.join(source.select(*FACT_KEY), list(FACT_KEY), "left_semi")
+        .select("created_delivery").distinct().collect()
+    ]
+    if touched:
+        old = table.read().where(F.col("created_delivery").isin(touched))
+        # a key last written by the same delivery is a replay and stays as it is
+        changed = src("last_delivery") != F.col("last_delivery")
+        update = {
+            c: F.when(src("_ambiguous").isNull() & changed, src(c)).otherwise(F.col(c))
+            for c in FACT_VALUES
+        }
+        update["updated_date"] = F.when(changed, today).otherwise(F.col("updated_date"))
+        update["last_delivery"] = F.when(changed, src("last_delivery")).otherwise(
+            F.col("last_delivery")
+        )
+        table.write_partitions(merge(old, source, FACT_KEY, update=update, insert=None, check=False))
+    # keys the fact has never seen; anti-joined against the keys as stored now
+    fresh = inserted.join(table.read().select(*FACT_KEY), list(FACT_KEY), "left_anti")
+    table.append(fresh)
     return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -448,4 +478,8 @@ def gold_counts(lake: Lakehouse) -> DataFrame:
 
 
 def gold(lake: Lakehouse, name: str) -> DataFrame:
-    return gold_table(lake, name).read()
+    """A gold table's rows (the fact without its storage bookkeeping columns)."""
+    df = gold_table(lake, name).read()
+    if name == "results_movie":
+        return df.select(MOVIE_FACT.fieldNames())
+    return df

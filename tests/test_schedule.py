@@ -28,3 +28,28 @@ def test_weekly_loop_is_idempotent(spark, small_dir):
     replay(lake, raw, days[-1:])
     for name in GOLD_TABLES:
         assert content(gold(lake, name)) == first[name], name
+
+
+def test_replaying_a_delivery_leaves_the_fact_unchanged(spark, small_dir):
+    from reelhouse.plans.curate import Dimensions, merge_fact
+
+    raw = RawTables(spark, small_dir)
+    days = raw.deliveries()[:3]
+    lake = fresh(spark, "fact-replay")
+    replay(lake, raw, days)
+    before = content(gold(lake, "results_movie"))
+    assert any(r[-1] != "None" for r in before)  # some keys were produced twice
+    merge_fact(lake, days[-1:], Dimensions.as_loaded(lake))
+    assert content(gold(lake, "results_movie")) == before
+
+
+def test_fact_is_partitioned_by_creating_delivery(spark, small_dir):
+    from reelhouse.plans.curate import gold_table
+
+    raw = RawTables(spark, small_dir)
+    days = raw.deliveries()[:2]
+    lake = fresh(spark, "fact-layout")
+    replay(lake, raw, days)
+    table = gold_table(lake, "results_movie")
+    assert set(table.partition_values()) <= set(days)
+    assert table.read().where("last_delivery < created_delivery").count() == 0
