@@ -857,3 +857,54 @@ MONEY_BY_DELIVERY_AND_YEAR_SQL = f"""
 SELECT file_date, year_release_date, sum(budget) AS total_budget, sum(revenue) AS total_revenue
 FROM ({SILVER_FILMS_SQL}) GROUP BY file_date, year_release_date
 """
+
+
+_AS_DELIVERED = f"""
+WITH f AS ({SILVER_FILMS_SQL}),
+     ml AS (SELECT DISTINCT movieId AS movie_id, languageId AS language_id, file_date
+            FROM raw_movie_language),
+     mg AS (SELECT DISTINCT movieId AS movie_id, genreId AS genre_id, file_date
+            FROM raw_movie_genre),
+     pc AS (SELECT DISTINCT movieId AS movie_id, countryId AS country_id, file_date
+            FROM raw_production_country),
+     mc AS ({_COMPANY_LINKS}),
+     co AS (SELECT DISTINCT companyId AS company_id, companyName AS company_name, file_date
+            FROM raw_production_company),
+     lang AS (SELECT DISTINCT languageId AS language_id, languageName AS language_name, file_date
+              FROM raw_language),
+     gen AS (SELECT DISTINCT genreId AS genre_id, genreName AS genre_name, file_date FROM raw_genre),
+     ctry AS (SELECT DISTINCT countryId AS country_id, countryName AS country_name, file_date
+              FROM raw_country),
+     gl AS (SELECT f.file_date FROM f
+            JOIN ml ON ml.movie_id = f.movie_id AND ml.file_date = f.file_date
+            JOIN lang ON lang.language_id = ml.language_id AND lang.file_date = f.file_date
+            JOIN mg ON mg.movie_id = f.movie_id AND mg.file_date = f.file_date
+            JOIN gen ON gen.genre_id = mg.genre_id AND gen.file_date = f.file_date
+            WHERE f.year_release_date >= 2000),
+     cc AS (SELECT DISTINCT f.movie_id, pc.country_id, mc.company_id, co.company_name, f.file_date
+            FROM f JOIN pc ON pc.movie_id = f.movie_id AND pc.file_date = f.file_date
+            JOIN ctry ON ctry.country_id = pc.country_id AND ctry.file_date = f.file_date
+            JOIN mc ON mc.movie_id = f.movie_id AND mc.file_date = f.file_date
+            JOIN co ON co.company_id = mc.company_id AND co.file_date = f.file_date
+            WHERE f.year_release_date >= 2010),
+     gr AS (SELECT DISTINCT f.file_date, f.year_release_date, gen.genre_name FROM f
+            JOIN mg ON mg.movie_id = f.movie_id AND mg.file_date = f.file_date
+            JOIN gen ON gen.genre_id = mg.genre_id AND gen.file_date = f.file_date
+            WHERE f.year_release_date >= 2015),
+     cr AS (SELECT DISTINCT f.file_date, f.year_release_date, ctry.country_name FROM f
+            JOIN pc ON pc.movie_id = f.movie_id AND pc.file_date = f.file_date
+            JOIN ctry ON ctry.country_id = pc.country_id AND ctry.file_date = f.file_date
+            WHERE f.year_release_date >= 2015)
+"""
+GOLD_ROWS_PER_PARTITION_SQL = _AS_DELIVERED + f"""
+SELECT 'results_movie_genre_language' AS table_name, file_date AS created_date, count(*) AS row_count
+FROM gl GROUP BY file_date
+UNION ALL
+SELECT 'results_country_prod_company', file_date, count(*) FROM cc GROUP BY file_date
+UNION ALL
+SELECT 'results_group_movie_genre', file_date, count(*) FROM gr GROUP BY file_date
+UNION ALL
+SELECT 'results_group_movie_country', file_date, count(*) FROM cr GROUP BY file_date
+UNION ALL
+SELECT 'results_movie', NULL, count(*) FROM ({MOVIE_FACT_SQL})
+"""
