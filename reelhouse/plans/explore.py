@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import labelled_date, name_piece
+from reelhouse.operators.joins import join_small
 from reelhouse.operators.ranking import rank_within
 
 YEAR = "year_release_date"
@@ -176,11 +177,11 @@ def film_country_hops(films: DataFrame, links: DataFrame, countries: DataFrame,
     pc = links.select(F.col("movie_id").alias("pc_movie_id"), "country_id")
     c = countries.select(F.col("country_id").alias("c_country_id"), "country_name")
     x = f.join(pc, f["movie_id"] == pc["pc_movie_id"], first)
+    # the country list is small while one country holds a large share of the links
+    y = join_small(x, c, "country_id", "c_country_id", second)
     if second in ("left_semi", "left_anti"):
-        return x.join(c, x["country_id"] == c["c_country_id"], second).select("title", "budget")
-    return x.join(c, x["country_id"] == c["c_country_id"], second).select(
-        "title", "budget", "country_name"
-    )
+        return y.select("title", "budget")
+    return y.select("title", "budget", "country_name")
 
 
 def films_with_every_country(films: DataFrame, countries: DataFrame, max_countries: int = 10_000) -> DataFrame:
