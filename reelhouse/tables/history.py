@@ -163,16 +163,47 @@ class VersionedTable:
         now: dt.datetime | None = None,
     ) -> int:
         version = self.latest_version() + 1
-        nxt = kept.select(*self.columns, FROM)
-        if added is not None:
-            nxt = nxt.unionByName(added.select(self.columns).withColumn(FROM, F.lit(version)))
-        staged = self.current.stage(nxt)
-        if removed is not None:
-            self.closed.append(removed.select(*self.columns, FROM).withColumn(TO, F.lit(version)))
-        self.current.replace(staged)
-        self._log(version, operation, self.current.read().count(), now)
+        previous = self._row_count(version - 1)
+        opened = None if added is None else added.select(self.columns).withColumn(FROM, F.lit(version))
+        n_added = 0 if opened is None else opened.count()
+        n_removed = 0 if removed is None else removed.count()
+        part = self.partition_by
+        if part is None:
+            nxt = kept.select(*self.columns, FROM)
+            if opened is not None:
+                nxt = nxt.unionByName(opened)
+            staged = self.current.stage(nxt)
+            if removed is not None:
+                self.closed.append(removed.select(*self.columns, FROM).withColumn(TO, F.lit(version)))
+            self.current.replace(staged)
+        else:
+            # only partitions holding a removed or added row are rewritten
+            changed = [
+                df.select(part) for df in (opened, removed) if df is not None
+            ]
+            touched = sorted(
+                {r[0] for d in changed for r in d.distinct().collect()}, key=lambda v: (v is None, v)
+            )
+            if touched:
+                nxt = kept.where(F.col(part).isin(touched)).select(*self.columns, FROM)
+                if opened is not None:
+                    nxt = nxt.unionByName(opened)
+                staged = self.current.stage(nxt)
+                present = set(self.current.partition_values(staged))
+                if removed is not None:
+                    self.closed.append(
+                        removed.select(*self.columns, FROM).withColumn(TO, F.lit(version))
+                    )
+                if present:
+                    self.current.write_partitions(staged)
+                self.current.remove_partitions([v for v in touched if v not in present])
+        self._log(version, operation, previous - n_removed + n_added, now)
         return version
 
+    def _row_count(self, version: int) -> int:
+        row = self.log.read().where(F.col("version") == version).select("row_count").first()
+        return int(row[0]) if row is not None else 0
+
     def merge(
         self,
         source: DataFrame,
