@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.columns import text_to_id
 from reelhouse.operators.merge import merge, src, upsert
-from reelhouse.plans.ingest import shape, silver
+from reelhouse.plans.ingest import run_together, shape, silver
 from reelhouse.sources.feeds import FEEDS
 from reelhouse.tables.table import ParquetTable
 from reelhouse.workspace import Lakehouse
@@ -442,20 +442,22 @@ def merge_fact(
 def transform_batch(lake: Lakehouse, delivery: str) -> DataFrame:
     """Build all five gold tables for one delivery; rows per gold table and partition."""
     dims = Dimensions.as_loaded(lake)
-    for name in GOLD_TABLES:
-        curate(lake, name, [delivery], dims)
+    run_together([_curating(lake, name, [delivery], dims) for name in GOLD_TABLES])
     merge_fact(lake, [delivery], dims)
     return gold_counts(lake)
 
 
+def _curating(lake: Lakehouse, name: str, deliveries: Sequence[str], dims: Dimensions):
+    return lambda: curate(lake, name, deliveries, dims)
+
+
 def transform_deliveries(lake: Lakehouse, source, deliveries: Sequence[str]) -> DataFrame:
     """Curate many past deliveries at once, each with the lists delivered with it.
 
     Equals running :func:`transform_batch` after loading each delivery in turn.
     """
     dims = Dimensions.as_delivered(lake, source, deliveries)
-    for name in GOLD_TABLES:
-        curate(lake, name, deliveries, dims)
+    run_together([_curating(lake, name, deliveries, dims) for name in GOLD_TABLES])
     merge_fact(lake, deliveries, dims)
     return gold_counts(lake)
 

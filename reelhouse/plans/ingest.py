@@ -14,6 +14,7 @@ deliveries at once gives the same table as loading them one after another.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -119,13 +120,26 @@ def load_deliveries(lake: Lakehouse, source, deliveries: Sequence[str] | None =
     return _load(lake, source, deliveries)
 
 
+def run_together(tasks, max_workers: int = 4) -> list:
+    """Submit independent Spark jobs from a few threads so small ones overlap.
+
+    Spark schedules jobs from several threads of one session side by side; each task
+    here is one table's load, so they never write the same folder. The first failure
+    is raised once every task has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def _load(lake: Lakehouse, source, deliveries: list[str]) -> DataFrame:
-    counts = [
-        ingest_feed(lake, source, FEEDS[name], deliveries).select(
+    def load(name: str):
+        return lambda: ingest_feed(lake, source, FEEDS[name], deliveries).select(
             F.lit(FEEDS[name].silver_table).alias("table_name"), "file_date", "row_count"
         )
-        for name in FEED_ORDER
-    ]
+
+    counts = run_together([load(name) for name in FEED_ORDER])
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -22,7 +22,7 @@ import os
 from pyspark.sql import SparkSession
 
 from reelhouse.plans.curate import GOLD_TABLES, curate, transform_batch, transform_deliveries
-from reelhouse.plans.ingest import ingest_batch, load_deliveries
+from reelhouse.plans.ingest import ingest_batch, load_deliveries, run_together
 from reelhouse.sources.deliveries import RawTables
 from reelhouse.workspace import Lakehouse, scratch_root, shared_folder
 
@@ -63,8 +63,9 @@ def curated(spark: SparkSession, raw_dir: str) -> Lakehouse:
     if lake is None:
         lake = loaded(spark, raw_dir)
         deliveries = source(spark, raw_dir).deliveries()
-        for name in GOLD_TABLES:
-            curate(lake, name, deliveries)
+        run_together([
+            (lambda name=name: curate(lake, name, deliveries)) for name in GOLD_TABLES
+        ])
         _BUILT[key] = lake
     lake.spark = spark
     return lake

@@ -162,11 +162,9 @@ class VersionedTable:
         operation: str,
         now: dt.datetime | None = None,
     ) -> int:
-        version = self.latest_version() + 1
-        previous = self._row_count(version - 1)
+        last = self._last_entry()
+        version = last.version + 1
         opened = None if added is None else added.select(self.columns).withColumn(FROM, F.lit(version))
-        n_added = 0 if opened is None else opened.count()
-        n_removed = 0 if removed is None else removed.count()
         part = self.partition_by
         if part is None:
             nxt = kept.select(*self.columns, FROM)
@@ -197,12 +195,13 @@ class VersionedTable:
                 if present:
                     self.current.write_partitions(staged)
                 self.current.remove_partitions([v for v in touched if v not in present])
-        self._log(version, operation, previous - n_removed + n_added, now)
+        # a row count over Parquet reads only file footers
+        self._log(version, operation, self.current.read().count(), now, last.changed_at)
         return version
 
-    def _row_count(self, version: int) -> int:
-        row = self.log.read().where(F.col("version") == version).select("row_count").first()
-        return int(row[0]) if row is not None else 0
+    def _last_entry(self):
+        """The newest log row (one small read)."""
+        return self.log.read().orderBy(F.col("version").desc()).limit(1).first()
 
     def merge(
         self,
@@ -304,12 +303,18 @@ class VersionedTable:
 
     # ------------------------------------------------------------ log
 
-    def _log(self, version: int, operation: str, row_count: int, now: dt.datetime | None) -> None:
+    def _log(
+        self,
+        version: int,
+        operation: str,
+        row_count: int,
+        now: dt.datetime | None,
+        last: dt.datetime | None = None,
+    ) -> None:
+        """Append one version to the log; commit times strictly increase."""
         stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if self.log.exists() and version > 0:
-            last = self.log.read().agg(F.max("changed_at")).first()[0]
-            if last is not None and stamp <= last:
-                stamp = last + dt.timedelta(milliseconds=1)
+        if last is not None and stamp <= last:
+            stamp = last + dt.timedelta(milliseconds=1)
         row = self.spark.createDataFrame([(version, stamp, operation, int(row_count))], LOG_SCHEMA)
         mode = "overwrite" if version == 0 else "append"
         row.coalesce(1).write.mode(mode).parquet(self.log.path)
