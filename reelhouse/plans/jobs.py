@@ -21,7 +21,11 @@ from reelhouse.sources.deliveries import RawTables
 from reelhouse.tables import catalog
 from reelhouse.tables.history import VersionedTable
 
-LATEST = "2024-12-30"
+
+
+def newest(spark: SparkSession, raw_dir: str) -> str:
+    """The newest delivery date in the raw tables."""
+    return RawTables(spark, raw_dir).deliveries()[-1]
 
 
 def _films(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -234,7 +238,7 @@ def current_films(spark, raw_dir):
 
 def current_company_names(spark, raw_dir):
     return explore.current_company_names(
-        silver(loaded(spark, raw_dir), "productions_companies"), LATEST
+        silver(loaded(spark, raw_dir), "productions_companies"), newest(spark, raw_dir)
     )
 
 
@@ -394,7 +398,7 @@ SELECT company_id, company_name, file_date FROM (
          row_number() OVER (PARTITION BY companyId
                             ORDER BY file_date DESC, companyName DESC NULLS LAST) AS rn
   FROM raw_production_company
-  WHERE companyId IS NOT NULL AND file_date <= '2024-12-30'
+  WHERE companyId IS NOT NULL
 ) WHERE rn = 1
 """
 
@@ -554,7 +558,9 @@ def _raw_movie(spark, raw_dir):
 def _history(spark, raw_dir, steps, kind):
     return built(
         spark, kind, raw_dir,
-        lambda lake: versions.run_history(lake, _raw_movie(spark, raw_dir), steps),
+        lambda lake: versions.run_history(
+            lake, _raw_movie(spark, raw_dir), steps, newest(spark, raw_dir)
+        ),
     )
 
 
@@ -606,7 +612,7 @@ def adopted_silver_films(spark, raw_dir):
 
 def films_inserted_if_missing(spark, raw_dir):
     """Films before 2000 plus the missing 1998-2005 films, upper-cased (insert-only merge)."""
-    return versions.insert_only(_raw_movie(spark, raw_dir))
+    return versions.insert_only(_raw_movie(spark, raw_dir), newest(spark, raw_dir))
 
 
 def films_appended_twice(spark, raw_dir):
@@ -652,7 +658,7 @@ def films_with_reloaded_delivery(spark, raw_dir):
     """Silver films after reloading the newest delivery with only its films of known budget."""
     def correct(lake):
         raw = _raw_movie(spark, raw_dir)
-        changes.reload_delivery(lake, raw.where(F.col("budget").isNotNull()), LATEST)
+        changes.reload_delivery(lake, raw.where(F.col("budget").isNotNull()), newest(spark, raw_dir))
 
     return _corrected_copy(spark, raw_dir, "reloaded", correct)
 
@@ -669,7 +675,7 @@ WHERE year_release_date IS NULL OR year_release_date NOT IN (2014, 2015)
 """
 FILMS_WITH_RELOADED_DELIVERY_SQL = f"""
 SELECT * FROM ({SILVER_FILMS_SQL})
-WHERE file_date <> '{LATEST}' OR budget IS NOT NULL
+WHERE file_date <> {NEWEST} OR budget IS NOT NULL
 """
 FILMS_WITH_SET_DURATIONS_SQL = UPDATED_FILMS_SQL
 
@@ -818,7 +824,7 @@ DELIVERY_CHECK_COUNTS_SQL = (
 
 def films_of_newest_delivery(spark, raw_dir):
     """Silver films of the newest delivery, read from that partition alone."""
-    return explore.of_delivery(_films(spark, raw_dir), LATEST)
+    return explore.of_delivery(_films(spark, raw_dir), newest(spark, raw_dir))
 
 
 def films_with_many_votes(spark, raw_dir):
@@ -840,14 +846,14 @@ def money_by_delivery_and_year(spark, raw_dir):
     return explore.money_by_delivery_and_year(_films(spark, raw_dir))
 
 
-FILMS_OF_NEWEST_DELIVERY_SQL = f"SELECT * FROM ({SILVER_FILMS_SQL}) WHERE file_date = '{LATEST}'"
+FILMS_OF_NEWEST_DELIVERY_SQL = f"SELECT * FROM ({SILVER_FILMS_SQL}) WHERE file_date = {NEWEST}"
 FILMS_WITH_MANY_VOTES_SQL = f"""
 SELECT movie_id, title, vote_count, file_date FROM ({SILVER_FILMS_SQL}) WHERE vote_count > 1000
 """
 FILM_COMPANY_NAMES_SQL = f"""
 WITH links AS (SELECT DISTINCT movieId AS movie_id, companyId AS company_text, file_date
                FROM raw_movie_company),
-     latest AS ({CURRENT_COMPANY_NAMES_SQL.replace("AND file_date <= '2024-12-30'", "")})
+     latest AS ({CURRENT_COMPANY_NAMES_SQL})
 SELECT l.movie_id, l.company_text, c.company_id, c.company_name, l.file_date
 FROM links l JOIN latest c
   ON regexp_full_match(trim(l.company_text), '[+-]?[0-9]+')

@@ -36,14 +36,11 @@ VERSIONED_FILMS = T.StructType(
         T.StructField("updatedDate", T.DateType()),
     ]
 )
-DELIVERY = "2024-12-30"
-
-
 def _year() -> Column:
     return F.col("yearReleaseDate")
 
 
-def films_of(raw_movie: DataFrame, years: Column, *, upper: bool = False, delivery: str = DELIVERY) -> DataFrame:
+def films_of(raw_movie: DataFrame, years: Column, delivery: str, *, upper: bool = False) -> DataFrame:
     """Distinct films of one delivery whose year satisfies ``years`` (NULL never does)."""
     rows = (
         raw_movie.where((F.col("file_date") == delivery) & F.coalesce(years, F.lit(False)))
@@ -78,29 +75,35 @@ def merge_films(table: VersionedTable, films: DataFrame, today: Column) -> int:
 
 
 STEPS: list[tuple[str, Callable]] = [
-    ("create", lambda t, raw, today: t.create()),
-    ("merge before 2000", lambda t, raw, today: merge_films(t, films_of(raw, before(2000)), today)),
+    ("create", lambda t, films, today: t.create()),
+    ("merge before 2000", lambda t, films, today: merge_films(t, films(before(2000)), today)),
     (
         "merge 1998-2005 upper-cased",
-        lambda t, raw, today: merge_films(t, films_of(raw, between(1998, 2005), upper=True), today),
+        lambda t, films, today: merge_films(t, films(between(1998, 2005), upper=True), today),
     ),
     (
         "merge 1983-1998 and 2006-2010 upper-cased",
-        lambda t, raw, today: merge_films(
-            t, films_of(raw, between(1983, 1998) | between(2006, 2010), upper=True), today
+        lambda t, films, today: merge_films(
+            t, films(between(1983, 1998) | between(2006, 2010), upper=True), today
         ),
     ),
-    ("expire all history", lambda t, raw, today: t.expire(0, force=True)),
-    ("delete 2004", lambda t, raw, today: t.delete(_year() == 2004)),
-    ("restore from version 3", lambda t, raw, today: t.restore_missing(3, ["movieId"])),
+    ("expire all history", lambda t, films, today: t.expire(0, force=True)),
+    ("delete 2004", lambda t, films, today: t.delete(_year() == 2004)),
+    ("restore from version 3", lambda t, films, today: t.restore_missing(3, ["movieId"])),
 ]
 
 
-def run_history(lake: Lakehouse, raw_movie: DataFrame, steps: int | None = None) -> VersionedTable:
-    """Play the first ``steps`` steps (default all) into a new versioned table."""
+def run_history(
+    lake: Lakehouse, raw_movie: DataFrame, steps: int | None, delivery: str
+) -> VersionedTable:
+    """Play the first ``steps`` steps (all for ``None``) over one delivery's films."""
     table = VersionedTable(lake.spark, lake.path("history", "movies"), VERSIONED_FILMS)
+
+    def films(years: Column, upper: bool = False) -> DataFrame:
+        return films_of(raw_movie, years, delivery, upper=upper)
+
     for _, step in STEPS[: steps if steps is not None else len(STEPS)]:
-        step(table, raw_movie, lake.today())
+        step(table, films, lake.today())
     return table
 
 
@@ -108,10 +111,10 @@ UP_TO_VERSION_3 = 4
 UP_TO_EXPIRY = 5
 
 
-def insert_only(raw_movie: DataFrame) -> DataFrame:
+def insert_only(raw_movie: DataFrame, delivery: str) -> DataFrame:
     """Films before 2000, plus the 1998-2005 films (upper-cased) whose id is missing."""
-    target = films_of(raw_movie, before(2000))
-    source = films_of(raw_movie, between(1998, 2005), upper=True)
+    target = films_of(raw_movie, before(2000), delivery)
+    source = films_of(raw_movie, between(1998, 2005), delivery, upper=True)
     return insert_missing(target, source, ["movieId"])
 
 

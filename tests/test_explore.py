@@ -111,3 +111,14 @@ def test_every_country_product_counts(spark, small_dir):
     films = jobs.films_of_2007(spark, small_dir).count()
     countries = jobs.silver_countries(spark, small_dir).count()
     assert got == films * countries
+
+
+def test_sql_reports_equal_dataframe_reports(spark, small_dir):
+    from reelhouse.plans import reports
+
+    fact = jobs.movie_fact(spark, small_dir)
+    for by in ("country", "company"):
+        for years, top in ((None, None), ((2010, 2015), 10)):
+            a = reports.report(fact, by, years=years, top=top).collect()
+            b = reports.report_with_sql(fact, by, years=years, top=top).collect()
+            assert [tuple(r) for r in a] == [tuple(r) for r in b]

@@ -12,7 +12,7 @@ from reelhouse.tables.history import RetentionError, VersionError, VersionedTabl
 
 def expected_films(small_dir, years_pred):
     raw = pd.read_parquet(f"{small_dir}/raw_movie.parquet")
-    raw = raw[raw.file_date == versions.DELIVERY]
+    raw = raw[raw.file_date == raw.file_date.max()]
     raw = raw[raw.yearReleaseDate.notna() & years_pred(raw.yearReleaseDate)]
     return raw[versions.FILM_COLUMNS].drop_duplicates()
 
