@@ -914,3 +914,55 @@ SELECT 'results_group_movie_country', file_date, count(*) FROM cr GROUP BY file_
 UNION ALL
 SELECT 'results_movie', NULL, count(*) FROM ({MOVIE_FACT_SQL})
 """
+
+
+# -- silver tables after loading every delivery (every column but the load time)
+
+SILVER_MOVIES_SQL = SILVER_FILMS_SQL
+SILVER_LANGUAGES_SQL = f"""
+SELECT DISTINCT languageId AS language_id, languageName AS language_name, '' AS environment, file_date
+FROM raw_language WHERE file_date = {NEWEST}
+"""
+SILVER_GENRES_SQL = f"""
+SELECT DISTINCT genreId AS genre_id, genreName AS genre_name, '' AS environment, file_date
+FROM raw_genre WHERE file_date = {NEWEST}
+"""
+SILVER_COUNTRIES_SQL = f"""
+SELECT DISTINCT countryId AS country_id, countryName AS country_name, '' AS environment, file_date
+FROM raw_country WHERE file_date = {NEWEST}
+"""
+SILVER_LANGUAGES_ROLES_SQL = f"""
+SELECT DISTINCT roleId AS role_id, languageRole AS language_role, '' AS environment, file_date
+FROM raw_language_role WHERE file_date = {NEWEST}
+"""
+SILVER_MOVIES_GENRES_SQL = """
+SELECT DISTINCT movieId AS movie_id, genreId AS genre_id, '' AS environment, file_date
+FROM raw_movie_genre
+"""
+SILVER_MOVIES_CASTS_SQL = """
+SELECT DISTINCT movieId AS movie_id, personId AS person_id, characterName AS character_name,
+       '' AS environment, file_date
+FROM raw_movie_cast
+"""
+SILVER_PRODUCTIONS_COMPANIES_SQL = """
+SELECT DISTINCT companyId AS company_id, companyName AS company_name, '' AS environment, file_date
+FROM raw_production_company
+"""
+SILVER_MOVIES_COMPANIES_SQL = """
+SELECT DISTINCT movieId AS movie_id, companyId AS company_id, '' AS environment, file_date
+FROM raw_movie_company
+"""
+SILVER_MOVIES_LANGUAGES_SQL = """
+SELECT DISTINCT movieId AS movie_id, languageId AS language_id, '' AS environment, file_date
+FROM raw_movie_language
+"""
+SILVER_PRODUCTIONS_COUNTRIES_SQL = """
+SELECT DISTINCT movieId AS movie_id, countryId AS country_id, '' AS environment, file_date
+FROM raw_production_country
+"""
+CURRENT_FILMS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file_date DESC) AS rn
+  FROM ({SILVER_FILMS_SQL}) WHERE movie_id IS NOT NULL
+) WHERE rn = 1
+"""

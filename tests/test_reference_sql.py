@@ -9,7 +9,7 @@ NAMES = sorted(
     k[: -len("_SQL")].lower()
     for k in dir(jobs)
     if k.endswith("_SQL") and not k.startswith("_")
-    and k not in ("SILVER_FILMS_SQL", "SILVER_PERSONS_SQL")
+    and k not in ("SILVER_FILMS_SQL",)
     and callable(getattr(jobs, k[: -len("_SQL")].lower(), None))
 )
 
