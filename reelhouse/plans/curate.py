@@ -266,11 +266,14 @@ def curate(
     table = gold_table(lake, name)
     _, key = GOLD_TABLES[name]
     rows = table.conform(BUILDERS[name](lake, deliveries, dims))
+    cluster = list(key) if len(deliveries) > 1 else None
     if not table.has_any_partition(deliveries):
-        table.write_partitions(rows)
+        table.write_partitions(rows, cluster)
     else:
         target = table.read().where(F.col("created_date").isin(deliveries))
-        table.write_partitions(upsert(target, rows, [*key, "created_date"], null_safe=True))
+        table.write_partitions(
+            upsert(target, rows, [*key, "created_date"], null_safe=True), cluster
+        )
     return table.read().groupBy("created_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -410,8 +413,9 @@ def merge_fact(
         "last_delivery",
         "created_delivery",
     )
+    cluster = list(FACT_KEY) if len(deliveries) > 1 else None
     if not table.exists():
-        table.write_partitions(inserted)
+        table.write_partitions(inserted, cluster)
         return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
     stored_keys = table.read().select(*FACT_KEY, "created_delivery")
@@ -435,7 +439,7 @@ def merge_fact(
         table.write_partitions(merge(old, source, FACT_KEY, update=update, insert=None, check=False))
     # keys the fact has never seen; anti-joined against the keys as stored now
     fresh = inserted.join(table.read().select(*FACT_KEY), list(FACT_KEY), "left_anti")
-    table.append(fresh)
+    table.append(fresh, cluster)
     return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -81,9 +81,11 @@ def upsert_rows(lake: Lakehouse, feed: Feed | str, rows: DataFrame, deliveries:
     """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     table = silver_table(lake, feed)
+    # several deliveries at once: cluster rows by delivery so each task writes few files
+    cluster = list(feed.key) if len(deliveries) > 1 else None
     if not table.has_any_partition(deliveries):
         # first load of these deliveries: nothing to merge with
-        table.write_partitions(rows)
+        table.write_partitions(rows, cluster)
         return
     target = table.read().where(F.col("file_date").isin(list(deliveries)))
     merged = upsert(
@@ -95,7 +97,7 @@ def upsert_rows(lake: Lakehouse, feed: Feed | str, rows: DataFrame, deliveries:
         # rows are distinct, so a key covering every column cannot repeat
         check=set(feed.key) != set(feed.payload),
     )
-    table.write_partitions(merged)
+    table.write_partitions(merged, cluster)
 
 
 def require_films(source, delivery: str) -> None:

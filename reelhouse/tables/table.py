@@ -115,15 +115,27 @@ class ParquetTable:
         self._writer(df).mode("overwrite").parquet(self.staging)
         return self.spark.read.schema(self.schema).parquet(self.staging)
 
-    def append(self, df: DataFrame) -> None:
-        self._writer(df).mode("append").parquet(self.path)
+    def _clustered(self, df: DataFrame, cluster_by) -> DataFrame:
+        """Range-partition rows by (partition column, ``cluster_by``) before a write.
 
-    def write_partitions(self, df: DataFrame) -> None:
+        Rows of many partitions otherwise reach every task, and each task writes one
+        file per partition it holds. With contiguous ranges each task holds a slice of
+        one or two partitions, and a large partition is still split over many tasks.
+        ``cluster_by`` should be close to unique so that ranges stay balanced.
+        """
+        if not cluster_by or self.partition_by is None:
+            return df
+        return df.repartitionByRange(self.partition_by, *cluster_by)
+
+    def append(self, df: DataFrame, cluster_by=None) -> None:
+        self._writer(self._clustered(df, cluster_by)).mode("append").parquet(self.path)
+
+    def write_partitions(self, df: DataFrame, cluster_by=None) -> None:
         """Replace exactly the partitions that occur in ``df``; others stay untouched."""
         if self.partition_by is None:
             raise ValueError("write_partitions needs a partitioned table")
         (
-            self._writer(df)
+            self._writer(self._clustered(df, cluster_by))
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path)
