@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,8 +102,12 @@ def upsert_rows(lake: Lakehouse, feed: Feed | str, rows: DataFrame, deliveries:
 
 
 def require_films(source, delivery: str) -> None:
-    """Stop before any write when a delivery has no film rows."""
-    if source.read("movies", [delivery]).limit(1).count() == 0:
+    """Stop before any write when a delivery has no film rows (or was never landed)."""
+    try:
+        empty = source.read("movies", [delivery]).limit(1).count() == 0
+    except AnalysisException as exc:
+        raise MissingDeliveryError(f"delivery {delivery} has no film file") from exc
+    if empty:
         raise MissingDeliveryError(f"delivery {delivery} has no film rows")
 
 

@@ -142,3 +142,22 @@ def test_landing_layout_reads_every_format(spark, tmp_path):
     first = untyped.first()
     assert untyped.columns[0] == "_c0" and first[0] == "movieId"
     assert all(t == "string" for _, t in untyped.dtypes)
+
+
+def test_an_older_delivery_restores_older_list_names(spark, lake, small_dir):
+    raw = RawTables(spark, small_dir)
+    days = raw.deliveries()
+    ingest_batch(lake, raw, days[-1])
+    newest = snapshot(lake, "genres", ("ingestion_date",))
+    ingest_batch(lake, raw, days[0])
+    oldest = snapshot(lake, "genres", ("ingestion_date",))
+    want = sorted(
+        (str(r.genreId), str(r.genreName), "", days[0])
+        for r in raw.read("genres", [days[0]]).distinct().collect()
+    )
+    assert oldest == want and oldest != newest
+
+
+def test_a_delivery_never_landed_is_refused(spark, lake, tmp_path):
+    with pytest.raises(MissingDeliveryError):
+        ingest_batch(lake, BronzeFolders(spark, str(tmp_path)), "2024-12-30")
