@@ -4,8 +4,9 @@ For every feed and delivery: rows, rows with a NULL key (the feed's first column
 repeated rows (rows minus distinct rows), and rows naming a film (or, for credits, a
 person) that no delivery up to then has sent.
 
-Rows are first reduced to distinct rows with their multiplicity, so every later step
-works on distinct rows; the reference lookups are the first delivery of each film and
+Rows are first reduced to distinct rows with their multiplicity (grouped on a row
+fingerprint, so long text never enters the shuffle), so every later step works on
+distinct rows; the reference lookups are the first delivery of each film and
 person, one row per id. A film or person holding a large share of the rows only
 affects the left side of a left join, which adaptive execution can split.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.sources.feeds import BRIDGE_FEEDS, FEED_ORDER, FEEDS
@@ -31,14 +32,28 @@ def _first_delivery(raw: DataFrame, key: str, alias: str) -> DataFrame:
     )
 
 
-def _dangling(col: str, first: str) -> F.Column:
+def _dangling(col: str, first: str) -> Column:
     return F.col(col).isNotNull() & (F.col(first).isNull() | (F.col(first) > F.col("file_date")))
 
 
+def row_fingerprint(columns: list[str]) -> list[Column]:
+    """Two independent hashes (96 bits) of a whole row, NULL positions included.
+
+    Grouping on the fingerprint instead of the row keeps long text columns out of the
+    shuffle; each column's NULL flag is hashed too, so rows that differ only in which
+    column is NULL get different fingerprints.
+    """
+    parts = [F.col(c).isNull() for c in columns] + [F.col(c) for c in columns]
+    return [F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2")]
+
+
 def feed_checks(raw: DataFrame, table: str, films: DataFrame, persons: DataFrame) -> DataFrame:
     """Counts per delivery for one raw feed."""
     key = [c for c in raw.columns if c != "file_date"][0]
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    ids = [key] + [c for c in ("movieId", "personId") if c in raw.columns and c != key]
+    distinct = raw.select("file_date", *ids, *row_fingerprint(raw.columns)).groupBy(
+        "file_date", *ids, "_h1", "_h2"
+    ).agg(F.count(F.lit(1)).alias("_n"))
     dangling = F.lit(False)
     if table in BRIDGE_FEEDS:
         distinct = distinct.join(films, distinct["movieId"] == films["_film_id"], "left")

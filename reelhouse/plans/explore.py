@@ -160,8 +160,14 @@ def rank_by_budget(films: DataFrame) -> DataFrame:
 
 
 def latest_first(films: DataFrame) -> DataFrame:
-    """Every row, latest release first, unknown dates last (a range-partitioned sort)."""
-    return films.orderBy(F.col("release_date").desc_nulls_last())
+    """Every row, latest release first, unknown dates last (a range-partitioned sort).
+
+    Film id and delivery break ties, so the range partitioner can split a date shared
+    by a large share of the rows instead of sending all of it to one task.
+    """
+    return films.orderBy(
+        F.col("release_date").desc_nulls_last(), F.col("movie_id").asc(), F.col("file_date").asc()
+    )
 
 
 def any_rows(films: DataFrame, n: int = 100) -> DataFrame:

@@ -122,3 +122,13 @@ def test_sql_reports_equal_dataframe_reports(spark, small_dir):
             a = reports.report(fact, by, years=years, top=top).collect()
             b = reports.report_with_sql(fact, by, years=years, top=top).collect()
             assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_row_fingerprint_separates_null_positions(spark):
+    from reelhouse.plans.checks import row_fingerprint
+
+    rows = spark.createDataFrame(
+        [(1, "a", None), (1, None, "a"), (1, "a", None), (1, None, None)], "k long, x string, y string")
+    prints = rows.select(*row_fingerprint(rows.columns)).collect()
+    assert len({tuple(p) for p in prints}) == 3
+    assert prints[0] == prints[2]
