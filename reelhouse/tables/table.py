@@ -109,6 +109,11 @@ class ParquetTable:
         if reads_self:
             df = self.stage(df)
         self._writer(df).mode("overwrite").parquet(self.path)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Drop cached file listings of this folder (catalog tables over it included)."""
+        self.spark.catalog.refreshByPath(self.path)
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise rows in the staging folder and return a scan of them."""
@@ -129,6 +134,7 @@ class ParquetTable:
 
     def append(self, df: DataFrame, cluster_by=None) -> None:
         self._writer(self._clustered(df, cluster_by)).mode("append").parquet(self.path)
+        self.refresh()
 
     def write_partitions(self, df: DataFrame, cluster_by=None) -> None:
         """Replace exactly the partitions that occur in ``df``; others stay untouched."""
@@ -140,6 +146,7 @@ class ParquetTable:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path)
         )
+        self.refresh()
 
     def partition_values(self, df: DataFrame | None = None) -> list:
         """Distinct partition values of the table (or of ``df``), sorted.
@@ -183,6 +190,7 @@ class ParquetTable:
                 )
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        self.refresh()
 
 
     # ------------------------------------------------------------ row-level changes

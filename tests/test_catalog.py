@@ -66,3 +66,19 @@ def test_raw_tables_declared_over_landed_files(spark, tmp_path):
     assert len(names) == 12
     assert spark.table(f"{db}.raw_movie").first().title == "A"
     assert spark.table(f"{db}.raw_production_country").first().countryId == 4
+
+
+def test_catalog_table_sees_a_later_load(spark, small_dir, lake):
+    from reelhouse.plans.ingest import ingest_batch, load_deliveries
+    from reelhouse.sources.deliveries import RawTables
+
+    raw = RawTables(spark, small_dir)
+    days = raw.deliveries()
+    load_deliveries(lake, raw, days[:2])
+    db = catalog.new_database(spark, "t_later")
+    name = catalog.register_external(spark, db, "movies", silver_table(lake, "movies"))
+    before = spark.table(name).count()
+    ingest_batch(lake, raw, days[2])
+    spark.catalog.recoverPartitions(name)
+    after = spark.table(name).count()
+    assert after == silver_table(lake, "movies").read().count() > before
