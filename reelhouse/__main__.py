@@ -3,6 +3,7 @@
     python -m reelhouse weekly   --raw RAW_DIR --lake ROOT --delivery 2024-12-30
     python -m reelhouse backfill --raw RAW_DIR --lake ROOT
     python -m reelhouse report   --lake ROOT --by country --from 2010 --to 2015 --top 10
+    python -m reelhouse stream   --landing ROOT --lake ROOT --feed movies [--every "5 minutes"]
 
 ``--raw`` is a folder of raw tables (one Parquet table per feed with ``file_date``), or
 with ``--landing`` a folder of delivery folders holding the CSV and JSON feed files.
@@ -19,6 +20,7 @@ from reelhouse.plans.ingest import ingest_batch
 from reelhouse.plans.lakes import backfill
 from reelhouse.plans.reports import report
 from reelhouse.sources.deliveries import BronzeFolders, RawTables
+from reelhouse.streaming.ingest_stream import catch_up, landing_stream, start_ingest
 from reelhouse.workspace import Lakehouse
 
 
@@ -33,6 +35,12 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--environment", default="")
         if name == "weekly":
             p.add_argument("--delivery", required=True)
+    st = sub.add_parser("stream")
+    st.add_argument("--landing", required=True, help="root of the per-delivery landing folders")
+    st.add_argument("--lake", required=True)
+    st.add_argument("--feed", required=True, help="a growing feed, e.g. movies or movies_casts")
+    st.add_argument("--every", help="processing-time trigger; without it, catch up and stop")
+    st.add_argument("--environment", default="")
     r = sub.add_parser("report")
     r.add_argument("--lake", required=True)
     r.add_argument("--by", choices=["country", "company"], default="country")
@@ -43,6 +51,15 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"reelhouse-{args.command}").getOrCreate()
     lake = Lakehouse(spark, args.lake, environment=getattr(args, "environment", ""))
+    if args.command == "stream":
+        stream = landing_stream(spark, args.landing, args.feed)
+        checkpoint = lake.path("_streams", f"{args.feed}/checkpoint")
+        if args.every:
+            start_ingest(lake, args.feed, stream, checkpoint, available_now=False,
+                         processing_time=args.every).awaitTermination()
+        else:
+            catch_up(lake, args.feed, stream, checkpoint)
+        return
     if args.command == "report":
         years = (args.year_from, args.year_to) if args.year_from is not None else None
         report(gold(lake, "results_movie"), args.by, years=years, top=args.top).show(

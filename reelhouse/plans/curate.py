@@ -364,6 +364,19 @@ def fact_runs(lake: Lakehouse, deliveries: Sequence[str], dims: Dimensions) -> D
     )
 
 
+def partitions_holding(table: ParquetTable, source: DataFrame) -> DataFrame:
+    """Creating-delivery partitions of the stored fact that hold a key of ``source``.
+
+    Reads only the key and partition columns of the fact.
+    """
+    stored_keys = table.read().select(*FACT_KEY, "created_delivery")
+    return (
+        stored_keys.join(source.select(*FACT_KEY), list(FACT_KEY), "left_semi")
+        .select("created_delivery")
+        .distinct()
+    )
+
+
 def merge_fact(
     lake: Lakehouse, deliveries: Sequence[str], dims: Dimensions | None = None
 ) -> DataFrame:
@@ -418,12 +431,7 @@ def merge_fact(
         table.write_partitions(inserted, cluster)
         return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
-    stored_keys = table.read().select(*FACT_KEY, "created_delivery")
-    touched = [
-        r[0]
-        for r in stored_keys.join(source.select(*FACT_KEY), list(FACT_KEY), "left_semi")
-        .select("created_delivery").distinct().collect()
-    ]
+    touched = [r[0] for r in partitions_holding(table, source).collect()]
     if touched:
         old = table.read().where(F.col("created_delivery").isin(touched))
         # a key last written by the same delivery is a replay and stays as it is

@@ -46,3 +46,17 @@ def test_no_python_evaluation(spark, small_dir, name):
 def test_top_k_is_not_a_global_sort(spark, small_dir):
     plan = plan_of(jobs.revenue_by_country_period_top(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_fact_merge_finds_touched_partitions_from_key_columns(spark, small_dir):
+    from reelhouse.plans.curate import fact_runs, gold_table, partitions_holding
+    from reelhouse.plans.lakes import scheduled
+    from reelhouse.sources.deliveries import RawTables
+
+    lake = scheduled(spark, small_dir)
+    source = fact_runs(lake, RawTables(spark, small_dir).deliveries()[-1:], curate.Dimensions.as_loaded(lake))
+    plan = plan_of(partitions_holding(gold_table(lake, "results_movie"), source))
+    fact_scan = [s for s in re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+                 if "company_id" in s and "country_id" in s and "budget" not in s]
+    assert fact_scan, plan
+    assert not any("company_name" in s for s in fact_scan)
