@@ -40,7 +40,3 @@ def labelled_date(text: Column, date: Column) -> Column:
     """``text - yyyy-MM-dd``; NULL when either part is NULL (no partial label)."""
     return F.concat(text, F.lit(" - "), F.date_format(date, "yyyy-MM-dd"))
 
-
-def nulls_last_desc(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col.desc_nulls_last()

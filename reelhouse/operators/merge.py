@@ -24,16 +24,6 @@ class AmbiguousMergeError(ValueError):
     """Raised when more than one source row matches the same target row."""
 
 
-def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
-    conds = [
-        (left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k]) for k in keys
-    ]
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    return cond
-
-
 def _key_match(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool, how: str) -> DataFrame:
     """Semi or anti join of ``target`` against ``source`` on ``keys``."""
     src = source.select([F.col(k).alias(f"{_SRC}{k}") for k in keys])

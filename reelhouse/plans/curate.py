@@ -299,26 +299,6 @@ def company_versions(companies: DataFrame) -> DataFrame:
     )
 
 
-def latest_companies(companies: DataFrame, up_to: str | None = None) -> DataFrame:
-    """The latest name of each company id delivered at or before ``up_to``.
-
-    One hash aggregate with map-side combining (no sort, no window): for each id the
-    greatest (delivery, name) pair wins.
-    """
-    if up_to is not None:
-        companies = companies.where(F.col("file_date") <= up_to)
-    latest = (
-        companies.where(F.col("company_id").isNotNull())
-        .groupBy("company_id")
-        .agg(F.max(F.struct("file_date", "company_name")).alias("_latest"))
-    )
-    return latest.select(
-        "company_id",
-        F.col("_latest.company_name").alias("company_name"),
-        F.col("_latest.file_date").alias("file_date"),
-    )
-
-
 FACT_VALUES = ["year_release_date", "country_name", "company_name", "budget", "revenue"]
 
 

@@ -23,7 +23,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -319,11 +318,3 @@ class VersionedTable:
         mode = "overwrite" if version == 0 else "append"
         row.coalesce(1).write.mode(mode).parquet(self.log.path)
 
-
-def open_versioned(spark: SparkSession, root: str, schema: T.StructType, partition_by=None) -> VersionedTable:
-    table = VersionedTable(spark, root, schema, partition_by)
-    try:
-        table.log.read()
-    except AnalysisException as exc:
-        raise VersionError(f"no versioned table at {root}") from exc
-    return table

@@ -83,11 +83,6 @@ class ParquetTable:
         """The table's rows; the declared schema keeps a text partition column as text."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def read_or_empty(self) -> DataFrame:
-        if self.exists():
-            return self.read()
-        return self.spark.createDataFrame([], self.schema)
-
     def conform(self, df: DataFrame) -> DataFrame:
         """Select the table's columns in order, cast to the declared types."""
         return df.select(
