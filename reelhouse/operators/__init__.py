@@ -1,0 +1 @@
+"""Row-level changes, skew-proof ranks and joins against small tables, as DataFrame functions."""

@@ -1,0 +1 @@
+"""Raw feed declarations, typed file scans and the layouts deliveries arrive in."""

@@ -1,0 +1 @@
+"""Path-based Parquet tables, versioned tables and catalog entries."""
