@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 from reelhouse.sources.feeds import Feed
 
+# the text an unquoted empty CSV field is parsed into before it becomes NULL; a NUL
+# character never occurs in delivered text, so quoted empty strings stay strings
+NULL_MARKER = "\u0000"
+
 
 def scan_csv(
     spark: SparkSession,
@@ -26,9 +30,17 @@ def scan_csv(
     """CSV file or folder of parts; columns bind by position to ``schema``.
 
     A header line in a headerless feed becomes a data row whose typed fields are NULL.
-    ``escape='"'`` reads fields holding doubled quotes and commas correctly.
+    ``escape='"'`` reads fields holding doubled quotes and commas correctly. An empty
+    unquoted field is NULL while a quoted empty field (``""``) is an empty string, so
+    delivered text such as an empty company id keeps its meaning; Spark would read both
+    as NULL unless the NULL marker differs from the empty string.
     """
-    reader = spark.read.schema(schema).option("header", header)
+    reader = (
+        spark.read.schema(schema)
+        .option("header", header)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
+    )
     if escape is not None:
         reader = reader.option("escape", escape)
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
