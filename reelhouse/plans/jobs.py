@@ -714,7 +714,7 @@ def adventure_films_table(spark, raw_dir):
 
 def _registered(spark, raw_dir):
     def build(lake):
-        db = catalog.new_database(spark, "reelhouse_silver")
+        db = catalog.new_database(spark, "reelhouse_silver", lake.path("catalog", "silver"))
         src = loaded(spark, raw_dir)
         for name in ("movies", "productions_countries", "countries"):
             catalog.register_external(spark, db, name, silver_table(src, name))

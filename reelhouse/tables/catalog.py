@@ -21,11 +21,14 @@ def _ident(name: str) -> str:
     return name
 
 
-def new_database(spark: SparkSession, prefix: str, location: str | None = None) -> str:
-    """Create a uniquely named database (schema); optionally with its own location."""
+def new_database(spark: SparkSession, prefix: str, location: str) -> str:
+    """Create a uniquely named database (schema) whose managed tables live at ``location``.
+
+    The location is explicit so that managed data lands on the lakehouse's shared
+    storage, never in a warehouse folder relative to the process's working directory.
+    """
     name = f"{_ident(prefix)}_{uuid.uuid4().hex[:10]}"
-    clause = "" if location is None else " LOCATION '" + location.replace("'", "\\'") + "'"
-    spark.sql(f"CREATE DATABASE `{name}`{clause}")
+    spark.sql(f"CREATE DATABASE `{name}` LOCATION '" + location.replace("'", "\\'") + "'")
     return name
 
 
@@ -101,9 +104,13 @@ def save_external(df: DataFrame, database: str, name: str, path: str, partition_
     return full
 
 
-def reset_database(spark: SparkSession, database: str, location: str | None = None) -> str:
-    """Drop a database with every table in it (managed tables lose their data), then recreate it."""
-    spark.sql(f"DROP DATABASE IF EXISTS `{_ident(database)}` CASCADE")
-    clause = "" if location is None else " LOCATION '" + location.replace("'", "\\'") + "'"
-    spark.sql(f"CREATE DATABASE `{database}`{clause}")
+def reset_database(spark: SparkSession, database: str) -> str:
+    """Drop a database with every table in it (managed tables lose their data), then
+    recreate it empty at the same location."""
+    location = (
+        spark.sql(f"DESCRIBE DATABASE `{_ident(database)}`")
+        .where("info_name = 'Location'").select("info_value").first()[0]
+    )
+    spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '" + location.replace("'", "\\'") + "'")
     return database

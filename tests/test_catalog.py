@@ -13,9 +13,9 @@ from reelhouse.plans.lakes import loaded
 from reelhouse.tables import catalog
 
 
-def test_registered_partitioned_folder_reads_after_recovery(spark, small_dir):
+def test_registered_partitioned_folder_reads_after_recovery(spark, small_dir, lake):
+    db = catalog.new_database(spark, "t_silver", lake.path("catalog", "silver"))
     lake = loaded(spark, small_dir)
-    db = catalog.new_database(spark, "t_silver")
     name = catalog.register_external(spark, db, "movies", silver_table(lake, "movies"))
     assert spark.table(name).count() == silver_table(lake, "movies").read().count()
     parts = spark.sql(f"SHOW PARTITIONS {name}").count()
@@ -53,7 +53,7 @@ def test_views_are_visible_by_scope(spark, small_dir):
     assert not other.catalog.tableExists("films_2007_countries")
 
 
-def test_raw_tables_declared_over_landed_files(spark, tmp_path):
+def test_raw_tables_declared_over_landed_files(spark, tmp_path, lake):
     # made-up rows for the test
     root = tmp_path / "landing" / "2024-12-30"
     (root / "production_country").mkdir(parents=True)
@@ -61,7 +61,7 @@ def test_raw_tables_declared_over_landed_files(spark, tmp_path):
         "movieId,title,budget,homePage,overview,popularity,yearReleaseDate,releaseDate,revenue,"
         "durationTime,movieStatus,tagline,voteAverage,voteCount\n1,A,1.0,,,1.0,2001,2001-01-02,2.0,90,R,,7.0,3\n")
     (root / "production_country" / "p.json").write_text(json.dumps([{"movieId": 1, "countryId": 4}]))
-    db = catalog.new_database(spark, "t_raw")
+    db = catalog.new_database(spark, "t_raw", lake.path("catalog", "raw"))
     names = catalog.declare_raw_feeds(spark, db, str(tmp_path / "landing"), "2024-12-30")
     assert len(names) == 12
     assert spark.table(f"{db}.raw_movie").first().title == "A"
@@ -75,7 +75,7 @@ def test_catalog_table_sees_a_later_load(spark, small_dir, lake):
     raw = RawTables(spark, small_dir)
     days = raw.deliveries()
     load_deliveries(lake, raw, days[:2])
-    db = catalog.new_database(spark, "t_later")
+    db = catalog.new_database(spark, "t_later", lake.path("catalog", "later"))
     name = catalog.register_external(spark, db, "movies", silver_table(lake, "movies"))
     before = spark.table(name).count()
     ingest_batch(lake, raw, days[2])
