@@ -79,9 +79,11 @@ def delivery_checks(source, deliveries: list[str] | None = None) -> DataFrame:
         [feed_checks(source.table(t), t, films, persons) for t in tables],
     )
     if deliveries is None:
-        deliveries = sorted(
-            {r[0] for r in found.select("file_date").distinct().collect() if r[0] is not None}
-        )
+        # delivery dates from the date column alone, not from the computed checks
+        dates = reduce(
+            DataFrame.unionByName, [source.table(t).select("file_date") for t in tables]
+        ).distinct()
+        deliveries = sorted(r[0] for r in dates.collect() if r[0] is not None)
     grid = source.spark.createDataFrame(
         [(t, d) for t in tables for d in deliveries], "feed string, file_date string"
     )
