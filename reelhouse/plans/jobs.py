@@ -22,7 +22,6 @@ from reelhouse.tables import catalog
 from reelhouse.tables.history import VersionedTable
 
 
-
 def newest(spark: SparkSession, raw_dir: str) -> str:
     """The newest delivery date in the raw tables."""
     return RawTables(spark, raw_dir).deliveries()[-1]
@@ -121,58 +120,72 @@ revenue_by_company_period_top = _report_job("company", years=(2010, 2015), top=1
 # ---------------------------------------------------------------- questions on silver films
 
 def films_of_2007(spark, raw_dir):
+    """Silver film rows released in 2007."""
     return explore.released_in(_films(spark, raw_dir), 2007)
 
 
 def well_rated_films_of_2007(spark, raw_dir):
+    """Silver film rows of 2007 with an average vote above 7."""
     return explore.released_in_with_votes(_films(spark, raw_dir), 2007, 7.0)
 
 
 def films_of_two_periods(spark, raw_dir):
+    """Silver film rows released in 1983-1998 or 2006-2010."""
     return explore.released_in_ranges(_films(spark, raw_dir))
 
 
 def films_with_release_year(spark, raw_dir):
+    """Silver film rows whose release year is known."""
     return explore.with_release_year(_films(spark, raw_dir))
 
 
 def film_row_counts(spark, raw_dir):
+    """Silver film rows, and those with a release year."""
     return explore.count_rows(_films(spark, raw_dir))
 
 
 def distinct_release_years(spark, raw_dir):
+    """How many distinct release years the silver films have."""
     return explore.count_distinct_years(_films(spark, raw_dir))
 
 
 def total_budget_and_latest_release(spark, raw_dir):
+    """Total budget of all silver film rows and the latest release date."""
     return explore.budget_and_latest_release(_films(spark, raw_dir))
 
 
 def budget_of_2016(spark, raw_dir):
+    """Total budget and film rows of release year 2016."""
     return explore.budget_of_year(_films(spark, raw_dir), 2016)
 
 
 def budget_by_year(spark, raw_dir):
+    """Sum, average, maximum and minimum budget and film rows per release year."""
     return explore.budget_by_year(_films(spark, raw_dir))
 
 
 def busy_years(spark, raw_dir):
+    """Budget statistics of release years with more than 220 film rows, by year."""
     return explore.busy_years(_films(spark, raw_dir), 220)
 
 
 def rank_by_release_date(spark, raw_dir):
+    """Films ranked within their release year by release date, with gaps."""
     return explore.rank_by_release_date(_films(spark, raw_dir))
 
 
 def rank_by_budget(spark, raw_dir):
+    """Films ranked within their release year by budget, with and without gaps."""
     return explore.rank_by_budget(_films(spark, raw_dir))
 
 
 def films_latest_first(spark, raw_dir):
+    """Every silver film row, latest release first."""
     return explore.latest_first(_films(spark, raw_dir))
 
 
 def any_hundred_films(spark, raw_dir):
+    """Any hundred silver film rows."""
     return explore.any_rows(_films(spark, raw_dir), 100)
 
 
@@ -202,6 +215,7 @@ links_2007_unknown_country = _hops("inner", "left_anti", "links_2007_unknown_cou
 
 
 def films_2007_every_country(spark, raw_dir):
+    """Every 2007 film row paired with every country."""
     lake = loaded(spark, raw_dir)
     return explore.films_with_every_country(
         explore.released_in(silver(lake, "movies"), 2007), silver(lake, "countries")
@@ -209,40 +223,49 @@ def films_2007_every_country(spark, raw_dir):
 
 
 def title_with_release_date(spark, raw_dir):
+    """Each film's title labelled with its release date."""
     return explore.title_with_release_date(_films(spark, raw_dir))
 
 
 def upper_titles(spark, raw_dir):
+    """Each film's title in upper case (full Unicode case mapping)."""
     return explore.upper_titles(_films(spark, raw_dir))
 
 
 def release_as_text(spark, raw_dir):
+    """Each film's release date written as dd-MM-yyyy."""
     return explore.release_as_text(_films(spark, raw_dir))
 
 
 def release_next_day(spark, raw_dir):
+    """Each film's release date moved one day later."""
     return explore.release_next_day(_films(spark, raw_dir))
 
 
 def stamped_now(spark, raw_dir):
+    """Each film row stamped with the query's start time."""
     return explore.stamped_now(_films(spark, raw_dir))
 
 
 def person_name_pieces(spark, raw_dir):
+    """Each person's full name cut at spaces: the first and the third piece."""
     return explore.name_pieces(silver(loaded(spark, raw_dir), "persons"))
 
 
 def current_films(spark, raw_dir):
+    """The latest delivered row of every film."""
     return explore.current_films(_films(spark, raw_dir))
 
 
 def current_company_names(spark, raw_dir):
+    """The latest name of every company up to the newest delivery."""
     return explore.current_company_names(
         silver(loaded(spark, raw_dir), "productions_companies"), newest(spark, raw_dir)
     )
 
 
 def people_per_year(spark, raw_dir):
+    """Approximate distinct credited people per release year of current films."""
     lake = loaded(spark, raw_dir)
     return explore.people_per_year(
         explore.current_years(silver(lake, "movies")), silver(lake, "movies_casts")
@@ -250,6 +273,7 @@ def people_per_year(spark, raw_dir):
 
 
 def median_budget_by_genre(spark, raw_dir):
+    """Approximate median known budget per genre over current films."""
     lake = loaded(spark, raw_dir)
     return explore.median_budget_by_genre(
         explore.current_budgets(silver(lake, "movies")),
