@@ -25,6 +25,7 @@ from reelhouse.workspace import Lakehouse
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one command."""
     parser = argparse.ArgumentParser(prog="reelhouse")
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("weekly", "backfill"):

@@ -86,6 +86,7 @@ FACT_KEY = ("movie_id", "country_id", "company_id")
 
 
 def gold_table(lake: Lakehouse, name: str) -> ParquetTable:
+    """The stored gold table ``name`` (the fact with its bookkeeping columns)."""
     if name == "results_movie":
         return ParquetTable(
             lake.spark, lake.path("gold", name), FACT_STORED, partition_by="created_delivery",
@@ -116,10 +117,12 @@ class Dimensions:
 
     @classmethod
     def as_loaded(cls, lake: Lakehouse) -> Dimensions:
+        """The silver lists as they stand."""
         return cls({n: silver(lake, n) for n in cls.LISTS}, per_delivery=False)
 
     @classmethod
     def as_delivered(cls, lake: Lakehouse, source, deliveries: Sequence[str]) -> Dimensions:
+        """Each delivery's own lists, shaped as loading shapes them."""
         return cls(
             {n: shape(lake, FEEDS[n], source.read(FEEDS[n], list(deliveries))) for n in cls.LISTS},
             per_delivery=True,
@@ -455,6 +458,7 @@ def transform_deliveries(lake: Lakehouse, source, deliveries: Sequence[str]) ->
 
 
 def gold_counts(lake: Lakehouse) -> DataFrame:
+    """Rows per gold table and partition (the fact as one unpartitioned count)."""
     parts = [
         gold_table(lake, name).read().groupBy("created_date").agg(
             F.count(F.lit(1)).alias("row_count")

@@ -46,16 +46,19 @@ def with_release_year(films: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- aggregates
 
 def count_rows(films: DataFrame) -> DataFrame:
+    """Rows, and rows with a release year."""
     return films.agg(
         F.count(F.lit(1)).alias("row_count"), F.count(YEAR).alias("year_count")
     )
 
 
 def count_distinct_years(films: DataFrame) -> DataFrame:
+    """Distinct non-NULL release years."""
     return films.agg(F.count_distinct(YEAR).alias("distinct_years"))
 
 
 def budget_and_latest_release(films: DataFrame) -> DataFrame:
+    """Total budget and latest release date."""
     return films.agg(
         F.sum("budget").alias("total_budget"),
         F.max("release_date").alias("latest_release_date"),
@@ -63,12 +66,14 @@ def budget_and_latest_release(films: DataFrame) -> DataFrame:
 
 
 def budget_of_year(films: DataFrame, year: int = 2016) -> DataFrame:
+    """Total budget and rows with a film id for one release year."""
     return released_in(films, year).agg(
         F.sum("budget").alias("total_budget"), F.count("movie_id").alias("count_movies")
     )
 
 
 def budget_by_year(films: DataFrame) -> DataFrame:
+    """Budget sum, average, maximum, minimum and film rows per release year."""
     return films.groupBy(YEAR).agg(
         F.sum("budget").alias("total_budget"),
         F.avg("budget").alias("avg_budget"),
@@ -205,6 +210,7 @@ def films_with_every_country(films: DataFrame, countries: DataFrame, max_countri
 # ---------------------------------------------------------------- scalar functions
 
 def title_with_release_date(films: DataFrame) -> DataFrame:
+    """``title - yyyy-MM-dd`` per row; NULL if either part is NULL."""
     return films.select(
         "movie_id", "file_date", "title", "release_date",
         labelled_date(F.col("title"), F.col("release_date")).alias("title_with_release_date"),
@@ -212,10 +218,12 @@ def title_with_release_date(films: DataFrame) -> DataFrame:
 
 
 def upper_titles(films: DataFrame) -> DataFrame:
+    """Titles upper-cased with full Unicode case mapping."""
     return films.select("movie_id", "file_date", F.upper("title").alias("title_upper"))
 
 
 def release_as_text(films: DataFrame) -> DataFrame:
+    """Release dates as ``dd-MM-yyyy`` text."""
     return films.select(
         "movie_id", "file_date", "release_date",
         F.date_format("release_date", "dd-MM-yyyy").alias("release_text"),
@@ -223,6 +231,7 @@ def release_as_text(films: DataFrame) -> DataFrame:
 
 
 def release_next_day(films: DataFrame) -> DataFrame:
+    """Release dates plus one calendar day."""
     return films.select(
         "movie_id", "file_date", "release_date",
         F.date_add("release_date", 1).alias("next_day"),
@@ -230,10 +239,12 @@ def release_next_day(films: DataFrame) -> DataFrame:
 
 
 def stamped_now(films: DataFrame) -> DataFrame:
+    """Each row with the query's start time (one value for all rows)."""
     return films.select("movie_id", "file_date", F.current_timestamp().alias("now"))
 
 
 def name_pieces(persons: DataFrame) -> DataFrame:
+    """Pieces 0 and 2 of each full name cut at single spaces."""
     return persons.select(
         "person_id", "file_date", "name",
         name_piece(F.col("name"), 0).alias("forename"),

@@ -34,6 +34,7 @@ class MissingDeliveryError(RuntimeError):
 
 
 def silver_table(lake: Lakehouse, feed: Feed | str) -> ParquetTable:
+    """The silver table a feed loads into."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     return ParquetTable(
         lake.spark,

@@ -38,6 +38,7 @@ def _label(kind: str, raw_dir: str) -> str:
 
 
 def source(spark: SparkSession, raw_dir: str) -> RawTables:
+    """The raw tables of ``raw_dir``."""
     return RawTables(spark, raw_dir)
 
 
@@ -47,6 +48,7 @@ def fresh(spark: SparkSession, label: str) -> Lakehouse:
 
 
 def loaded(spark: SparkSession, raw_dir: str) -> Lakehouse:
+    """Silver after loading every delivery of ``raw_dir`` (built once per process)."""
     key = _key(spark, "loaded", raw_dir)
     lake = _BUILT.get(key)
     if lake is None:
@@ -58,6 +60,7 @@ def loaded(spark: SparkSession, raw_dir: str) -> Lakehouse:
 
 
 def curated(spark: SparkSession, raw_dir: str) -> Lakehouse:
+    """:func:`loaded` plus the four per-delivery gold tables for every delivery."""
     key = _key(spark, "curated", raw_dir)
     lake = _BUILT.get(key)
     if lake is None:
@@ -86,6 +89,7 @@ def backfill(lake: Lakehouse, raw: RawTables, deliveries=None) -> None:
 
 
 def scheduled(spark: SparkSession, raw_dir: str) -> Lakehouse:
+    """The state the weekly schedule reaches after every delivery (shares the loaded silver)."""
     key = _key(spark, "scheduled", raw_dir)
     lake = _BUILT.get(key)
     if lake is None:

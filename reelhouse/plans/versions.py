@@ -53,14 +53,17 @@ def films_of(raw_movie: DataFrame, years: Column, delivery: str, *, upper: bool
 
 
 def before(year: int) -> Column:
+    """Release year before ``year``."""
     return _year() < year
 
 
 def between(lo: int, hi: int) -> Column:
+    """Release year in the inclusive range."""
     return _year().between(lo, hi)
 
 
 def merge_films(table: VersionedTable, films: DataFrame, today: Column) -> int:
+    """Merge films into the versioned table: update values and ``updatedDate``, insert new films."""
     values = ["title", "yearReleaseDate", "releaseDate", "durationTime"]
     return table.merge(
         films,

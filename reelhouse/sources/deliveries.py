@@ -32,6 +32,7 @@ class RawTables:
         self.folder = folder.rstrip("/")
 
     def table(self, raw_table: str) -> DataFrame:
+        """One raw table, every delivery."""
         return self.spark.read.parquet(f"{self.folder}/{raw_table}.parquet")
 
     def read(self, feed: Feed | str, deliveries: Sequence[str] | None = None) -> DataFrame:
@@ -64,6 +65,7 @@ class BronzeFolders:
         )
 
     def deliveries(self, raw_table: str = "raw_movie") -> list[str]:
+        """Delivery dates present, oldest first."""
         feed = next(f for f in FEEDS.values() if f.raw_table == raw_table)
         rows = self.read(feed).select("file_date").distinct().collect()
         return sorted(r[0] for r in rows if r[0])

@@ -38,6 +38,7 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 @dataclass(frozen=True)
 class Feed:
+    """One raw feed: its file, raw schema, silver columns and how silver is kept current."""
     name: str
     raw_table: str
     silver_table: str
@@ -52,16 +53,19 @@ class Feed:
 
     @property
     def full_refresh(self) -> bool:
+        """Whether the silver table is replaced whole by each delivery."""
         return self.key is None
 
     @property
     def silver_schema(self) -> T.StructType:
+        """Silver columns followed by the audit columns."""
         return T.StructType(
             [T.StructField(n, t) for n, t in self.silver_fields] + AUDIT_FIELDS
         )
 
     @property
     def payload(self) -> list[str]:
+        """Silver column names without the audit columns."""
         return [n for n, _ in self.silver_fields]
 
 

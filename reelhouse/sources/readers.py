@@ -68,6 +68,7 @@ def scan_json(
 
 
 def read_feed(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> DataFrame:
+    """Read a feed's files with its declared format and schema."""
     if feed.fmt == "csv":
         return scan_csv(spark, paths, feed.raw_schema, header=feed.header)
     if feed.fmt == "json":

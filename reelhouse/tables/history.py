@@ -57,6 +57,7 @@ class RetentionError(ValueError):
 
 
 class VersionedTable:
+    """A Parquet table with row history, time travel and expiry."""
     def __init__(
         self,
         spark: SparkSession,
@@ -112,9 +113,11 @@ class VersionedTable:
     # ------------------------------------------------------------ reading
 
     def history(self) -> DataFrame:
+        """The change log: version, commit time, operation and rows, by version."""
         return self.log.read().orderBy("version")
 
     def latest_version(self) -> int:
+        """The newest committed version number."""
         return int(self.log.read().agg(F.max("version")).first()[0])
 
     def _expired_before(self) -> int:
@@ -128,6 +131,7 @@ class VersionedTable:
         return self.current.read().select(self.columns)
 
     def as_of_version(self, version: int) -> DataFrame:
+        """The table as it was right after ``version`` was committed."""
         versions = self.log.read().where(F.col("version") == version).limit(1).count()
         if versions == 0:
             raise VersionError(f"version {version} does not exist")
@@ -149,6 +153,7 @@ class VersionedTable:
         return int(v)
 
     def as_of_timestamp(self, ts: dt.datetime) -> DataFrame:
+        """The table at the last version committed at or before ``ts``."""
         return self.as_of_version(self.version_at(ts))
 
     # ------------------------------------------------------------ changes

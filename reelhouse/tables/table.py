@@ -77,6 +77,7 @@ class ParquetTable:
         return any(f.endswith(".parquet") for f in df.inputFiles())
 
     def has_any_partition(self, values: Iterable) -> bool:
+        """Whether any of the partitions ``values`` holds data files."""
         return self.exists() and any(self.has_partition(v) for v in values)
 
     def read(self) -> DataFrame:
@@ -128,6 +129,7 @@ class ParquetTable:
         return df.repartitionByRange(self.partition_by, *cluster_by)
 
     def append(self, df: DataFrame, cluster_by=None) -> None:
+        """Add rows; existing files stay."""
         self._writer(self._clustered(df, cluster_by)).mode("append").parquet(self.path)
         self.refresh()
 

@@ -65,14 +65,17 @@ class Lakehouse:
         return f"{base.rstrip('/')}/{table}"
 
     def staging(self, layer: str, table: str) -> str:
+        """Folder where rows are staged before ``table`` is rewritten from itself."""
         return f"{self.root.rstrip('/')}/_staging/{layer}/{table}"
 
     def load_time(self) -> Column:
+        """The load time stamped on silver rows (the injected clock, else query start)."""
         if self.clock is not None:
             return F.lit(self.clock).cast("timestamp")
         return F.current_timestamp()
 
     def today(self) -> Column:
+        """The run date written into the fact's audit dates."""
         if self.run_date is not None:
             return F.lit(self.run_date).cast("date")
         return F.current_date()
