@@ -137,11 +137,13 @@ class VersionedTable:
             raise VersionError(f"version {version} does not exist")
         if version < self._expired_before():
             raise VersionError(f"version {version} has been expired")
+        latest = self.latest_version()
         live = self.current.read().where(F.col(FROM) <= version).select(self.columns)
-        if version >= self.latest_version():
+        if version >= latest:
             return live
+        # history closed by a change that never reached the log is not part of any version
         old = self.closed.read().where(
-            (F.col(TO) > version) & (F.col(FROM) <= version)
+            (F.col(TO) > version) & (F.col(TO) <= latest) & (F.col(FROM) <= version)
         ).select(self.columns)
         return live.unionByName(old)
 

@@ -86,3 +86,53 @@ def test_every_version_reads_back_as_saved(spark, lake, steps):
     for version, state in enumerate(states):
         got = Counter(tuple(r) for r in table.as_of_version(version).collect())
         assert got == state, version
+
+
+groups = st.one_of(st.none(), st.integers(0, 2))
+values = st.one_of(st.none(), st.integers(0, 3))
+
+
+@SLOW
+@given(data=st.lists(st.tuples(groups, values), min_size=1, max_size=25),
+       descending=st.booleans(), nulls_first=st.booleans())
+def test_rank_within_matches_window_functions(spark, data, descending, nulls_first):
+    from pyspark.sql import Window
+
+    from reelhouse.operators.ranking import rank_within
+
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(data)], "id long, g int, v int")
+    c = F.col("v")
+    order = (c.desc_nulls_first() if nulls_first else c.desc_nulls_last()) if descending else (
+        c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
+    w = Window.partitionBy("g").orderBy(order)
+    want = df.select("id", F.rank().over(w), F.dense_rank().over(w))
+    got = rank_within(df, "g", "v", descending=descending, nulls_first=nulls_first).select(
+        "id", "rank", "dense_rank")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+@SLOW
+@given(large=st.lists(values, max_size=20), small=st.lists(values, max_size=6),
+       how=st.sampled_from(["inner", "left", "right", "full", "left_semi", "left_anti"]))
+def test_join_small_matches_plain_join(spark, large, small, how):
+    from reelhouse.operators.joins import join_small
+
+    big = spark.createDataFrame([(i, k) for i, k in enumerate(large)], "id long, k int")
+    tiny = spark.createDataFrame([(k, f"n{i}") for i, k in enumerate(small)], "k2 int, name string")
+    want = big.join(tiny, big["k"] == tiny["k2"], how)
+    got = join_small(big, tiny, "k", "k2", how).select(want.columns)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(keys, st.sampled_from(["a", "b", None]), st.sampled_from(["d1", "d2"])),
+                     max_size=10))
+def test_upserting_the_same_rows_twice_changes_nothing(spark, rows):
+    from reelhouse.operators.merge import upsert
+
+    schema = "k long, v string, file_date string"
+    first = spark.createDataFrame(sorted(set(rows), key=str), schema)
+    empty = spark.createDataFrame([], schema)
+    once = upsert(empty, first, ["k", "v", "file_date"], null_safe=True)
+    twice = upsert(once, first, ["k", "v", "file_date"], null_safe=True)
+    assert Counter(map(tuple, twice.collect())) == Counter(map(tuple, once.collect()))
