@@ -437,8 +437,11 @@ def merge_fact(
 def transform_batch(lake: Lakehouse, delivery: str) -> DataFrame:
     """Build all five gold tables for one delivery; rows per gold table and partition."""
     dims = Dimensions.as_loaded(lake)
-    run_together([_curating(lake, name, [delivery], dims) for name in GOLD_TABLES])
-    merge_fact(lake, [delivery], dims)
+    run_together(
+        [_curating(lake, name, [delivery], dims) for name in GOLD_TABLES]
+        + [lambda: merge_fact(lake, [delivery], dims)],
+        max_workers=5,
+    )
     return gold_counts(lake)
 
 
@@ -452,8 +455,11 @@ def transform_deliveries(lake: Lakehouse, source, deliveries: Sequence[str]) ->
     Equals running :func:`transform_batch` after loading each delivery in turn.
     """
     dims = Dimensions.as_delivered(lake, source, deliveries)
-    run_together([_curating(lake, name, deliveries, dims) for name in GOLD_TABLES])
-    merge_fact(lake, deliveries, dims)
+    run_together(
+        [_curating(lake, name, deliveries, dims) for name in GOLD_TABLES]
+        + [lambda: merge_fact(lake, deliveries, dims)],
+        max_workers=5,
+    )
     return gold_counts(lake)
 
 
