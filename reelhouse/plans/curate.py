@@ -375,7 +375,7 @@ def merge_fact(
     already wrote a key again leaves that row as it is, so a replay changes nothing.
 
     The fact is partitioned by the delivery that created each key. Only the key
-    columns of the whole fact are scanned; partitions holding a matched key are
+    columns of the whole fact are scanned, once; partitions holding a matched key are
     rewritten (re-sent films are mostly recent, so these are few), and new keys are
     appended without touching the rest.
     """
@@ -398,39 +398,51 @@ def merge_fact(
         F.when(
             F.col("_rows") > F.col("_runs"),
             F.raise_error(F.lit("a fact key is produced twice by one delivery")),
-        ).alias("_ambiguous"),
+        ).cast("boolean").alias("_ambiguous"),
     )
     today = lake.today()
-    inserted = source.select(
-        *[F.col(c) for c in [*FACT_VALUES, *FACT_KEY]],
-        today.alias("created_date"),
-        # the ambiguity flag is read on every path so the check cannot be pruned away
-        F.when(F.col("_ambiguous").isNull() & (F.col("_runs") > 1), today).alias("updated_date"),
-        "last_delivery",
-        "created_delivery",
-    )
+
+    def inserted(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            *[F.col(c) for c in [*FACT_VALUES, *FACT_KEY]],
+            today.alias("created_date"),
+            # the ambiguity flag is read on every path so the check cannot be pruned away
+            F.when(F.col("_ambiguous").isNull() & (F.col("_runs") > 1), today).alias(
+                "updated_date"
+            ),
+            "last_delivery",
+            "created_delivery",
+        )
+
     cluster = list(FACT_KEY) if len(deliveries) > 1 else None
     if not table.exists():
-        table.write_partitions(inserted, cluster)
+        table.write_partitions(inserted(source), cluster)
         return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
-    touched = [r[0] for r in partitions_holding(table, source).collect()]
+    # one pass over the stored keys tells, for every source key, the partition holding
+    # it (NULL for a new key); staging that small result also runs the ambiguity check
+    # before the fact is touched
+    stored = table.read().select(*FACT_KEY, F.col("created_delivery").alias("_stored_in"))
+    staging = lake.staging("gold", "results_movie_source")
+    source.join(stored, list(FACT_KEY), "left").write.mode("overwrite").parquet(staging)
+    flagged = lake.spark.read.parquet(staging)
+    matched = flagged.where(F.col("_stored_in").isNotNull())
+    touched = [
+        r[0] for r in matched.select("_stored_in").distinct().collect()
+    ]
     if touched:
         old = table.read().where(F.col("created_delivery").isin(touched))
         # a key last written by the same delivery is a replay and stays as it is
         changed = src("last_delivery") != F.col("last_delivery")
-        update = {
-            c: F.when(src("_ambiguous").isNull() & changed, src(c)).otherwise(F.col(c))
-            for c in FACT_VALUES
-        }
+        update = {c: F.when(changed, src(c)).otherwise(F.col(c)) for c in FACT_VALUES}
         update["updated_date"] = F.when(changed, today).otherwise(F.col("updated_date"))
         update["last_delivery"] = F.when(changed, src("last_delivery")).otherwise(
             F.col("last_delivery")
         )
-        table.write_partitions(merge(old, source, FACT_KEY, update=update, insert=None, check=False))
-    # keys the fact has never seen; anti-joined against the keys as stored now
-    fresh = inserted.join(table.read().select(*FACT_KEY), list(FACT_KEY), "left_anti")
-    table.append(fresh, cluster)
+        table.write_partitions(
+            merge(old, matched.drop("_stored_in"), FACT_KEY, update=update, insert=None, check=False)
+        )
+    table.append(inserted(flagged.where(F.col("_stored_in").isNull())), cluster)
     return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
 
