@@ -53,3 +53,58 @@ def test_fact_is_partitioned_by_creating_delivery(spark, small_dir):
     table = gold_table(lake, "results_movie")
     assert set(table.partition_values()) <= set(days)
     assert table.read().where("last_delivery < created_delivery").count() == 0
+
+
+class MadeUpDeliveries:
+    """A tiny source of raw rows built by the test (made-up films and names)."""
+
+    def __init__(self, spark, rows):
+        from reelhouse.sources.feeds import FEEDS
+
+        self.frames = {}
+        for name, feed in FEEDS.items():
+            schema = feed.raw_schema.simpleString()[len("struct<"):-1]
+            self.frames[feed.raw_table] = spark.createDataFrame(
+                rows.get(feed.raw_table, []),
+                ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed.raw_schema.fields)
+                + ", file_date string",
+            )
+
+    def table(self, raw_table):
+        return self.frames[raw_table]
+
+    def read(self, feed, deliveries=None):
+        from pyspark.sql import functions as F
+
+        from reelhouse.sources.feeds import FEEDS
+
+        feed = FEEDS[feed] if isinstance(feed, str) else feed
+        df = self.frames[feed.raw_table]
+        return df if deliveries is None else df.where(F.col("file_date").isin(list(deliveries)))
+
+    def deliveries(self, raw_table="raw_movie"):
+        return sorted({r.file_date for r in self.frames[raw_table].collect()})
+
+
+def test_a_fact_key_produced_twice_by_one_delivery_is_refused(spark):
+    import pytest
+
+    from reelhouse.plans.curate import Dimensions, gold_table, merge_fact
+    from reelhouse.plans.ingest import load_deliveries
+
+    d = "2024-12-30"
+    film = (1, "A", 1.0, None, None, 1.0, 2001, None, 2.0, 90, None, None, 7.0, 3, d)
+    source = MadeUpDeliveries(spark, {
+        "raw_movie": [film],
+        "raw_production_country": [(1, 5, d)],
+        # one country id delivered under two names breaks the one-row-per-key rule
+        "raw_country": [(5, "c5", "Five", d), (5, "c5", "Cinq", d)],
+        "raw_movie_company": [(1, "7", d)],
+        "raw_production_company": [(7, "Studio", d)],
+    })
+    lake = fresh(spark, "ambiguous")
+    load_deliveries(lake, source, [d])
+    with pytest.raises(Exception, match="produced twice"):
+        merge_fact(lake, [d], Dimensions.as_delivered(lake, source, [d]))
+    fact = gold_table(lake, "results_movie")
+    assert not fact.exists() or fact.read().count() == 0
