@@ -63,7 +63,6 @@ class MadeUpDeliveries:
 
         self.frames = {}
         for name, feed in FEEDS.items():
-            schema = feed.raw_schema.simpleString()[len("struct<"):-1]
             self.frames[feed.raw_table] = spark.createDataFrame(
                 rows.get(feed.raw_table, []),
                 ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed.raw_schema.fields)
