@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.tables.table import ParquetTable
@@ -44,6 +45,22 @@ def register_external(spark: SparkSession, database: str, name: str, table: Parq
     return f"{database}.{name}"
 
 
+def register_location(spark: SparkSession, database: str, name: str, path: str) -> str:
+    """Name existing Parquet files as a table, schema and partitions taken from the files.
+
+    Partition values are inferred from folder names (a date-like delivery folder reads as
+    a date); use :func:`register_external` to keep a declared schema instead.
+    """
+    full = f"{_ident(database)}.{_ident(name)}"
+    spark.catalog.createTable(full, path=path, source="parquet")
+    try:
+        spark.catalog.recoverPartitions(full)
+    except AnalysisException:
+        # an unpartitioned folder has no partitions to recover
+        pass
+    return full
+
+
 def create_table_as(spark: SparkSession, database: str, name: str, query: DataFrame) -> DataFrame:
     """Materialise a query as a new managed table; an existing name is an error."""
     full = f"{_ident(database)}.{_ident(name)}"

@@ -82,3 +82,12 @@ def test_catalog_table_sees_a_later_load(spark, small_dir, lake):
     spark.catalog.recoverPartitions(name)
     after = spark.table(name).count()
     assert after == silver_table(lake, "movies").read().count() > before
+
+
+def test_location_registered_with_inferred_schema(spark, small_dir, lake):
+    films = silver_table(loaded(spark, small_dir), "movies")
+    db = catalog.new_database(spark, "t_loc", lake.path("catalog", "loc"))
+    name = catalog.register_location(spark, db, "movies", films.path)
+    table = spark.table(name)
+    assert table.count() == films.read().count()
+    assert "file_date" in table.columns and "title" in table.columns
