@@ -132,3 +132,12 @@ def test_row_fingerprint_separates_null_positions(spark):
     prints = rows.select(*row_fingerprint(rows.columns)).collect()
     assert len({tuple(p) for p in prints}) == 3
     assert prints[0] == prints[2]
+
+
+def test_text_ids_parse_like_integers_or_not_at_all(spark):
+    from reelhouse.functions.columns import text_to_id
+
+    texts = ["01", " 7 ", "+7", "-0", "", "n/a", None, "x", "99999999999999999999", "7.0", "\t7"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(text_to_id(F.col("t"))).collect()]
+    assert got == [1, 7, 7, 0, None, None, None, None, None, None, None]
