@@ -107,3 +107,35 @@ def test_a_fact_key_produced_twice_by_one_delivery_is_refused(spark):
         merge_fact(lake, [d], Dimensions.as_delivered(lake, source, [d]))
     fact = gold_table(lake, "results_movie")
     assert not fact.exists() or fact.read().count() == 0
+
+
+def test_fact_semantics_on_a_hand_built_catalogue(spark):
+    from reelhouse.plans.curate import gold
+    from reelhouse.plans.lakes import backfill
+    from reelhouse.plans.reports import report
+
+    d1, d2 = "2024-12-23", "2024-12-30"
+
+    def film(movie_id, day, revenue):
+        return (movie_id, "A", 1.0, None, None, 1.0, 2012, None, revenue, 90, None, None, 7.0, 3, day)
+
+    # made-up catalogue: film 1 in two countries with three companies; company 7 renamed later
+    source = MadeUpDeliveries(spark, {
+        "raw_movie": [film(1, d1, 123456789.0), film(2, d2, 5.0)],
+        "raw_production_country": [(1, 5, d1), (1, 6, d1), (2, 5, d2)],
+        "raw_country": [(5, "c5", "Five", d1), (6, "c6", "Six", d1),
+                        (5, "c5", "Five", d2), (6, "c6", "Six", d2)],
+        "raw_movie_company": [(1, "7", d1), (1, "008", d1), (1, " 9 ", d1), (2, "7", d2)],
+        "raw_production_company": [(7, "Old Seven", d1), (8, "Eight", d1), (9, "Nine", d1),
+                                   (7, "New Seven", d2)],
+    })
+    lake = fresh(spark, "hand-built")
+    backfill(lake, source)
+    fact = gold(lake, "results_movie")
+    rows = fact.where("movie_id = 1").collect()
+    assert len(rows) == 6
+    assert {r.revenue for r in rows} == {123456792.0}
+    assert {r.company_name for r in rows} == {"Old Seven", "Eight", "Nine"}
+    assert fact.where("movie_id = 2").first().company_name == "New Seven"
+    counts = {r.country_name: r.total_movie for r in report(fact, "country").collect()}
+    assert counts == {"Five": 4, "Six": 3}
