@@ -104,7 +104,8 @@ class PairModel:
 
     def after(self, before: np.ndarray, now: np.ndarray) -> np.ndarray:
         """log10 P(class | class before)."""
-        seen = self.filter.counts(before * CLASSES + now)
+        pairs, which = np.unique(before * CLASSES + now, return_inverse=True)
+        seen = self.filter.counts(pairs)[which]
         return np.log10((seen + PRIOR * self.shares[now]) / (self.follows[before] + PRIOR))
 
 
@@ -193,7 +194,7 @@ def _score(model: PairModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     start = min(model.words[END], CLASSES - 1)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, most_bytes=2_000_000):
             texts = [tokens(x) for x in as_bytes(batch.column(1))]
             sizes = np.array([len(t) for t in texts])
             cuts = np.cumsum(sizes) - sizes
