@@ -8,8 +8,11 @@ partition is merged with that of other partitions.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,32 +20,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm.frames import as_bytes, stored
+from reelhouse.llm.frames import as_bytes, portions, stored
 
 WINDOWS = 64  # open at a time in a partition
 MERGED = 16  # partitions whose open windows are merged in one task
-CACHED = 400_000  # words whose ids a worker remembers
+CACHED = 1_200_000  # words whose ids a worker remembers
 MERGED_ID = 1 << 62  # merged sequences are numbered from here on
+LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
 FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 
 
-class _Words(dict):
-    """Token ids of words as little-endian 32-bit numbers, encoded when first met.
+def split(text: bytes) -> list[bytes]:
+    """The words of a text, with capitals and a last point or comma set apart.
 
-    The tokeniser drops white space and merges nothing across it, so a text's ids are
-    those of its words in a row.
+    The tokeniser lower-cases and drops white space, and merges nothing across white space
+    or between letters and other characters. So the ids of these words in a row are the
+    text's, and there are fewer different words to encode.
     """
+    if b"<|" not in text:  # special tokens keep their case
+        text = text.lower()
+    return LAST_MARK.sub(rb" \1", text).split()
+
+
+class _Words(dict):
+    """Token ids of the words met so far, as little-endian 32-bit numbers."""
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self.encode = Tokenizer.from_str(tokenizer).encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.encode = Tokenizer.from_str(tokenizer).encode_batch_fast
+
+    def ids(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The ids of each text, given by its words; encodes words that aren't known yet."""
+        out: list[bytes | None] = []
+        new: set[bytes] = set()
+        for words in texts:
+            found = list(map(self.get, words))
+            try:
+                out.append(b"".join(found))
+            except TypeError:  # a word is missing
+                new.update(word for word, ids in zip(words, found, strict=True) if ids is None)
+                out.append(None)
+        if len(self) + len(new) > CACHED:
             self.clear()
-        ids = self.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        self[word] = out = b"".join(i.to_bytes(4, "little") for i in ids)
-        return out
+            new = set().union(*(words for words, ids in zip(texts, out, strict=True) if ids is None))
+        order = list(new)
+        encoded = self.encode([x.decode(errors="replace") for x in order], add_special_tokens=False)
+        for word, one in zip(order, encoded, strict=True):
+            ids = one.ids
+            self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        know = self.__getitem__
+        return [b"".join(map(know, t)) if ids is None else ids for t, ids in zip(texts, out, strict=True)]
+
+
+@cache
+def _words(tokenizer: str) -> _Words:
+    """One memory of words per worker and tokeniser; later tasks go on with it."""
+    return _Words(tokenizer)
 
 
 class _Shelf:
@@ -83,7 +117,7 @@ def _sequences(closed: list | None) -> Iterator[list]:
 
 def _pack(tokenizer: str, size: int, end: int, kind: pa.DataType) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shelf, part = _Words(tokenizer), _Shelf(size, WINDOWS), TaskContext.get().partitionId()
+        words, shelf, part = _words(tokenizer), _Shelf(size, WINDOWS), TaskContext.get().partitionId()
         stop, out, number = end.to_bytes(4, "little"), [], part << 32
 
         def table() -> pa.RecordBatch:
@@ -93,17 +127,17 @@ def _pack(tokenizer: str, size: int, end: int, kind: pa.DataType) -> Callable:
             out.clear()
             return pa.RecordBatch.from_arrays(made, names=["key", *FIELDS, "ids", "open"])
 
-        for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-                ids = b"".join(map(words.__getitem__, text.split())) + stop
+        for batch in portions(batches, most_bytes=2_000_000):
+            texts = words.ids([split(x) for x in as_bytes(batch.column(1))])
+            for key, ids in zip(batch.column(0).to_pylist(), texts, strict=True):
+                ids += stop
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start : 4 * (start + size)]
                     for window in _sequences(shelf.put(len(piece) // 4, (key, start, piece, total))):
                         out += [(k, s, len(p) // 4, n, number, at, p, False) for at, (k, s, p, n) in window]
                         number += 1
-                if len(out) >= 4000:
-                    yield table()
+            yield table()
         for window in shelf.windows.values():
             out += [(k, s, len(p) // 4, n, part // MERGED, at, p, True) for at, (k, s, p, n) in window]
         yield table()
