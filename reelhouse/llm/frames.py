@@ -29,8 +29,14 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
 
 
+def each(column: pa.Array) -> Iterator:
+    """The values of an Arrow column as Python objects, a few at a time."""
+    for at in range(0, len(column), 256):
+        yield from column.slice(at, 256).to_pylist()
+
+
 def portions(
-    batches: Iterator[pa.RecordBatch], column: int = 1, most_bytes: int = 8_000_000
+    batches: Iterator[pa.RecordBatch], column: int = 1, most_bytes: int = 4_000_000
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each holds about ``most_bytes`` of the text in ``column``.
 

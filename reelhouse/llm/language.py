@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.frames import each
 from reelhouse.llm.samples import bounded_sample, held_out
 
 SLOTS = 1 << 16
-BLOCK = 1 << 20  # characters looked at together
+BLOCK = 1 << 17  # characters looked at together
 UNKNOWN = "und"
 FOLDS = 5
 
@@ -69,7 +70,7 @@ class LanguageModel:
 
         @F.arrow_udf("label string, score double")
         def predicted(texts: pa.Array) -> pa.Array:
-            found = [self.predict(x) for x in texts.to_pylist()]
+            found = [self.predict(x) for x in each(texts)]
             return pa.StructArray.from_arrays(
                 [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                 names=["label", "score"],
@@ -89,7 +90,7 @@ def rarity(texts: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS + 1, np.int64)  # the last one counts the texts
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in each(batch.column(0)):
                 marks = np.zeros(SLOTS, bool)
                 for block in slots(text or ""):
                     marks[block] = True
@@ -165,7 +166,7 @@ def train(
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, values = [], []
-            for x in batch.column(1).to_pylist():
+            for x in each(batch.column(1)):
                 counts = sum(np.bincount(block, minlength=SLOTS) for block in slots(x))
                 own = np.flatnonzero(counts)
                 at.append(own.astype(np.int32))
@@ -192,7 +193,7 @@ def train(
     if tuning.any():
         logits = np.array([v @ weights[at] + bias for (at, v), t in zip(examples, tuning, strict=True) if t])
         temperature = _temperature(logits, truth[tuning])
-    return LanguageModel(list(map(str, names)), weights * rare[:, None] * scale, bias, temperature)
+    return LanguageModel(list(map(str, names)), (weights * rare[:, None] * scale).astype(np.float32), bias, temperature)
 
 
 def identify(documents: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> DataFrame:

@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from reelhouse.llm.frames import as_bytes, stored
+from reelhouse.llm.frames import as_bytes, portions, stored
 from reelhouse.llm.suffix_array import repeats
 
 GRAM = 20  # bytes of an anchor
-BLOCK = 4_000_000  # bytes that one pass of the vectorised work holds
+BLOCK = 1_000_000  # bytes that one pass of the vectorised work holds
 SLICE = 8  # offsets that share a string around an anchor
 CROWDED = 4000  # surroundings of an anchor from which on they are split by longer strings
 FACTOR = 0x9E3779B97F4A7C15
@@ -126,7 +126,7 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     """Documents to rows ``(anchor, content, doc, place, size, before, copy)``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             docs = batch.column(0).to_numpy(zero_copy_only=False)
             texts = as_bytes(batch.column(1))
             tags = np.array([_tag(x) for x in texts], np.int64)
@@ -166,7 +166,7 @@ def _fetch(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, most_bytes=16_000_000):
             out: list[tuple[int, int, int, bytes]] = []
             seen: dict[tuple[int, bytes], tuple[int, int]] = {}
             settled: list[tuple[int, int, int]] = []
@@ -272,7 +272,7 @@ def _search(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts the covered stretches out of each text."""
-    for batch in batches:
+    for batch in portions(batches):
         kept, sizes, removed, spans = [], [], [], []
         lists = batch.column(2)
         bounds, rows = lists.offsets.to_numpy(), lists.values

@@ -106,7 +106,8 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def scored(texts: pa.Array) -> pa.Array:
-            return pa.array(self.scores(as_bytes(texts)), pa.float64())
+            parts = [self.scores(as_bytes(texts.slice(at, 1000))) for at in range(0, len(texts), 1000)]
+            return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
 
         return scored(text)
 
