@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.plans.curate import gold, transform_batch
 from reelhouse.plans.ingest import ingest_batch
@@ -47,8 +48,11 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--by", choices=["country", "company"], default="country")
     r.add_argument("--from", dest="year_from", type=int)
     r.add_argument("--to", dest="year_to", type=int)
-    r.add_argument("--top", type=int)
+    r.add_argument("--top", type=int, help="print so many rows")
+    r.add_argument("--out", help="new folder to write the report to, as CSV")
     args = parser.parse_args(argv)
+    if args.command == "report" and not (args.top or args.out):
+        parser.error("a report needs --out for all rows or --top to print some")
 
     spark = SparkSession.builder.appName(f"reelhouse-{args.command}").getOrCreate()
     lake = Lakehouse(spark, args.lake, environment=getattr(args, "environment", ""))
@@ -62,15 +66,20 @@ def main(argv: list[str] | None = None) -> None:
             catch_up(lake, args.feed, stream, checkpoint)
         return
     if args.command == "report":
-        years = (args.year_from, args.year_to) if args.year_from is not None else None
-        report(gold(lake, "results_movie"), args.by, years=years, top=args.top).show(
-            args.top or 50, truncate=False
+        rows = report(
+            gold(lake, "results_movie"), args.by, years=(args.year_from, args.year_to), top=args.top
         )
+        if args.out:
+            rows.write.option("header", True).csv(args.out)
+        else:
+            rows.show(args.top, truncate=False)
         return
     source = BronzeFolders(spark, args.raw) if args.landing else RawTables(spark, args.raw)
     if args.command == "weekly":
-        ingest_batch(lake, source, args.delivery).orderBy("table_name", "file_date").show(200)
-        transform_batch(lake, args.delivery).orderBy("table_name", "created_date").show(200)
+        day = args.delivery  # one row per table
+        ingest_batch(lake, source, day).where(F.col("file_date") == day).orderBy("table_name").show()
+        curated = transform_batch(lake, day).where(F.coalesce("created_date", F.lit(day)) == day)
+        curated.orderBy("table_name").show()
     else:
         backfill(lake, source)
 

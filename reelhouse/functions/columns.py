@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # A delivered company id is an integer when, trimmed of spaces, it is an optional sign
 # followed by decimal digits: '007' and ' 7 ' name company 7; '', 'n/a' and NULL name none.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def text_to_id(text: Column) -> Column:

@@ -1,16 +1,14 @@
-"""Joins against a small table that stay balanced when one key holds a large share of rows.
+"""Joins against a reference list that stay balanced when one key holds a large share of rows.
 
-Spark broadcasts a small side for inner, left outer, semi and anti joins, so a hot key
-on the large side costs nothing extra. Right and full outer joins that must keep every
-row of the small side cannot be broadcast that way, and a sort-merge join would send
-every row of a hot key to one task. They are planned here as
+Spark can broadcast the list, or split a hot key's partition, for inner, left outer, semi
+and anti joins. Right and full outer joins that keep every row of the list allow neither: a
+sort-merge join sends every row of a hot key to one task. They are planned here as
 
-* right outer: large ⋈ broadcast(small), plus small rows whose key no large row has;
-* full outer: large ⟕ broadcast(small), plus small rows whose key no large row has.
+* right outer: large joined to list, plus list rows whose key no large row has;
+* full outer: large left-joined to list, plus list rows whose key no large row has.
 
-The unmatched small rows are found with an anti join against the distinct keys of the
-large side, which are aggregated map-side first. The small side's size is checked
-before anything is broadcast; above the bound the plain join is used.
+The unmatched rows are found with an anti join against the distinct keys of the large
+side, which are aggregated map-side first. Spark picks each join by the actual sizes.
 """
 
 from __future__ import annotations
@@ -19,32 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    large: DataFrame,
-    small: DataFrame,
-    large_key: str,
-    small_key: str,
-    how: str,
-    max_rows: int = 100_000,
-) -> DataFrame:
+def join_small(large: DataFrame, small: DataFrame, large_key: str, small_key: str, how: str) -> DataFrame:
     """``large`` joined to ``small`` on ``large_key = small_key`` (NULL never matches)."""
     how = {"full_outer": "full", "outer": "full", "right_outer": "right", "left_outer": "left"}.get(how, how)
-    if not is_small(small, max_rows):
-        return large.join(small, large[large_key] == small[small_key], how)
     cond = large[large_key] == small[small_key]
     if how in ("inner", "left", "left_semi", "left_anti"):
-        return large.join(F.broadcast(small), cond, how)
+        return large.join(small, cond, how)
     if how not in ("right", "full"):
         raise ValueError(f"unsupported join type {how!r}")
-    matched = large.join(F.broadcast(small), cond, "inner" if how == "right" else "left")
+    matched = large.join(small, cond, "inner" if how == "right" else "left")
     seen = large.select(F.col(large_key).alias("_seen_key")).where(F.col("_seen_key").isNotNull()).distinct()
-    unmatched = small.join(F.broadcast(seen) if is_small(seen, max_rows) else seen,
-                           small[small_key] == seen["_seen_key"], "left_anti")
+    unmatched = small.join(seen, small[small_key] == seen["_seen_key"], "left_anti")
     filler = unmatched.select(
         *[F.lit(None).cast(t).alias(c) for c, t in large.dtypes], *small.columns
     )

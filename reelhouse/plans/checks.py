@@ -14,11 +14,15 @@ affects the left side of a left join, which adaptive execution can split.
 from __future__ import annotations
 
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from reelhouse.plans.ingest import silver
 from reelhouse.sources.feeds import BRIDGE_FEEDS, FEED_ORDER, FEEDS
+from reelhouse.workspace import Lakehouse
 
 COUNTS = ["rows", "null_key_rows", "repeated_rows", "dangling_rows"]
 
@@ -91,3 +95,23 @@ def delivery_checks(source, deliveries: list[str] | None = None) -> DataFrame:
     return out.select(
         "feed", "file_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS]
     )
+
+
+def silver_contents(lake: Lakehouse) -> DataFrame:
+    """Per silver table and delivery: its rows, their NULLs and the characters of their texts.
+
+    Audit columns aren't counted. Shows at a glance whether two loads hold the same.
+    """
+    parts = []
+    for name, feed in FEEDS.items():
+        fields = [f for f in feed.silver_schema if f.name in feed.payload]
+        nulls = [F.col(f.name).isNull().cast("bigint") for f in fields]
+        texts = [F.coalesce(F.char_length(f.name), F.lit(0)) for f in fields if f.dataType == T.StringType()]
+        parts.append(
+            silver(lake, name).groupBy("file_date").agg(
+                F.count(F.lit(1)).alias("row_count"),
+                F.sum(reduce(add, nulls)).alias("null_values"),
+                F.sum(reduce(add, texts, F.lit(0)).cast("bigint")).alias("text_characters"),
+            ).select(F.lit(feed.silver_table).alias("table_name"), "file_date", "row_count", "null_values", "text_characters")
+        )
+    return reduce(DataFrame.unionByName, parts)

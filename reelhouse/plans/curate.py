@@ -87,6 +87,7 @@ FACT_KEY = ("movie_id", "country_id", "company_id")
 
 def gold_table(lake: Lakehouse, name: str) -> ParquetTable:
     """The stored gold table ``name`` (the fact with its bookkeeping columns)."""
+    lake.need("gold", name)
     if name == "results_movie":
         return ParquetTable(
             lake.spark, lake.path("gold", name), FACT_STORED, partition_by="created_delivery",
@@ -432,8 +433,10 @@ def merge_fact(
     ]
     if touched:
         old = table.read().where(F.col("created_delivery").isin(touched))
-        # a key last written by the same delivery is a replay and stays as it is
+        # a key written by the same delivery with the same values is a replay and stays
         changed = src("last_delivery") != F.col("last_delivery")
+        for c in FACT_VALUES:
+            changed |= ~src(c).eqNullSafe(F.col(c))
         update = {c: F.when(changed, src(c)).otherwise(F.col(c)) for c in FACT_VALUES}
         update["updated_date"] = F.when(changed, today).otherwise(F.col("updated_date"))
         update["last_delivery"] = F.when(changed, src("last_delivery")).otherwise(

@@ -195,16 +195,9 @@ def film_country_hops(films: DataFrame, links: DataFrame, countries: DataFrame,
     return y.select("title", "budget", "country_name")
 
 
-def films_with_every_country(films: DataFrame, countries: DataFrame, max_countries: int = 10_000) -> DataFrame:
-    """Every film row paired with every country (the Cartesian product).
-
-    The country list is a small reference list; its size is checked before it is
-    broadcast, so the product grows only linearly with the films.
-    """
-    c = countries.select("country_name")
-    if c.limit(max_countries + 1).count() > max_countries:
-        raise ValueError(f"more than {max_countries} countries: refusing a Cartesian product")
-    return films.select("title", "budget").crossJoin(F.broadcast(c))
+def films_with_every_country(films: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every film row paired with every country (the Cartesian product)."""
+    return films.select("title", "budget").crossJoin(countries.select("country_name"))
 
 
 # ---------------------------------------------------------------- scalar functions

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -36,6 +37,7 @@ class MissingDeliveryError(RuntimeError):
 def silver_table(lake: Lakehouse, feed: Feed | str) -> ParquetTable:
     """The silver table a feed loads into."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
+    lake.need("silver", feed.silver_table)
     return ParquetTable(
         lake.spark,
         lake.path("silver", feed.silver_table),
@@ -70,16 +72,24 @@ def ingest_feed(lake: Lakehouse, source, feed: Feed | str, deliveries: Sequence[
         latest = deliveries[-1]
         table.replace(shape(lake, feed, source.read(feed, [latest])))
     else:
-        upsert_rows(lake, feed, shape(lake, feed, source.read(feed, deliveries)), deliveries)
+        upsert_rows(lake, feed, shape(lake, feed, source.read(feed, deliveries)), deliveries, whole=True)
     return table.read().groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def upsert_rows(lake: Lakehouse, feed: Feed | str, rows: DataFrame, deliveries: Sequence[str]) -> None:
+def upsert_rows(
+    lake: Lakehouse,
+    feed: Feed | str,
+    rows: DataFrame,
+    deliveries: Sequence[str],
+    whole: bool = False,
+) -> None:
     """Upsert shaped silver rows of ``deliveries`` into a growing feed's table.
 
     Only the partitions of ``deliveries`` are read and rewritten. Rows already stored
     with the same values keep their load time, so writing the same rows twice (a
-    replayed delivery or a re-run micro-batch) changes nothing.
+    replayed delivery or a re-run micro-batch) changes nothing. With ``whole`` the rows are
+    all that the deliveries hold: stored rows of an entity that comes again go, unless they
+    come again as they are. So a corrected part or company name replaces the old one.
     """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     table = silver_table(lake, feed)
@@ -90,6 +100,8 @@ def upsert_rows(lake: Lakehouse, feed: Feed | str, rows: DataFrame, deliveries:
         table.write_partitions(rows, cluster)
         return
     target = table.read().where(F.col("file_date").isin(list(deliveries)))
+    if whole and feed.entity:
+        target = _without_corrected(target, rows, [*feed.entity, "file_date"], [*feed.key, "file_date"])
     merged = upsert(
         target,
         rows,
@@ -102,6 +114,20 @@ def upsert_rows(lake: Lakehouse, feed: Feed | str, rows: DataFrame, deliveries:
     table.write_partitions(merged, cluster)
 
 
+def _without_corrected(target: DataFrame, rows: DataFrame, entity: list[str], key: list[str]) -> DataFrame:
+    """``target`` without the rows whose entity is in ``rows`` while their key isn't."""
+
+    def known(columns: list[str], name: str) -> DataFrame:
+        renamed = [F.col(c).alias(f"_{name}_{c}") for c in columns]
+        return rows.select(*renamed).distinct().withColumn(f"_{name}", F.lit(True))
+
+    out = target
+    for columns, name in ((entity, "entity"), (key, "key")):
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{name}_{c}")) for c in columns))
+        out = out.join(known(columns, name), same, "left")
+    return out.where(F.col("_entity").isNull() | F.col("_key").isNotNull()).select(target.columns)
+
+
 def require_films(source, delivery: str) -> None:
     """Stop before any write when a delivery has no film rows (or was never landed)."""
     try:

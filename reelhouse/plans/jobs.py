@@ -16,7 +16,7 @@ from reelhouse.plans import changes, explore, reports, versions
 from reelhouse.plans.checks import delivery_checks
 from reelhouse.plans.curate import gold, gold_counts
 from reelhouse.plans.ingest import FEED_ORDER, FEEDS, silver, silver_table
-from reelhouse.plans.lakes import built, curated, loaded, scheduled
+from reelhouse.plans.lakes import built, loaded, scheduled
 from reelhouse.sources.deliveries import RawTables
 from reelhouse.tables import catalog
 from reelhouse.tables.history import VersionedTable
@@ -65,7 +65,7 @@ def films_per_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _gold_job(name: str):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return gold(curated(spark, raw_dir), name)
+        return gold(loaded(spark, raw_dir), name)
 
     job.__name__ = name
     job.__doc__ = f"The gold {name} table, built for every delivery over fully loaded silver."
@@ -728,7 +728,7 @@ def adventure_films_table(spark, raw_dir):
     """A new catalog table holding the Adventure rows of the film-language-genre table."""
     def build(lake):
         db = catalog.new_database(spark, "reelhouse_gold", lake.path("catalog", "gold"))
-        source = gold(curated(spark, raw_dir), "results_movie_genre_language")
+        source = gold(loaded(spark, raw_dir), "results_movie_genre_language")
         return catalog.create_table_as(
             spark, db, "adventure_films", source.where(F.col("genre_name") == "Adventure")
         )

@@ -1,14 +1,13 @@
 """Lakehouses built from a folder of raw delivery tables, reused within one process.
 
-Many questions start from the same state ("silver after loading every delivery"), so
-each state is built once per raw folder and process, under a run-unique folder below
-the session's shared checkpoint folder, and then only read. Jobs that change a table
-copy it into a fresh lakehouse first and never touch the shared state.
+Many questions start from the same state ("silver after loading every delivery"), so each
+state lives in one lakehouse per raw folder and process, under a run-unique folder below
+the session's shared checkpoint folder. Its tables are built when first read: a question
+about films loads films only. When deliveries are added to the raw folder, the next call
+starts a new lakehouse. Jobs that change a table copy it into a fresh lakehouse first.
 
 * :func:`loaded` — silver holds every delivery, loaded oldest first; the full-refresh
-  lists hold the newest delivery.
-* :func:`curated` — :func:`loaded` plus the four per-delivery gold tables built for
-  every delivery.
+  lists hold the newest delivery. Gold holds the four per-delivery tables.
 * :func:`scheduled` — the state the weekly schedule (load D, then build the five gold
   tables for D, delivery by delivery) reaches after the last delivery, computed as one
   backfill: every delivery loaded at once, then curated with the reference lists
@@ -21,16 +20,17 @@ import os
 
 from pyspark.sql import SparkSession
 
-from reelhouse.plans.curate import GOLD_TABLES, curate, transform_batch, transform_deliveries
-from reelhouse.plans.ingest import ingest_batch, load_deliveries, run_together
+from reelhouse.plans.curate import Dimensions, curate, merge_fact, transform_batch, transform_deliveries
+from reelhouse.plans.ingest import ingest_batch, ingest_feed, load_deliveries
 from reelhouse.sources.deliveries import RawTables
-from reelhouse.workspace import Lakehouse, scratch_root, shared_folder
+from reelhouse.workspace import Lakehouse, OnDemand, scratch_root, shared_folder
 
-_BUILT: dict[tuple[str, str, str], Lakehouse] = {}
+_BUILT: dict[tuple, Lakehouse] = {}
 
 
-def _key(spark: SparkSession, kind: str, raw_dir: str) -> tuple[str, str, str]:
-    return (shared_folder(spark), kind, os.path.abspath(raw_dir))
+def _key(spark: SparkSession, kind: str, raw_dir: str) -> tuple:
+    deliveries = source(spark, raw_dir).deliveries()
+    return (shared_folder(spark), kind, os.path.abspath(raw_dir), *deliveries)
 
 
 def _label(kind: str, raw_dir: str) -> str:
@@ -48,27 +48,19 @@ def fresh(spark: SparkSession, label: str) -> Lakehouse:
 
 
 def loaded(spark: SparkSession, raw_dir: str) -> Lakehouse:
-    """Silver after loading every delivery of ``raw_dir`` (built once per process)."""
+    """Silver after loading every delivery of ``raw_dir``, and its per-delivery gold tables."""
     key = _key(spark, "loaded", raw_dir)
     lake = _BUILT.get(key)
     if lake is None:
-        lake = fresh(spark, _label("loaded", raw_dir))
-        load_deliveries(lake, source(spark, raw_dir))
-        _BUILT[key] = lake
-    lake.spark = spark
-    return lake
+        lake, deliveries = fresh(spark, _label("loaded", raw_dir)), key[3:]
 
+        def build(layer: str, table: str) -> None:
+            if layer == "silver":
+                ingest_feed(lake, source(lake.spark, raw_dir), table, deliveries)
+            else:
+                curate(lake, table, deliveries)
 
-def curated(spark: SparkSession, raw_dir: str) -> Lakehouse:
-    """:func:`loaded` plus the four per-delivery gold tables for every delivery."""
-    key = _key(spark, "curated", raw_dir)
-    lake = _BUILT.get(key)
-    if lake is None:
-        lake = loaded(spark, raw_dir)
-        deliveries = source(spark, raw_dir).deliveries()
-        run_together([
-            (lambda name=name: curate(lake, name, deliveries)) for name in GOLD_TABLES
-        ])
+        lake.on_demand = OnDemand(build)
         _BUILT[key] = lake
     lake.spark = spark
     return lake
@@ -92,14 +84,24 @@ def scheduled(spark: SparkSession, raw_dir: str) -> Lakehouse:
     """The state the weekly schedule reaches after every delivery (shares the loaded silver)."""
     key = _key(spark, "scheduled", raw_dir)
     lake = _BUILT.get(key)
+    silver = loaded(spark, raw_dir)
     if lake is None:
         # silver after a backfill equals silver after loading every delivery, so the
         # loaded silver layer is shared (read-only) and only gold is built here
-        silver_root = loaded(spark, raw_dir).path("silver", "")
-        lake = fresh(spark, _label("scheduled", raw_dir))
-        lake.layers["silver"] = silver_root
-        raw = source(spark, raw_dir)
-        transform_deliveries(lake, raw, raw.deliveries())
+        lake, deliveries = fresh(spark, _label("scheduled", raw_dir)), key[3:]
+        lake.layers["silver"] = silver.path("silver", "")
+
+        def build(layer: str, table: str) -> None:
+            if layer == "silver":
+                silver.need(layer, table)
+                return
+            lists = Dimensions.as_delivered(lake, source(lake.spark, raw_dir), deliveries)
+            if table == "results_movie":
+                merge_fact(lake, deliveries, lists)
+            else:
+                curate(lake, table, deliveries, lists)
+
+        lake.on_demand = OnDemand(build)
         _BUILT[key] = lake
     lake.spark = spark
     return lake

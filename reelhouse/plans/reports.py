@@ -26,18 +26,21 @@ def report(
     fact: DataFrame,
     by: str,
     *,
-    years: tuple[int, int] | None = None,
+    years: tuple[int | None, int | None] | None = None,
     top: int | None = None,
     averages: bool = True,
 ) -> DataFrame:
     """Fact rows, total (and average) budget and revenue per country or company.
 
-    ``years`` keeps films released in that inclusive range; ``top`` keeps the first
+    ``years`` keeps films released in that inclusive range (``None``: open); ``top`` keeps the first
     rows by total revenue; averages are over non-NULL values, rounded half up to cents.
     """
     name, count_name = BY[by]
-    if years is not None:
-        fact = fact.where(F.col("year_release_date").between(years[0], years[1]))
+    first, last = years or (None, None)
+    if first is not None:
+        fact = fact.where(F.col("year_release_date") >= first)
+    if last is not None:
+        fact = fact.where(F.col("year_release_date") <= last)
     measures = [
         F.count(name).alias(count_name),
         F.sum(F.col("budget").cast("double")).alias("total_budget"),
@@ -53,34 +56,3 @@ def report(
     if top is not None:
         out = out.limit(top)
     return out
-
-
-def report_statement(by: str, *, years: bool = False, top: int | None = None, averages: bool = True) -> str:
-    """The report as Spark SQL over ``{fact}``, years bound as ``:year_from``/``:year_to``."""
-    name, count_name = BY[by]
-    avg_b = f", CAST(avg(CAST(budget AS DOUBLE)) AS {MONEY}) AS avg_budget" if averages else ""
-    avg_r = f", CAST(avg(CAST(revenue AS DOUBLE)) AS {MONEY}) AS avg_revenue" if averages else ""
-    where = "WHERE year_release_date BETWEEN :year_from AND :year_to" if years else ""
-    limit = f"LIMIT {int(top)}" if top is not None else ""
-    return f"""
-        SELECT {name}, count({name}) AS {count_name},
-               sum(CAST(budget AS DOUBLE)) AS total_budget{avg_b},
-               sum(CAST(revenue AS DOUBLE)) AS total_revenue{avg_r}
-        FROM {{fact}} {where}
-        GROUP BY {name}
-        ORDER BY total_revenue DESC NULLS LAST, {name} ASC NULLS LAST
-        {limit}"""
-
-
-def report_with_sql(
-    fact: DataFrame,
-    by: str,
-    *,
-    years: tuple[int, int] | None = None,
-    top: int | None = None,
-    averages: bool = True,
-) -> DataFrame:
-    """:func:`report` written in Spark SQL; the same plan, for teams that keep reports as SQL."""
-    args = {"year_from": years[0], "year_to": years[1]} if years else {}
-    text = report_statement(by, years=years is not None, top=top, averages=averages)
-    return fact.sparkSession.sql(text, args=args, fact=fact)

@@ -50,6 +50,8 @@ class Feed:
     key: tuple[str, ...] | None
     header: bool = False
     multiline: bool = False
+    #: Columns naming what a delivery describes whole, where the key says more than that.
+    entity: tuple[str, ...] = ()
 
     @property
     def full_refresh(self) -> bool:
@@ -164,6 +166,7 @@ FEEDS: dict[str, Feed] = {
         ),
         # one actor may play two parts in a film, so the part belongs to the key
         key=("movie_id", "person_id", "character_name"),
+        entity=("movie_id", "person_id"),
     ),
     "languages_roles": Feed(
         name="language_role", raw_table="raw_language_role",
@@ -182,6 +185,7 @@ FEEDS: dict[str, Feed] = {
         shape=_cols(("company_id", "companyId"), ("company_name", "companyName")),
         # a company may arrive under two names in one delivery; both rows are kept
         key=("company_id", "company_name"),
+        entity=("company_id",),
     ),
     "movies_companies": Feed(
         name="movie_company", raw_table="raw_movie_company",

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import threading
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
@@ -43,6 +46,27 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/reelhouse/{safe}-{uuid.uuid4().hex[:12]}"
 
 
+class OnDemand:
+    """Calls ``build(layer, table)`` once for each table that is asked for."""
+
+    def __init__(self, build: Callable[[str, str], object]) -> None:
+        self.build = build
+        self.done: set[tuple[str, str]] = set()
+        self.locks: defaultdict[tuple[str, str], threading.RLock] = defaultdict(threading.RLock)
+
+    def __call__(self, layer: str, table: str) -> None:
+        key = (layer, table)
+        with self.locks[key]:
+            if key in self.done:
+                return
+            self.done.add(key)  # building the table asks for it again
+            try:
+                self.build(layer, table)
+            except BaseException:
+                self.done.discard(key)
+                raise
+
+
 @dataclass
 class Lakehouse:
     """Layer roots and run settings shared by the loading and curating jobs.
@@ -58,6 +82,12 @@ class Lakehouse:
     clock: dt.datetime | None = None
     run_date: dt.date | None = None
     layers: dict[str, str] = field(default_factory=dict)
+    on_demand: OnDemand | None = None
+
+    def need(self, layer: str, table: str) -> None:
+        """Build ``table`` now if this lakehouse builds its tables when first used."""
+        if self.on_demand is not None:
+            self.on_demand(layer, table)
 
     def path(self, layer: str, table: str) -> str:
         """Folder of ``table`` in ``layer``; a layer may live under another root."""

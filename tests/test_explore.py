@@ -113,15 +113,26 @@ def test_every_country_product_counts(spark, small_dir):
     assert got == films * countries
 
 
-def test_sql_reports_equal_dataframe_reports(spark, small_dir):
+def test_report_years_can_be_open_on_one_side(spark):
     from reelhouse.plans import reports
 
-    fact = jobs.movie_fact(spark, small_dir)
-    for by in ("country", "company"):
-        for years, top in ((None, None), ((2010, 2015), 10)):
-            a = reports.report(fact, by, years=years, top=top).collect()
-            b = reports.report_with_sql(fact, by, years=years, top=top).collect()
-            assert [tuple(r) for r in a] == [tuple(r) for r in b]
+    fact = spark.createDataFrame(
+        [(2009, "A", 1.0, 1.0), (2012, "A", 2.0, 2.0), (2020, "A", 4.0, 4.0)],
+        "year_release_date int, country_name string, budget double, revenue double",
+    )
+
+    def total(years):
+        return reports.report(fact, "country", years=years).first()["total_revenue"]
+
+    assert [total(y) for y in (None, (2010, None), (None, 2012), (2010, 2012))] == [7, 6, 3, 2]
+
+
+def test_every_country_has_no_limit(spark):
+    from reelhouse.plans import explore
+
+    films = spark.createDataFrame([("F", 1.0), ("G", None)], "title string, budget double")
+    countries = spark.range(10_001).selectExpr("cast(id as string) country_name")
+    assert explore.films_with_every_country(films, countries).count() == 20_002
 
 
 def test_row_fingerprint_separates_null_positions(spark):

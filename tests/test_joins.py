@@ -17,10 +17,3 @@ def test_join_small_equals_plain_join(spark, how):
     got = join_small(large, small, "country_id", "c_country_id", how)
     want = large.join(small, large["country_id"] == small["c_country_id"], how)
     assert Counter(map(tuple, got.select(want.columns).collect())) == Counter(map(tuple, want.collect()))
-
-
-def test_large_side_is_used_as_is_above_the_bound(spark):
-    large = spark.createDataFrame([(1, 1)], "id long, k long")
-    small = spark.createDataFrame([(1, "a"), (2, "b")], "k2 long, v string")
-    got = join_small(large, small, "k", "k2", "full", max_rows=1)
-    assert got.count() == 2
