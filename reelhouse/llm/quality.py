@@ -156,22 +156,25 @@ def learn(texts: list[bytes], truth: np.ndarray, steps: int = 900, size: int = 3
     return model
 
 
-def train(labelled: DataFrame, most: int = 2000, most_bytes: int = 30_000) -> QualityModel | None:
-    """A model of ``labelled(key, text, label)`` with labels 0 and 1; ``None`` without rows.
+def train(texts: DataFrame, labels: DataFrame, most: int = 2000, most_bytes: int = 30_000) -> QualityModel | None:
+    """A model of ``texts(key, text)`` by ``labels(key, label)``, 0 or 1; ``None`` without rows.
 
     Learns from about ``most`` rows of each label and at most ``most_bytes`` bytes from the
-    middle of each. A label's share among all rows is restored in the final bias.
+    middle of each. The sample is small enough to be sent to the texts, which stay where they
+    are. A label's share among all labels is restored in the final bias.
     """
-    known = labelled.where("label in (0, 1)")
-    shares = {r[0]: r[1] for r in known.groupBy("label").count().collect()}
+    shares = {r[0]: r[1] for r in labels.groupBy("label").count().collect()}
     if not shares:
         return None
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     start = F.greatest(F.lit(1), F.floor((F.length(raw) - most_bytes) / 2) + 1).cast("int")
-    sample = bounded_sample(known, "label", "key", most).select(
+    sample = F.broadcast(bounded_sample(labels, "label", "key", most))
+    sample = texts.join(sample, "key").select(
         "label", F.substring(raw, start, F.lit(most_bytes)).alias("text"), "key"
     )
     rows = sample.orderBy(F.xxhash64("key"), "key").select("label", "text").toArrow()
+    if not rows.num_rows:
+        return None
     truth = rows.column(0).to_numpy().astype(float)
     model = learn(as_bytes(rows.column(1).combine_chunks()), truth)
     good, bad = truth.sum(), len(truth) - truth.sum()
@@ -193,7 +196,7 @@ def rate(
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     known = known.where("label in (0, 1)").where(~held_out("key", FOLDS))
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    model = train(texts.join(known, "key"))
+    model = train(texts, known)
     score = model.column(F.col(text)) if model else F.lit(0.5)
     return documents.select(key, held_out(key, FOLDS).alias("held_out"), score.alias("score"))
 
