@@ -100,7 +100,9 @@ def run_history(
     lake: Lakehouse, raw_movie: DataFrame, steps: int | None, delivery: str
 ) -> VersionedTable:
     """Play the first ``steps`` steps (all for ``None``) over one delivery's films."""
-    table = VersionedTable(lake.spark, lake.path("history", "movies"), VERSIONED_FILMS)
+    table = VersionedTable(
+        lake.spark, lake.path("history", "movies"), VERSIONED_FILMS, partition_by="yearReleaseDate"
+    )
 
     def films(years: Column, upper: bool = False) -> DataFrame:
         return films_of(raw_movie, years, delivery, upper=upper)

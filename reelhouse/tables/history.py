@@ -10,12 +10,17 @@ A versioned table keeps every row version, type-2 style, in three folders:
 * ``log/``: one row per version (``version``, ``changed_at``, ``operation``,
   ``row_count``), append-only and small: it grows with commits, not with data.
 
+A fourth folder, ``begun/``, names the versions whose rows are about to replace current ones.
+
 A change is computed as rows kept, rows removed and rows added, so only the current
 rows are rewritten; history is never rewritten. The table at version ``v`` is the
 current rows with ``_valid_from <= v`` plus the closed rows with
 ``_valid_from <= v < _valid_to``. Bags are kept: identical rows stay separate rows.
 
-One writer per table is supported, and a commit is three writes, not one atomic step.
+One writer per table is supported. A commit is several writes, not one atomic step. One that
+stops before its version has begun leaves the table as it was, and can be run again. One
+that stops later leaves a version that has begun and isn't in the log: further changes are
+refused until :meth:`VersionedTable.finish` has completed it from the staged rows.
 """
 
 from __future__ import annotations
@@ -45,13 +50,25 @@ EXPIRY_SCHEMA = T.StructType(
         T.StructField("expired_at", T.TimestampType()),
     ]
 )
+BEGUN_SCHEMA = T.StructType(
+    [T.StructField("version", T.IntegerType()), T.StructField("operation", T.StringType())]
+)
 MIN_RETENTION_HOURS = 168
 
 
+def _instant(ts: dt.datetime | None = None) -> dt.datetime:
+    """``ts`` (default: now) in UTC; a time without a time zone is local."""
+    return dt.datetime.now(dt.timezone.utc) if ts is None else ts.astimezone(dt.timezone.utc)
+
+
 class VersionError(LookupError):
     """A version that was never written, or whose rows have been expired."""
 
 
+class UnfinishedChangeError(RuntimeError):
+    """An earlier change stopped while it was replacing the current rows."""
+
+
 class RetentionError(ValueError):
     """An expiry with a retention shorter than the safe minimum and no override."""
 
@@ -89,6 +106,7 @@ class VersionedTable:
         )
         self.log = ParquetTable(spark, f"{self.root}/log", LOG_SCHEMA)
         self.expiry = ParquetTable(spark, f"{self.root}/expiry", EXPIRY_SCHEMA)
+        self.begun = ParquetTable(spark, f"{self.root}/begun", BEGUN_SCHEMA)
 
     # ------------------------------------------------------------ creation
 
@@ -149,7 +167,7 @@ class VersionedTable:
 
     def version_at(self, ts: dt.datetime) -> int:
         """The last version committed at or before ``ts``."""
-        v = self.log.read().where(F.col("changed_at") <= F.lit(ts)).agg(F.max("version")).first()[0]
+        v = self.log.read().where(F.col("changed_at") <= F.lit(_instant(ts))).agg(F.max("version")).first()[0]
         if v is None:
             raise VersionError(f"no version was committed at or before {ts}")
         return int(v)
@@ -168,43 +186,61 @@ class VersionedTable:
         operation: str,
         now: dt.datetime | None = None,
     ) -> int:
-        last = self._last_entry()
-        version = last.version + 1
+        version = self.latest_version() + 1
+        if self._unfinished(version):
+            raise UnfinishedChangeError(
+                f"version {version} of {self.root} stopped while it replaced current rows; call "
+                "finish() to complete it, then see history() before repeating the change"
+            )
         opened = None if added is None else added.select(self.columns).withColumn(FROM, F.lit(version))
         part = self.partition_by
-        if part is None:
-            nxt = kept.select(*self.columns, FROM)
-            if opened is not None:
-                nxt = nxt.unionByName(opened)
-            staged = self.current.stage(nxt)
-            if removed is not None:
-                self.closed.append(removed.select(*self.columns, FROM).withColumn(TO, F.lit(version)))
-            self.current.replace(staged)
-        else:
+        if part is not None:
             # only partitions holding a removed or added row are rewritten
             changed = [
                 df.select(part) for df in (opened, removed) if df is not None
             ]
-            touched = sorted(
-                {r[0] for d in changed for r in d.distinct().collect()}, key=lambda v: (v is None, v)
-            )
-            if touched:
-                nxt = kept.where(F.col(part).isin(touched)).select(*self.columns, FROM)
-                if opened is not None:
-                    nxt = nxt.unionByName(opened)
-                staged = self.current.stage(nxt)
-                present = set(self.current.partition_values(staged))
-                if removed is not None:
-                    self.closed.append(
-                        removed.select(*self.columns, FROM).withColumn(TO, F.lit(version))
-                    )
-                if present:
-                    self.current.write_partitions(staged)
-                self.current.remove_partitions([v for v in touched if v not in present])
+            touched = {r[0] for d in changed for r in d.distinct().collect()}
+            within = F.col(part).isin([v for v in touched if v is not None])
+            kept = kept.where(within | F.col(part).isNull() if None in touched else within)
+        rows = kept.select(*self.columns, FROM)
+        if opened is not None:
+            rows = rows.unionByName(opened)
+        self.current.stage(rows if part is None else rows.hint("rebalance", F.col(part)))
+        if self.closed.has_partition(version):  # from a change that never began
+            self.closed.remove_partitions([version])
+        if removed is not None:
+            self.closed.append(removed.select(*self.columns, FROM).withColumn(TO, F.lit(version)))
+        self.begun.append(self.spark.createDataFrame([(version, operation)], BEGUN_SCHEMA).coalesce(1))
+        return self._replace_current(version, operation, now)
+
+    def _replace_current(self, version: int, operation: str, now: dt.datetime | None) -> int:
+        """Put the staged rows in place and log the version; doing it again does no harm."""
+        staged = self.current.staged()
+        if self.partition_by is None:
+            self.current.replace(staged)
+        else:
+            present = self.current.partition_values(staged)
+            if present:
+                self.current.write_partitions(staged)
+            lost = self.closed.read().where(F.col(TO) == version).select(self.partition_by).distinct()
+            self.current.remove_partitions([r[0] for r in lost.collect() if r[0] not in present])
         # a row count over Parquet reads only file footers
-        self._log(version, operation, self.current.read().count(), now, last.changed_at)
+        self._log(version, operation, self.current.read().count(), now, self._last_entry().changed_at)
         return version
 
+    def _unfinished(self, version: int) -> str | None:
+        """The operation of ``version`` if it has begun."""
+        if not self.begun.exists():
+            return None
+        found = self.begun.read().where(F.col("version") == version).first()
+        return found and found.operation
+
+    def finish(self, now: dt.datetime | None = None) -> int:
+        """Complete a change that stopped while it replaced current rows; the newest version."""
+        version = self.latest_version() + 1
+        operation = self._unfinished(version)
+        return self._replace_current(version, operation, now) if operation else version - 1
+
     def _last_entry(self):
         """The newest log row (one small read)."""
         return self.log.read().orderBy(F.col("version").desc()).limit(1).first()
@@ -289,7 +325,7 @@ class VersionedTable:
             raise RetentionError(
                 f"retention {retention_hours}h is under {MIN_RETENTION_HOURS}h; pass force=True"
             )
-        now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = _instant(now)
         cutoff = now - dt.timedelta(hours=retention_hours)
         oldest = self.log.read().where(F.col("changed_at") <= F.lit(cutoff)).agg(
             F.max("version")
@@ -318,9 +354,9 @@ class VersionedTable:
         last: dt.datetime | None = None,
     ) -> None:
         """Append one version to the log; commit times strictly increase."""
-        stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if last is not None and stamp <= last:
-            stamp = last + dt.timedelta(milliseconds=1)
+        stamp = _instant(now)
+        if last is not None and stamp <= _instant(last):
+            stamp = _instant(last) + dt.timedelta(milliseconds=1)
         row = self.spark.createDataFrame([(version, stamp, operation, int(row_count))], LOG_SCHEMA)
         mode = "overwrite" if version == 0 else "append"
         row.coalesce(1).write.mode(mode).parquet(self.log.path)

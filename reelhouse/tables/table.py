@@ -114,6 +114,10 @@ class ParquetTable:
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise rows in the staging folder and return a scan of them."""
         self._writer(df).mode("overwrite").parquet(self.staging)
+        return self.staged()
+
+    def staged(self) -> DataFrame:
+        """The rows in the staging folder."""
         return self.spark.read.schema(self.schema).parquet(self.staging)
 
     def _clustered(self, df: DataFrame, cluster_by) -> DataFrame:

@@ -1,13 +1,14 @@
 """Versioned film table: merges, time travel, expiry, restore, adoption, appends."""
 
 import datetime as dt
+import time
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.plans import jobs, versions
-from reelhouse.tables.history import RetentionError, VersionError, VersionedTable
+from reelhouse.tables.history import RetentionError, UnfinishedChangeError, VersionedTable, VersionError
 
 
 def expected_films(small_dir, years_pred):
@@ -122,3 +123,70 @@ def test_adopted_table_reads_the_same_rows_at_version_0(spark, small_dir, lake):
     assert table.history().collect()[0].operation == "CONVERT"
     assert table.as_of_version(0).count() == films.count()
     assert table.read().count() == films.where("year_release_date <> 2007 OR year_release_date IS NULL").count()
+
+
+def test_time_travel_outside_utc(spark, lake, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        table = VersionedTable(spark, lake.path("history", "zone"), versions.VERSIONED_FILMS)
+        before = dt.datetime.now(dt.timezone.utc)
+        table.create()
+        assert table.version_at(dt.datetime.now()) == 0
+        assert table.version_at(dt.datetime.now(dt.timezone.utc)) == 0
+        at = table.history().select(F.unix_micros("changed_at")).first()[0] / 1e6
+        assert before.timestamp() - 1 <= at <= dt.datetime.now().timestamp()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+@pytest.mark.parametrize("part", [None, "yearReleaseDate"])
+@pytest.mark.parametrize("stop", ["closed.append", "begun.append", "current.write", "log"])
+def test_a_change_that_stops_midway_keeps_history_right(spark, lake, monkeypatch, part, stop):
+    # made-up films for the test
+    films = [(1, "a", 2000, None, 90, None, None), (2, "b", 2000, None, 90, None, None),
+             (3, "c", 2001, None, 90, None, None), (4, "d", None, None, 90, None, None)]
+    table = VersionedTable(spark, lake.path("history", "stop"), versions.VERSIONED_FILMS, partition_by=part)
+    table.create()
+    table.insert(spark.createDataFrame(films, versions.VERSIONED_FILMS))
+
+    def after(owner, name):
+        original = getattr(owner, name)
+
+        def stopped(*args, **kwargs):
+            original(*args, **kwargs)
+            raise KeyboardInterrupt
+
+        monkeypatch.setattr(owner, name, stopped)
+
+    if stop == "log":
+        monkeypatch.setattr(table, "_log", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+    elif stop == "current.write":
+        after(table.current, "replace" if part is None else "write_partitions")
+    else:
+        after(getattr(table, stop.split(".")[0]), "append")
+    with pytest.raises(KeyboardInterrupt):
+        table.delete("movieId IN (1, 3)")
+    monkeypatch.undo()
+    if stop != "closed.append":
+        with pytest.raises(UnfinishedChangeError):
+            table.delete("movieId IN (1, 3)")
+        assert table.finish() == 2
+    else:
+        table.delete("movieId IN (1, 3)")
+    assert sorted(r.movieId for r in table.read().collect()) == [2, 4]
+    assert sorted(r.movieId for r in table.as_of_version(1).collect()) == [1, 2, 3, 4]
+    assert table.latest_version() == table.finish() == 2
+
+
+def test_a_change_rewrites_only_the_partitions_it_touches(spark, lake):
+    table = VersionedTable(
+        spark, lake.path("history", "years"), versions.VERSIONED_FILMS, partition_by="yearReleaseDate")
+    table.create()
+    table.insert(spark.createDataFrame(
+        [(y, "a", y, None, 90, None, None) for y in (2000, 2001, None)], versions.VERSIONED_FILMS))
+    files = set(table.current.read().inputFiles())
+    table.update("movieId = 2000", {"title": F.lit("b")})
+    kept = files & set(table.current.read().inputFiles())
+    assert len(kept) == len(files) - 1
