@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.merge import upsert
+from reelhouse.operators.merge import anti_join, semi_join, upsert
 from reelhouse.sources.feeds import FEED_ORDER, FEEDS, Feed
 from reelhouse.tables.table import ParquetTable
 from reelhouse.workspace import Lakehouse
@@ -114,6 +114,28 @@ def upsert_rows(
     table.write_partitions(merged, cluster)
 
 
+def add_rows(lake: Lakehouse, feed: Feed | str, rows: DataFrame, deliveries: Sequence[str]) -> None:
+    """Append the shaped rows of ``deliveries`` that a growing feed's table lacks.
+
+    Stored files stay as they are, so a delivery that arrives in many parts costs no more
+    than its rows. Only if a row brings new values for a stored key are the partitions
+    rewritten, as :func:`upsert_rows` does. Adding the same rows again changes nothing.
+    """
+    feed = FEEDS[feed] if isinstance(feed, str) else feed
+    table = silver_table(lake, feed)
+    if not table.has_any_partition(deliveries):
+        table.append(rows)
+        return
+    stored = table.read().where(F.col("file_date").isin(list(deliveries)))
+    new = anti_join(rows, stored, [*feed.payload, "file_date"], null_safe=True)
+    if set(feed.key) != set(feed.payload):
+        corrected = semi_join(new, stored, [*feed.key, "file_date"], null_safe=True)
+        if not corrected.isEmpty():
+            upsert_rows(lake, feed, rows, deliveries)
+            return
+    table.append(new)
+
+
 def _without_corrected(target: DataFrame, rows: DataFrame, entity: list[str], key: list[str]) -> DataFrame:
     """``target`` without the rows whose entity is in ``rows`` while their key isn't."""
 

@@ -16,7 +16,7 @@ from reelhouse.sources.feeds import Feed
 
 # the text an unquoted empty CSV field is parsed into before it becomes NULL; a NUL
 # character never occurs in delivered text, so quoted empty strings stay strings
-NULL_MARKER = "\u0000"
+CSV_TEXT = {"nullValue": "\u0000", "emptyValue": ""}
 
 
 def scan_csv(
@@ -35,12 +35,7 @@ def scan_csv(
     delivered text such as an empty company id keeps its meaning; Spark would read both
     as NULL unless the NULL marker differs from the empty string.
     """
-    reader = (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("nullValue", NULL_MARKER)
-        .option("emptyValue", "")
-    )
+    reader = spark.read.schema(schema).option("header", header).options(**CSV_TEXT)
     if escape is not None:
         reader = reader.option("escape", escape)
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)

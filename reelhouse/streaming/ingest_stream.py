@@ -1,8 +1,8 @@
 """Growing feeds read as streams of landed delivery files, kept current in silver.
 
 A file stream picks up new files as they land; each micro-batch is shaped like a batch
-load (renamed, de-duplicated, stamped with the micro-batch's load time) and upserted
-into the feed's silver partitions with :func:`plans.ingest.upsert_rows`. That write is
+load (renamed, de-duplicated, stamped with the micro-batch's load time), and the rows that
+silver doesn't hold yet are appended with :func:`plans.ingest.add_rows`. That write is
 idempotent, so a micro-batch re-run after a failure or restart changes nothing, and
 rows repeated across micro-batches are stored once. Progress (which files are done)
 lives in the checkpoint folder, on shared storage, so a restarted query resumes where
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.plans.ingest import shape, upsert_rows
+from reelhouse.plans.ingest import add_rows, shape
 from reelhouse.sources.deliveries import DATE_IN_PATH
 from reelhouse.sources.feeds import FEEDS, Feed
+from reelhouse.sources.readers import CSV_TEXT
 from reelhouse.workspace import Lakehouse
 
 
@@ -48,7 +49,7 @@ def landing_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{root.rstrip('/')}/*/{feed.file}"
     if feed.fmt == "csv":
-        df = reader.option("header", feed.header).csv(path)
+        df = reader.option("header", feed.header).options(**CSV_TEXT).csv(path)
     else:
         df = reader.option("multiLine", feed.multiline).json(path)
     return df.withColumn(
@@ -57,11 +58,11 @@ def landing_stream(
 
 
 def write_batch(lake: Lakehouse, feed: Feed, batch: DataFrame) -> None:
-    """Upsert one micro-batch; only its deliveries' partitions are touched."""
+    """Add one micro-batch's new rows to its deliveries' partitions."""
     rows = shape(lake, feed, batch)
     deliveries = [r[0] for r in batch.select("file_date").distinct().collect() if r[0] is not None]
     if deliveries:
-        upsert_rows(lake, feed, rows, deliveries)
+        add_rows(lake, feed, rows, deliveries)
 
 
 def start_ingest(

@@ -93,21 +93,19 @@ def declare_raw_feeds(spark: SparkSession, database: str, landing_root: str, del
     feeds keep their header option and multi-line JSON feeds their ``multiLine`` option.
     """
     from reelhouse.sources.feeds import FEEDS
+    from reelhouse.sources.readers import CSV_TEXT
 
     names = []
     for feed in FEEDS.values():
-        table = f"`{_ident(database)}`.`{_ident(feed.raw_table)}`"
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in feed.raw_schema.fields)
-        path = f"{landing_root.rstrip('/')}/{delivery}/{feed.file}".replace("'", "\\'")
+        name = f"{_ident(database)}.{_ident(feed.raw_table)}"
+        path = f"{landing_root.rstrip('/')}/{delivery}/{feed.file}"
         if feed.fmt == "csv":
-            options = f"path '{path}', header '{str(feed.header).lower()}'"
-            using = "CSV"
+            options = {"header": str(feed.header).lower(), **CSV_TEXT}
         else:
-            options = f"path '{path}', multiLine '{str(feed.multiline).lower()}'"
-            using = "JSON"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({ddl}) USING {using} OPTIONS ({options})")
-        names.append(f"{database}.{feed.raw_table}")
+            options = {"multiLine": str(feed.multiline).lower()}
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source=feed.fmt, schema=feed.raw_schema, **options)
+        names.append(name)
     return names
 
 

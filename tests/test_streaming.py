@@ -40,3 +40,23 @@ def test_landing_stream_with_restarts_equals_batch_load(spark, tmp_path):
     ingest_feed(batch, BronzeFolders(spark, root), "movies", ["2024-12-16", "2024-12-23"])
     assert content(silver(lake, "movies")) == content(silver(batch, "movies"))
     assert silver(lake, "movies").count() == 4
+
+
+def test_a_second_micro_batch_leaves_stored_files_alone(spark, tmp_path):
+    # made-up links for the test; the company id of film 2 is an empty text
+    root = str(tmp_path / "landing")
+    folder = os.path.join(root, "2024-12-16", "movie_company")
+    os.makedirs(folder)
+    lake = fresh(spark, "append")
+    checkpoint = lake.path("_streams", "links/checkpoint")
+    stored = set()
+    for name, lines in (("a.csv", '1,7\n2,""\n'), ("b.csv", '2,""\n3,\n3,8\n')):
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(lines)
+        catch_up(lake, "movies_companies", landing_stream(spark, root, "movies_companies"), checkpoint)
+        files = set(silver(lake, "movies_companies").inputFiles())
+        assert stored < files
+        stored = files
+    got = {(r.movie_id, r.company_id) for r in silver(lake, "movies_companies").collect()}
+    assert got == {(1, "7"), (2, ""), (3, None), (3, "8")}
+    assert silver(lake, "movies_companies").count() == 4
