@@ -13,6 +13,7 @@ affects the left side of a left join, which adaptive execution can split.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import add
 
@@ -40,13 +41,23 @@ def _dangling(col: str, first: str) -> Column:
     return F.col(col).isNotNull() & (F.col(first).isNull() | (F.col(first) > F.col("file_date")))
 
 
-def row_fingerprint(columns: list[str]) -> list[Column]:
+def _values(schema: T.StructType, parent: str = "") -> Iterator[str]:
+    """The names of all columns and of the fields inside them."""
+    for field in schema:
+        name = f"{parent}`{field.name}`"
+        yield name
+        if isinstance(field.dataType, T.StructType):
+            yield from _values(field.dataType, f"{name}.")
+
+
+def row_fingerprint(schema: T.StructType) -> list[Column]:
     """Two independent hashes (96 bits) of a whole row, NULL positions included.
 
     Grouping on the fingerprint instead of the row keeps long text columns out of the
-    shuffle; each column's NULL flag is hashed too, so rows that differ only in which
-    column is NULL get different fingerprints.
+    shuffle; the NULL flag of each column and nested field is hashed too, so rows that
+    differ only in which value is NULL get different fingerprints.
     """
+    columns = list(_values(schema))
     parts = [F.col(c).isNull() for c in columns] + [F.col(c) for c in columns]
     return [F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2")]
 
@@ -55,7 +66,7 @@ def feed_checks(raw: DataFrame, table: str, films: DataFrame, persons: DataFrame
     """Counts per delivery for one raw feed."""
     key = [c for c in raw.columns if c != "file_date"][0]
     ids = [key] + [c for c in ("movieId", "personId") if c in raw.columns and c != key]
-    distinct = raw.select("file_date", *ids, *row_fingerprint(raw.columns)).groupBy(
+    distinct = raw.select("file_date", *ids, *row_fingerprint(raw.schema)).groupBy(
         "file_date", *ids, "_h1", "_h2"
     ).agg(F.count(F.lit(1)).alias("_n"))
     dangling = F.lit(False)

@@ -140,7 +140,7 @@ def test_row_fingerprint_separates_null_positions(spark):
 
     rows = spark.createDataFrame(
         [(1, "a", None), (1, None, "a"), (1, "a", None), (1, None, None)], "k long, x string, y string")
-    prints = rows.select(*row_fingerprint(rows.columns)).collect()
+    prints = rows.select(*row_fingerprint(rows.schema)).collect()
     assert len({tuple(p) for p in prints}) == 3
     assert prints[0] == prints[2]
 
@@ -152,3 +152,31 @@ def test_text_ids_parse_like_integers_or_not_at_all(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(text_to_id(F.col("t"))).collect()]
     assert got == [1, 7, 7, 0, None, None, None, None, None, None, None]
+
+
+def test_row_fingerprint_separates_null_fields_of_a_struct(spark):
+    from reelhouse.plans.checks import row_fingerprint
+
+    # made-up names for the test
+    rows = spark.createDataFrame(
+        [(1, ("Ann", None)), (1, (None, "Ann")), (1, None), (1, (None, None))],
+        "personId long, personName struct<forename: string, surname: string>")
+    prints = rows.select(*row_fingerprint(rows.schema)).collect()
+    assert len(set(map(tuple, prints))) == 4
+
+
+def test_a_group_of_distinct_values_is_ranked_in_many_ranges(spark):
+    from pyspark.sql import Window
+
+    from reelhouse.operators.ranking import RANGES, rank_within, value_ranges
+
+    df = spark.range(20_000).select(
+        F.when(F.col("id") % 20 == 0, 2001).otherwise(2002).alias("year"),
+        (F.col("id") * 7919 % 15_000).cast("double").alias("budget"), "id")
+    largest = df.groupBy(value_ranges(df, "budget")).count().agg(F.max("count")).first()[0]
+    assert largest < 3 * 20_000 / RANGES
+    w = Window.partitionBy("year").orderBy(F.col("budget").desc())
+    want = df.select("id", F.rank().over(w), F.dense_rank().over(w))
+    got = rank_within(df, "year", "budget", descending=True, nulls_first=False)
+    assert got.select("id", "rank", "dense_rank").exceptAll(want).isEmpty()
+    assert got.count() == 20_000
