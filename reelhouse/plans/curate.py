@@ -303,6 +303,15 @@ def company_versions(companies: DataFrame) -> DataFrame:
     )
 
 
+def latest_company_names(companies: DataFrame) -> DataFrame:
+    """One row per company: its name in its newest delivery (the greater of two)."""
+    newest = F.max(F.struct("file_date", "company_name"))["company_name"]
+    return (
+        companies.where(F.col("company_id").isNotNull())
+        .groupBy("company_id").agg(newest.alias("company_name"))
+    )
+
+
 FACT_VALUES = ["year_release_date", "country_name", "company_name", "budget", "revenue"]
 
 
@@ -312,22 +321,28 @@ def fact_runs(lake: Lakehouse, deliveries: Sequence[str], dims: Dimensions) -> D
     Merging delivery D takes D's films × every film-country link delivered up to D
     (country named as in the lists loaded at D) × every film-company link up to D
     (company named by its latest row up to D). A link counts from its first delivery
-    on, so links are reduced to their first delivery before the join.
+    on, so links are reduced to their first delivery before the join. Only links of the
+    films in ``deliveries`` are looked at.
     """
     last = max(deliveries)
     films = _of(silver(lake, "movies"), deliveries).select(
         "movie_id", "year_release_date", "budget", "revenue", "file_date"
     )
     up_to_last = F.col("file_date") <= last
+    film_ids = films.select("movie_id")
+
+    def links(name: str) -> DataFrame:
+        return silver(lake, name).where(up_to_last).join(film_ids, "movie_id", "left_semi")
+
     country_since = (
-        silver(lake, "productions_countries").where(up_to_last)
+        links("productions_countries")
         .groupBy("movie_id", "country_id").agg(F.min("file_date").alias("country_since"))
     )
     company_since = (
-        company_links(silver(lake, "movies_companies").where(up_to_last))
+        company_links(links("movies_companies"))
         .groupBy("movie_id", "company_id").agg(F.min("file_date").alias("company_since"))
     )
-    versions = company_versions(silver(lake, "productions_companies").where(up_to_last))
+    companies = silver(lake, "productions_companies").where(up_to_last)
     rows = films.join(country_since, "movie_id").where(
         F.col("country_since") <= F.col("file_date")
     )
@@ -335,12 +350,16 @@ def fact_runs(lake: Lakehouse, deliveries: Sequence[str], dims: Dimensions) -> D
     rows = rows.join(company_since, "movie_id").where(
         F.col("company_since") <= F.col("file_date")
     )
-    named = rows.join(
-        versions,
-        (rows["company_id"] == versions["company_id"])
-        & (versions["valid_from"] <= rows["file_date"])
-        & (versions["valid_to"].isNull() | (rows["file_date"] < versions["valid_to"])),
-    ).drop(versions["company_id"])
+    if len(deliveries) == 1:
+        named = rows.join(latest_company_names(companies), "company_id")
+    else:
+        versions = company_versions(companies)
+        named = rows.join(
+            versions,
+            (rows["company_id"] == versions["company_id"])
+            & (versions["valid_from"] <= rows["file_date"])
+            & (versions["valid_to"].isNull() | (rows["file_date"] < versions["valid_to"])),
+        ).drop(versions["company_id"])
     return named.select(
         *FACT_KEY, "file_date", "year_release_date", "country_name", "company_name",
         F.col("budget").cast("float").alias("budget"),
@@ -348,17 +367,15 @@ def fact_runs(lake: Lakehouse, deliveries: Sequence[str], dims: Dimensions) -> D
     )
 
 
-def partitions_holding(table: ParquetTable, source: DataFrame) -> DataFrame:
-    """Creating-delivery partitions of the stored fact that hold a key of ``source``.
+def keys_held(table: ParquetTable, source: DataFrame) -> DataFrame:
+    """The keys of ``source`` that the stored fact holds, with their partition ``_stored_in``.
 
-    Reads only the key and partition columns of the fact.
+    Reads only the key and partition columns of the fact. ``source`` should be a written
+    table: Spark then knows its size and, if it is small, sends it to the stored keys
+    instead of shuffling them.
     """
-    stored_keys = table.read().select(*FACT_KEY, "created_delivery")
-    return (
-        stored_keys.join(source.select(*FACT_KEY), list(FACT_KEY), "left_semi")
-        .select("created_delivery")
-        .distinct()
-    )
+    stored = table.read().select(*FACT_KEY, F.col("created_delivery").alias("_stored_in"))
+    return stored.join(source.select(*FACT_KEY), list(FACT_KEY), "left_semi")
 
 
 def merge_fact(
@@ -420,17 +437,16 @@ def merge_fact(
         table.write_partitions(inserted(source), cluster)
         return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
-    # one pass over the stored keys tells, for every source key, the partition holding
-    # it (NULL for a new key); staging that small result also runs the ambiguity check
-    # before the fact is touched
-    stored = table.read().select(*FACT_KEY, F.col("created_delivery").alias("_stored_in"))
-    staging = lake.staging("gold", "results_movie_source")
-    source.join(stored, list(FACT_KEY), "left").write.mode("overwrite").parquet(staging)
-    flagged = lake.spark.read.parquet(staging)
-    matched = flagged.where(F.col("_stored_in").isNotNull())
-    touched = [
-        r[0] for r in matched.select("_stored_in").distinct().collect()
-    ]
+    def staged(rows: DataFrame, name: str) -> DataFrame:
+        path = lake.staging("gold", name)
+        rows.write.mode("overwrite").parquet(path)
+        return lake.spark.read.parquet(path)
+
+    # staging the deliveries' rows also runs the ambiguity check before the fact is touched
+    source = staged(source, "results_movie_source")
+    held = staged(keys_held(table, source), "results_movie_held")
+    touched = [r[0] for r in held.select("_stored_in").distinct().collect()]
+    matched = source.join(held, list(FACT_KEY), "left_semi")
     if touched:
         old = table.read().where(F.col("created_delivery").isin(touched))
         # a key written by the same delivery with the same values is a replay and stays
@@ -443,9 +459,9 @@ def merge_fact(
             F.col("last_delivery")
         )
         table.write_partitions(
-            merge(old, matched.drop("_stored_in"), FACT_KEY, update=update, insert=None, check=False)
+            merge(old, matched, FACT_KEY, update=update, insert=None, check=False)
         )
-    table.append(inserted(flagged.where(F.col("_stored_in").isNull())), cluster)
+    table.append(inserted(source.join(held, list(FACT_KEY), "left_anti")), cluster)
     return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -48,14 +48,16 @@ def test_top_k_is_not_a_global_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_fact_merge_finds_touched_partitions_from_key_columns(spark, small_dir):
-    from reelhouse.plans.curate import fact_runs, gold_table, partitions_holding
+def test_fact_merge_finds_stored_keys_without_shuffling_them(spark, small_dir, tmp_path):
+    from reelhouse.plans.curate import fact_runs, gold_table, keys_held
     from reelhouse.plans.lakes import scheduled
     from reelhouse.sources.deliveries import RawTables
 
     lake = scheduled(spark, small_dir)
     source = fact_runs(lake, RawTables(spark, small_dir).deliveries()[-1:], curate.Dimensions.as_loaded(lake))
-    plan = plan_of(partitions_holding(gold_table(lake, "results_movie"), source))
+    source.write.parquet(str(tmp_path / "source"))
+    plan = plan_of(keys_held(gold_table(lake, "results_movie"), spark.read.parquet(str(tmp_path / "source"))))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     fact_scan = [s for s in re.findall(r"ReadSchema: struct<([^>]*)>", plan)
                  if "company_id" in s and "country_id" in s and "budget" not in s]
     assert fact_scan, plan
