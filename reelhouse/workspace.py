@@ -16,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,17 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/reelhouse/{safe}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder on shared storage and read back.
+
+    Later steps read the files, so the work behind them runs once and survives lost
+    executors. The folder lies under the session's checkpoint folder.
+    """
+    path = scratch_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class OnDemand:
     """Calls ``build(layer, table)`` once for each table that is asked for."""
 
