@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.plans.ingest import shape, silver_table
+from reelhouse.operators.merge import semi_join, upsert
+from reelhouse.plans.curate import recurate
+from reelhouse.plans.ingest import AUDIT, shape, silver_table
 from reelhouse.sources.feeds import FEEDS
-from reelhouse.workspace import Lakehouse
+from reelhouse.workspace import Lakehouse, stored
 
 
 def _year() -> Column:
@@ -44,3 +46,22 @@ def reload_delivery(lake: Lakehouse, corrected_raw: DataFrame, delivery: str) ->
     feed = FEEDS["movies"]
     rows = shape(lake, feed, corrected_raw.where(F.col("file_date") == delivery))
     silver_table(lake, "movies").replace_partitions(rows, [delivery])
+
+
+def correct_delivery(lake: Lakehouse, source, corrected_raw: DataFrame, delivery: str) -> None:
+    """Carry corrected film rows of one delivery through silver and all curated tables.
+
+    ``corrected_raw`` holds all raw film rows that the delivery should have had. Films it
+    lacks are withdrawn; unchanged rows keep their load time. Everything ends up as if the
+    corrected rows had been delivered in the first place, and doing it again changes nothing.
+    """
+    feed, table = FEEDS["movies"], silver_table(lake, "movies")
+    of_delivery = F.col("file_date") == delivery
+    rows = shape(lake, feed, corrected_raw.where(of_delivery))
+    before = table.read().where(of_delivery)
+    films = before.select("movie_id").unionByName(rows.select("movie_id")).distinct()
+    films = stored(films, "corrected-films")
+    key = [*feed.key, "file_date"]
+    merged = upsert(before, rows, key, null_safe=True, keep_unchanged=AUDIT)
+    table.replace_partitions(semi_join(merged, rows, key, null_safe=True), [delivery])
+    recurate(lake, source, delivery, films)

@@ -32,7 +32,7 @@ from reelhouse.operators.merge import merge, src, upsert
 from reelhouse.plans.ingest import run_together, shape, silver
 from reelhouse.sources.feeds import FEEDS
 from reelhouse.tables.table import ParquetTable
-from reelhouse.workspace import Lakehouse
+from reelhouse.workspace import Lakehouse, stored
 
 L, I, D, S, DT, FL = (
     T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.DateType(), T.FloatType(),
@@ -315,19 +315,23 @@ def latest_company_names(companies: DataFrame) -> DataFrame:
 FACT_VALUES = ["year_release_date", "country_name", "company_name", "budget", "revenue"]
 
 
-def fact_runs(lake: Lakehouse, deliveries: Sequence[str], dims: Dimensions) -> DataFrame:
+def fact_runs(
+    lake: Lakehouse, deliveries: Sequence[str], dims: Dimensions, only: DataFrame | None = None
+) -> DataFrame:
     """Every (fact key, delivery) pair the per-delivery merges would produce, with values.
 
     Merging delivery D takes D's films × every film-country link delivered up to D
     (country named as in the lists loaded at D) × every film-company link up to D
     (company named by its latest row up to D). A link counts from its first delivery
     on, so links are reduced to their first delivery before the join. Only links of the
-    films in ``deliveries`` are looked at.
+    films in ``deliveries`` are looked at; ``only(movie_id)`` narrows these films down.
     """
     last = max(deliveries)
     films = _of(silver(lake, "movies"), deliveries).select(
         "movie_id", "year_release_date", "budget", "revenue", "file_date"
     )
+    if only is not None:
+        films = films.join(only, "movie_id", "left_semi")
     up_to_last = F.col("file_date") <= last
     film_ids = films.select("movie_id")
 
@@ -374,12 +378,15 @@ def keys_held(table: ParquetTable, source: DataFrame) -> DataFrame:
     table: Spark then knows its size and, if it is small, sends it to the stored keys
     instead of shuffling them.
     """
-    stored = table.read().select(*FACT_KEY, F.col("created_delivery").alias("_stored_in"))
-    return stored.join(source.select(*FACT_KEY), list(FACT_KEY), "left_semi")
+    keys = table.read().select(*FACT_KEY, F.col("created_delivery").alias("_stored_in"))
+    return keys.join(source.select(*FACT_KEY), list(FACT_KEY), "left_semi")
 
 
 def merge_fact(
-    lake: Lakehouse, deliveries: Sequence[str], dims: Dimensions | None = None
+    lake: Lakehouse,
+    deliveries: Sequence[str],
+    dims: Dimensions | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Merge deliveries, oldest first, into the accumulating film fact; return its row count.
 
@@ -391,6 +398,7 @@ def merge_fact(
     before or was produced more than once. A key produced twice by one delivery is an
     error, raised inside the job before anything is written. Merging a delivery that
     already wrote a key again leaves that row as it is, so a replay changes nothing.
+    With ``only(movie_id)`` just these films are merged.
 
     The fact is partitioned by the delivery that created each key. Only the key
     columns of the whole fact are scanned, once; partitions holding a matched key are
@@ -400,7 +408,7 @@ def merge_fact(
     deliveries = sorted(deliveries)
     dims = dims or Dimensions.as_loaded(lake)
     table = gold_table(lake, "results_movie")
-    runs = fact_runs(lake, deliveries, dims)
+    runs = fact_runs(lake, deliveries, dims, only)
     per_key = runs.groupBy(*FACT_KEY).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.size(F.collect_set("file_date")).alias("_runs"),
@@ -465,6 +473,32 @@ def merge_fact(
     return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def recurate(lake: Lakehouse, source, delivery: str, films: DataFrame) -> None:
+    """Bring gold in line with a delivery whose silver films were corrected.
+
+    The delivery's partitions of the four per-delivery tables are built anew. In the fact,
+    only the rows of ``films(movie_id)``, the films that the delivery held or holds, are
+    merged again from all deliveries; keys that no delivery supports any more go. Running
+    it again changes nothing.
+    """
+    dims = Dimensions.as_delivered(lake, source, [delivery])
+    for name, build in BUILDERS.items():
+        table = gold_table(lake, name)
+        table.replace_partitions(table.conform(build(lake, [delivery], dims)), [delivery])
+
+    deliveries = source.deliveries()
+    dims = Dimensions.as_delivered(lake, source, deliveries)
+    merge_fact(lake, deliveries, dims, films)
+    table, key = gold_table(lake, "results_movie"), list(FACT_KEY)
+    supported = fact_runs(lake, deliveries, dims, films).select(*key).distinct()
+    stale = table.read().join(films, "movie_id", "left_semi").join(supported, key, "left_anti")
+    stale = stored(stale.select(*key, "created_delivery"), "stale-facts")
+    touched = table.partition_values(stale)
+    if touched:
+        rows = table.read().where(F.col("created_delivery").isin(touched))
+        table.replace_partitions(rows.join(stale, key, "left_anti"), touched)
+
+
 def transform_batch(lake: Lakehouse, delivery: str) -> DataFrame:
     """Build all five gold tables for one delivery; rows per gold table and partition."""
     dims = Dimensions.as_loaded(lake)

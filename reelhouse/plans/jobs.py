@@ -736,6 +736,17 @@ def adventure_films_table(spark, raw_dir):
     return built(spark, "ctas", raw_dir, build)
 
 
+def saved_genre_language_table(spark, raw_dir):
+    """The film-language-genre table saved at a path of its own and declared again over its files."""
+    def build(lake):
+        db = catalog.new_database(spark, "reelhouse_shared", lake.path("catalog", "shared"))
+        rows = gold(loaded(spark, raw_dir), "results_movie_genre_language")
+        path = lake.path("exports", "movie_genre_language")
+        return catalog.save_and_declare_again(rows, db, "movie_genre_language", path, "created_date")
+
+    return built(spark, "saved", raw_dir, build)
+
+
 def _registered(spark, raw_dir):
     def build(lake):
         db = catalog.new_database(spark, "reelhouse_silver", lake.path("catalog", "silver"))
@@ -793,6 +804,7 @@ SILVER_ROWS_PER_DELIVERY_SQL = " UNION ALL ".join(
 )
 
 ADVENTURE_FILMS_TABLE_SQL = f"SELECT * FROM ({GENRE_LANGUAGE_TABLE_SQL}) WHERE genre_name = 'Adventure'"
+SAVED_GENRE_LANGUAGE_TABLE_SQL = GENRE_LANGUAGE_TABLE_SQL
 PUBLISHED_VIEWS_SQL = f"SELECT DISTINCT * FROM ({FILMS_2007_COUNTRIES_INNER_SQL})"
 
 

@@ -20,8 +20,15 @@ import os
 
 from pyspark.sql import SparkSession
 
-from reelhouse.plans.curate import Dimensions, curate, merge_fact, transform_batch, transform_deliveries
-from reelhouse.plans.ingest import ingest_batch, ingest_feed, load_deliveries
+from reelhouse.plans.curate import (
+    Dimensions,
+    curate,
+    gold_table,
+    merge_fact,
+    transform_batch,
+    transform_deliveries,
+)
+from reelhouse.plans.ingest import ingest_batch, ingest_feed, load_deliveries, silver_table
 from reelhouse.sources.deliveries import RawTables
 from reelhouse.workspace import Lakehouse, OnDemand, scratch_root, shared_folder
 
@@ -107,6 +114,18 @@ def scheduled(spark: SparkSession, raw_dir: str) -> Lakehouse:
     return lake
 
 
+def editable(spark: SparkSession, raw_dir: str) -> Lakehouse:
+    """A new lakehouse to change, in the state of :func:`scheduled`; tables are copied when first used."""
+    origin, lake = scheduled(spark, raw_dir), fresh(spark, _label("editable", raw_dir))
+
+    def build(layer: str, table: str) -> None:
+        of = silver_table if layer == "silver" else gold_table
+        of(lake, table).replace(of(origin, table).read())
+
+    lake.on_demand = OnDemand(build)
+    return lake
+
+
 def built(spark: SparkSession, kind: str, raw_dir: str, build):
     """``build(lake)`` once per raw folder and process into a fresh lakehouse; its result."""
     key = _key(spark, kind, raw_dir)

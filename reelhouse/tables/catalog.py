@@ -119,6 +119,17 @@ def save_external(df: DataFrame, database: str, name: str, path: str, partition_
     return full
 
 
+def save_and_declare_again(df: DataFrame, database: str, name: str, path: str, partition_by: str) -> DataFrame:
+    """Save rows at ``path``, drop their catalog table and declare it anew over the files.
+
+    The files outlive the first table; the second has the rows' declared schema, so a
+    date-like text partition stays text.
+    """
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE {save_external(df, database, name, path, partition_by)}")
+    return spark.table(register_external(spark, database, name, ParquetTable(spark, path, df.schema, partition_by)))
+
+
 def reset_database(spark: SparkSession, database: str) -> str:
     """Drop a database with every table in it (managed tables lose their data), then
     recreate it empty at the same location."""

@@ -3,12 +3,15 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+import compare
 from reelhouse.functions.columns import text_to_id
 from reelhouse.plans import jobs
-from reelhouse.plans.curate import gold, transform_batch
+from reelhouse.plans.changes import correct_delivery
+from reelhouse.plans.curate import GOLD_TABLES, Dimensions, curate, gold, transform_batch
 from reelhouse.plans.ingest import ingest_batch, silver, upsert_rows
-from reelhouse.plans.lakes import loaded
+from reelhouse.plans.lakes import editable, fresh, loaded, source
 from reelhouse.sources.feeds import FEEDS
 
 DAY = "2024-11-04"
@@ -86,3 +89,32 @@ def test_a_question_loads_only_what_it_reads(spark, tmp_path, small_dir):
 def test_company_ids_are_whole_numbers(spark, text, number):
     row = spark.createDataFrame([(text,)], "t string")
     assert row.select(text_to_id(row["t"])).first()[0] == number
+
+
+def test_corrected_delivery_reaches_every_table(spark, odd_dir):
+    """As if the corrected rows had been delivered at first; the corrections are made up."""
+    day = "2024-12-09"
+    lake, raw = editable(spark, odd_dir), source(spark, odd_dir)
+    rows = raw.read("movies", [day]).where("movieId % 3 > 0").withColumn("revenue", F.col("revenue") + 7)
+    con = compare.duck(odd_dir)
+    con.execute(f"""
+        CREATE TABLE corrected AS
+        SELECT * REPLACE (CASE WHEN file_date = '{day}' THEN revenue + 7 ELSE revenue END AS revenue)
+        FROM raw_movie WHERE file_date <> '{day}' OR movieId % 3 > 0
+    """)
+    con.execute("CREATE OR REPLACE VIEW raw_movie AS SELECT * FROM corrected")
+    states = []
+    for _ in range(2):  # the second time changes nothing
+        correct_delivery(lake, raw, rows, day)
+        fact = gold(lake, "results_movie").drop("created_date", "updated_date")
+        compare.assert_same_bag(fact, con, jobs.MOVIE_FACT_SQL)
+        states.append([sorted(map(str, gold(lake, "results_movie").collect())), sorted(map(str, silver(lake, "movies").collect()))])
+    assert states[0] == states[1]
+    compare.assert_same_bag(silver(lake, "movies"), con, jobs.SILVER_FILMS_SQL)
+    # Ranks and names follow the lists delivered with each delivery, as the weekly schedule leaves them.
+    weekly = fresh(spark, "corrected")
+    weekly.layers["silver"] = lake.path("silver", "")
+    for name in GOLD_TABLES:
+        curate(weekly, name, [day], Dimensions.as_delivered(lake, raw, [day]))
+        ours = gold(lake, name).where(F.col("created_date") == day)
+        assert sorted(map(str, ours.collect())) == sorted(map(str, gold(weekly, name).collect()))
