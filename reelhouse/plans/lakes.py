@@ -17,8 +17,10 @@ starts a new lakehouse. Jobs that change a table copy it into a fresh lakehouse
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.plans.curate import (
     Dimensions,
@@ -30,6 +32,7 @@ from reelhouse.plans.curate import (
 )
 from reelhouse.plans.ingest import ingest_batch, ingest_feed, load_deliveries, silver_table
 from reelhouse.sources.deliveries import RawTables
+from reelhouse.tables.catalog import reset_database
 from reelhouse.workspace import Lakehouse, OnDemand, scratch_root, shared_folder
 
 _BUILT: dict[tuple, Lakehouse] = {}
@@ -87,6 +90,38 @@ def backfill(lake: Lakehouse, raw: RawTables, deliveries=None) -> None:
     transform_deliveries(lake, raw, deliveries)
 
 
+def rebuild(lake: Lakehouse, raw, databases: dict[str, str]) -> None:
+    """Empty the silver and gold layers and build both anew from every delivery.
+
+    ``databases`` names the catalog database of each layer, which lies at the layer's folder.
+    Dropping it removes all that the layer holds, tables that no feed loads included.
+    """
+    for database in databases.values():
+        reset_database(lake.spark, database)
+    backfill(lake, raw)
+
+
+def contents(lake: Lakehouse) -> DataFrame:
+    """``(layer, table_name, delivery, row_count)`` of all tables whose files lie in the layers.
+
+    The tables are found by their files, so one that shouldn't be there shows up too.
+    """
+    parts = []
+    for layer, date in (("silver", "file_date"), ("gold", "created_date")):
+        root = lake.path(layer, "").rstrip("/")
+        files = lake.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = files.option("pathGlobFilter", "*.parquet").load(root)
+        inside = F.substring_index("path", f"/{os.path.basename(root)}/", -1)
+        for row in files.select(F.split(inside, "/")[0].alias("name")).distinct().orderBy("name").collect():
+            table = lake.spark.read.parquet(f"{root}/{row.name}")
+            day = F.lit(None) if row.name == "results_movie" else F.col(date)
+            counts = table.groupBy(day.cast("string").alias("delivery")).agg(F.count(F.lit(1)).alias("row_count"))
+            parts.append(
+                counts.select(F.lit(layer).alias("layer"), F.lit(row.name).alias("table_name"), "delivery", "row_count")
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def scheduled(spark: SparkSession, raw_dir: str) -> Lakehouse:
     """The state the weekly schedule reaches after every delivery (shares the loaded silver)."""
     key = _key(spark, "scheduled", raw_dir)
