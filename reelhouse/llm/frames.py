@@ -1,4 +1,4 @@
-"""Small helpers shared by the operators: intermediate tables and Arrow columns."""
+"""Small helpers shared by the operators: columns and batches of Arrow."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from reelhouse.workspace import scratch_root
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder on shared storage and read back.
-
-    Later steps read the files, so the work behind them runs once and survives lost
-    executors. The folder lies under the session's checkpoint folder.
-    """
-    spark = df.sparkSession
-    path = scratch_root(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:

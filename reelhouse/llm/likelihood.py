@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.frames import as_bytes, portions, stored
+from reelhouse.llm.frames import as_bytes, portions
 from reelhouse.llm.samples import held_out
+from reelhouse.workspace import stored
 
 FOLDS = 10
 END = b"\n"  # the token after the last word; no word contains white space

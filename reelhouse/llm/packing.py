@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm.frames import as_bytes, portions, stored
+from reelhouse.llm.frames import as_bytes, portions
+from reelhouse.workspace import stored
 
 WINDOWS = 64  # open at a time in a partition
 MERGED = 16  # partitions whose open windows are merged in one task

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from reelhouse.llm.frames import as_bytes, portions, stored
+from reelhouse.llm.frames import as_bytes, portions
 from reelhouse.llm.suffix_array import repeats
+from reelhouse.workspace import stored
 
 GRAM = 20  # bytes of an anchor
 BLOCK = 1_000_000  # bytes that one pass of the vectorised work holds

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
-from reelhouse.llm.frames import as_bytes, portions, stored
+from reelhouse.llm.frames import as_bytes, portions
+from reelhouse.workspace import stored
 
 HASH_SEED = 42
 BLOCK = 1 << 16  # shingles hashed at a time
