@@ -1,14 +1,16 @@
 """Log-probabilities of texts under a word-pair model kept in a Bloom filter.
 
-The model has classes: the most frequent words, one class each, and one for all other words.
-How often class follows class is counted over the whole corpus, rounded to steps of a log
+How often word follows word is counted over the whole corpus, rounded to steps of a log
 scale, and stored in a Bloom filter: a pair at step 3 is entered as (pair, 1), (pair, 2) and
-(pair, 3), and reading asks for one after the other until the answer is no. The filter's size
-depends on the number of classes alone, so it can be sent to every worker.
+(pair, 3), and reading asks for one after the other until the answer is no. The filter grows
+with the pairs, so it is split into shards, and the pairs of the texts go to their shard.
 
-P(word | before) = P(class | class before) * P(word | class). The first factor smooths the
-pair's count with the class's own share. The second uses the word's own count, which for rare
-words is joined, not sent around.
+P(word | before) = (pair's count + PRIOR * P(word)) / (count of the word before + PRIOR).
+The numerator is looked up in the pair's shard. The denominator needs the count of a single
+word, which for rare words is joined, not sent around.
+
+A shard holds all pairs that end in the same rare word, so it knows that word's count too.
+Pairs that end in a frequent word are spread over all shards; every worker has these counts.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reelhouse.llm.frames import as_bytes, portions
 from reelhouse.llm.samples import held_out
@@ -30,14 +34,18 @@ from reelhouse.workspace import stored
 
 FOLDS = 10
 END = b"\n"  # the token after the last word; no word contains white space
-CLASSES = 1024  # the last one holds all words without a class of their own
 KNOWN = 1 << 16  # frequent words whose counts every worker has
 STEP = 1.5  # ratio of neighbouring steps of the log scale
 PROBES = 4
 ROOM = 8  # bits per entry
-PRIOR = 50.0  # weight of a class's own share against the pairs seen
+PRIOR = 50.0  # weight of a word's own share against the pairs seen
 SMOOTH = 0.1  # added to each word's count
 HELD = 400_000  # distinct words counted before a task passes them on
+PORTION = 2_000_000  # tokens whose pairs a task gathers before it passes them on
+SHARD = 2_000_000  # tokens of the corpus for each shard of the filter
+MARK = b" \xff "  # stands for the end when tokens are hashed
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+HALF = np.uint64(32)
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -45,6 +53,43 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """``x`` with every bit depending on all others."""
+    x = x * FACTOR
+    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ x >> HALF
+
+
+BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
+BYTES[list(b" \t\n\r\v\f")] = 0
+
+
+def hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each token of ``texts`` in a row, and each text's number of tokens."""
+    values = BYTES[np.frombuffer(b"".join(part for x in texts for part in (x.lower(), MARK)), np.uint8)]
+    inside = values != 0
+    starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+    lengths = np.diff(np.append(starts, len(values)))
+    place = np.arange(starts[0], len(values)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(lengths.max(), FACTOR))
+    found = np.add.reduceat(values[starts[0] :] * powers[place], starts - starts[0])
+    marks = np.cumsum([len(x) + len(MARK) for x in texts]) - 2
+    return mixed(found), np.diff(np.searchsorted(starts, marks), prepend=-1)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """``values`` compressed: first the lowest byte of each, then the next."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """What was given to :func:`packed`."""
+    count, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], count * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).ravel()
+
+
 class CountFilter:
     """A Bloom filter of pairs with counts on a log scale."""
 
@@ -62,9 +107,7 @@ class CountFilter:
         return 1 + np.floor(np.log(np.maximum(counts, 1)) / math.log(STEP) + 1e-9).astype(np.int64)
 
     def _places(self, pairs: np.ndarray, step: int) -> Iterator[np.ndarray]:
-        x = (pairs.astype(np.uint64) + np.uint64(step << 40)) * np.uint64(0x9E3779B97F4A7C15)
-        x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        x ^= x >> np.uint64(32)
+        x = mixed(pairs.astype(np.uint64) + np.uint64(step << 40))
         ahead = x >> np.uint64(17) | np.uint64(1)
         for _ in range(PROBES):
             yield x & np.uint64(len(self.bits) - 1)
@@ -81,33 +124,30 @@ class CountFilter:
             steps[asked] = step
             if not len(asked):
                 break
-        return np.where(steps > 0, np.maximum(1.0, STEP ** (steps - 0.5)), 0.0)
+        first = np.ceil(STEP ** np.arange(-1.0, self.top + 1) - 1e-9)  # whole count of each step
+        return np.where(steps > 0, (first[steps] + first[steps + 1] - 1) / 2, 0.0)
 
 
 @dataclass
-class PairModel:
-    """What each worker needs: frequent words, class shares and the filter of pairs."""
+class WordModel:
+    """What each worker needs: the counts of frequent words and of all tokens."""
 
-    words: dict[bytes, int]  # by falling frequency; the first ones have a class of their own
+    words: dict[bytes, int]  # number of each word, by falling frequency
     counts: np.ndarray  # of these words
-    shares: np.ndarray  # of the classes among all tokens
-    filter: CountFilter
-    follows: np.ndarray  # rounded pairs seen after each class
     total: int  # tokens
     distinct: int
 
-    def numbers(self, texts: list[list[bytes]]) -> np.ndarray:
-        return numbers(self.words, texts)
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of a word's own smoothed share."""
-        return np.log10((counts + SMOOTH) / (self.total + SMOOTH * (self.distinct + 1)))
+    def share(self, counts: np.ndarray) -> np.ndarray:
+        """A word's own smoothed share."""
+        return (counts + SMOOTH) / (self.total + SMOOTH * (self.distinct + 1))
 
-    def after(self, before: np.ndarray, now: np.ndarray) -> np.ndarray:
-        """log10 P(class | class before)."""
-        pairs, which = np.unique(before * CLASSES + now, return_inverse=True)
-        seen = self.filter.counts(pairs)[which]
-        return np.log10((seen + PRIOR * self.shares[now]) / (self.follows[before] + PRIOR))
+    def hashed(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the frequent words, rising, and their counts."""
+        words = [w for w in self.words if w != END]
+        found = hashes([b" ".join(words)])[0]
+        counts = self.counts[[self.words[w] for w in [*words, END]]]
+        order = np.argsort(found)
+        return found[order], counts[order]
 
 
 def numbers(words: dict[bytes, int], texts: list[list[bytes]]) -> np.ndarray:
@@ -116,16 +156,10 @@ def numbers(words: dict[bytes, int], texts: list[list[bytes]]) -> np.ndarray:
     return np.fromiter((words.get(w, -1) for w in chain.from_iterable(texts)), np.int64, count)
 
 
-def classes(found: np.ndarray) -> np.ndarray:
-    """The class of each word number."""
-    return np.where((found >= 0) & (found < CLASSES - 1), found, CLASSES - 1)
-
-
-def _before(now: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
-    """The class before each token; ``start`` at the begin of a text."""
-    before = np.append(start, now[:-1])
-    before[np.cumsum(sizes) - sizes] = start
-    return before
+def among(values: np.ndarray, rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in ``rising``, and whether it does."""
+    at = np.minimum(np.searchsorted(rising, values), len(rising) - 1)
+    return at, rising[at] == values
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,22 +178,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield table()
 
 
-def _count_pairs(words: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in portions(batches, 0):
-            texts = [tokens(x) for x in as_bytes(batch.column(0))]
-            now = classes(numbers(words, texts))
-            before = _before(now, np.array([len(t) for t in texts]), min(words[END], CLASSES - 1))
-            counts += np.bincount(before * CLASSES + now, minlength=len(counts))
-        pair = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(counts[pair])], names=["pair", "n"])
-
-    return rows
-
-
-def train(texts: DataFrame) -> tuple[PairModel, DataFrame]:
-    """A model of all rows of ``texts(text)``, and the counts ``(word, n)`` behind it."""
+def train(texts: DataFrame) -> tuple[WordModel, DataFrame]:
+    """The words of all rows of ``texts(text)``, and the counts ``(word, n)`` behind them."""
     counts = texts.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts, "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -176,34 +196,128 @@ def train(texts: DataFrame) -> tuple[PairModel, DataFrame]:
     words = {bytes(w): i for i, w in enumerate(top["word"])}
     words.setdefault(END, len(words))
     own = np.append(top["n"].to_numpy(float), np.zeros(len(words) - len(top)))
+    return WordModel(words, own, total, distinct), counts
+
+
+def _gather_pairs(
+    frequent: np.ndarray, shards: int, kind: pa.DataType
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to portions: a row with the place of each token's pair, and a row of pairs per shard."""
 
-    pairs = texts.mapInArrow(_count_pairs(words), "pair bigint, n bigint")
-    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pair, seen = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-    made = CountFilter(pair, seen)
-    follows = np.bincount(pair // CLASSES, made.counts(pair), CLASSES)
-    shares = np.zeros(CLASSES)
-    alone = own[: CLASSES - 1] + SMOOTH
-    shares[: len(alone)] = alone / (total + SMOOTH * (distinct + 1))
-    shares[-1] = max(1e-12, 1 - shares.sum())
-    return PairModel(words, own, shares, made, follows, total, distinct), counts
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, made = TaskContext.get().partitionId() << 32, 0
+        keys, sizes, pairs, lows, learnt = [], [], [], [], []
+
+        def portion() -> pa.RecordBatch:
+            each, first, at = np.unique(np.concatenate(pairs), return_index=True, return_inverse=True)
+            seen = np.bincount(at, np.concatenate(learnt), len(each)).astype(np.uint32)
+            shard = np.concatenate(lows)[first] % np.uint64(shards)
+            order = np.argsort(shard, kind="stable")
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order))
+            own, cuts = np.unique(shard[order], return_index=True)
+            cuts = [*cuts.tolist(), len(order)]
+            each, seen = each[order], seen[order]
+            parts = [slice(a, b) for a, b in pairwise(cuts)]
+            number = task + made
+            none = [None] * len(parts)
+            batch = pa.RecordBatch.from_arrays(
+                [
+                    pa.array([number] * (len(parts) + 1), pa.int64()),
+                    pa.array([-1 - number, *own.tolist()], pa.int64()),
+                    pa.array([None, *(packed(np.diff(each[x], prepend=np.uint64(0))) for x in parts)], pa.binary()),
+                    pa.array([None, *(packed(seen[x]) for x in parts)], pa.binary()),
+                    pa.array([[k for part in keys for k in part.to_pylist()], *none], pa.list_(kind)),
+                    pa.array([np.concatenate(sizes).astype(np.int64).tobytes(), *none], pa.binary()),
+                    pa.array([packed(place[at]), *none], pa.binary()),
+                ],
+                names=["portion", "shard", "pairs", "seen", "keys", "sizes", "places"],
+            )
+            for x in (keys, sizes, pairs, lows, learnt):
+                x.clear()
+            return batch
+
+        for batch in portions(batches, most_bytes=1_000_000):
+            now, size = hashes(as_bytes(batch.column(1)))
+            before = np.append(now[-1], now[:-1])  # the end also stands before the first word
+            spread = among(now, frequent)[1]
+            keys.append(batch.column(0))
+            sizes.append(size)
+            pairs.append(now >> HALF << HALF | before >> HALF)
+            lows.append(np.where(spread, mixed(now ^ before * FACTOR), now) & np.uint64(0xFFFFFFFF))
+            learnt.append(np.repeat(batch.column(2).to_numpy(False), size))
+            if sum(map(len, pairs)) >= PORTION:
+                yield portion()
+                made += 1
+        if pairs:
+            yield portion()
+
+    return rows
 
 
-def _score(model: PairModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _look_up(model: WordModel) -> Callable[[pa.Table], pa.Table]:
+    """Builds a shard's filter and replaces the pairs by log10 of their numerators."""
+    frequent, counts = model.hashed()
+    frequent = frequent >> HALF
+
+    def shard(rows: pa.Table) -> pa.Table:
+        values = rows["pairs"]
+        if rows["shard"][0].as_py() >= 0:
+            asked = [np.cumsum(unpacked(x, np.uint64)) for x in rows["pairs"].to_pylist()]
+            seen = np.concatenate([unpacked(x, np.uint32) for x in rows["seen"].to_pylist()])
+            pairs, at = np.unique(np.concatenate(asked), return_inverse=True)
+            seen = np.bincount(at, seen, len(pairs))
+            words, word = np.unique(pairs >> HALF, return_inverse=True)
+            own = np.bincount(word, seen, len(words))
+            place, known = among(words, frequent)
+            entries, times = np.append(pairs, words[~known]), np.append(seen, own[~known])
+            made = CountFilter(entries[times > 0], times[times > 0])
+            own = np.where(known, counts[place], made.counts(words))
+            found = np.log10(made.counts(pairs) + PRIOR * model.share(own)[word])[at].astype(np.float32)
+            parts = np.split(found, np.cumsum([len(x) for x in asked])[:-1])
+            values = pa.chunked_array([pa.array([packed(x) for x in parts], pa.binary())])
+        return rows.drop_columns(["pairs", "seen"]).append_column("values", values)
+
+    return shard
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The sum of each text of a portion."""
+    rows = rows.sort_by("shard")  # the texts come first
+    values = np.concatenate([unpacked(x, np.float32) for x in rows["values"].to_pylist()[1:]])
+    places = unpacked(rows["places"][0].as_py(), np.uint32)
+    sizes = np.frombuffer(rows["sizes"][0].as_py(), np.int64)
+    sums = np.add.reduceat(values[places].astype(float), np.cumsum(sizes) - sizes)
+    return pa.table({"row": rows["keys"][0].values, "score": sums})
+
+
+def pair_scores(texts: DataFrame, model: WordModel) -> DataFrame:
+    """``(row, score)`` per row of ``texts(row, text, learnt)``: log10 of its pairs' numerators.
+
+    Pairs are counted over the rows that are ``learnt``.
+    """
+    field = texts.schema["row"].dataType
+    kind = field.simpleString()
+    shards = max(1, math.ceil(model.total / SHARD))
+    gather = _gather_pairs(model.hashed()[0], shards, to_arrow_type(field))
+    ends = f"keys array<{kind}>, sizes binary, places binary"
+    pairs = texts.mapInArrow(gather, f"portion bigint, shard bigint, pairs binary, seen binary, {ends}")
+    found = pairs.groupBy("shard").applyInArrow(_look_up(model), f"portion bigint, shard bigint, {ends}, values binary")
+    return found.groupBy("portion").applyInArrow(_add_up, f"row {kind}, score double")
+
+
+def _score(model: WordModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Texts to a row of sums each, and a row for each further word: its count is to be joined."""
-    rare_share = math.log10(model.shares[-1])
-    start = min(model.words[END], CLASSES - 1)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, most_bytes=2_000_000):
             texts = [tokens(x) for x in as_bytes(batch.column(1))]
             sizes = np.array([len(t) for t in texts])
             cuts = np.cumsum(sizes) - sizes
-            found = model.numbers(texts)
-            now, known = classes(found), found >= 0
-            own = np.where(known, model.base(model.counts[found]), 0.0)
-            pair = model.after(_before(now, sizes, start), now)
-            pair += np.where(now == CLASSES - 1, own - rare_share, 0.0)
+            found = numbers(model.words, texts)
+            known = found >= 0
+            own = np.where(known, np.log10(model.share(model.counts[found])), 0.0)
+            pair = np.where(known, -np.log10(model.counts[found] + PRIOR), 0.0)
             seen = known & (model.counts[found] > 0)
             first = [
                 pa.array(np.add.reduceat(x, cuts)) for x in (np.ones(len(found), np.int64), seen.astype(np.int64), own, pair)
@@ -224,7 +338,7 @@ def _score(model: PairModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                     zero,
                     zero,
                     zero.cast(pa.float64()),
-                    pa.array(np.full(len(rest), -rare_share) * np.fromiter(rest.values(), float, len(rest))),
+                    zero.cast(pa.float64()),
                     pa.array([w for _, w in rest], pa.binary()),
                     pa.array(rest.values(), pa.int64()),
                 ],
@@ -246,7 +360,8 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     ignored. An empty table gives an empty result.
     """
     source = documents.select(F.col(key).alias("row"), F.col(text).alias("text"))
-    model, counts = train(source.where(~held_out("row", FOLDS)).select("text"))
+    learnt = ~held_out("row", FOLDS)
+    model, counts = train(source.where(learnt).select("text"))
     kind = documents.schema[key].dataType.simpleString()
     sums = source.mapInArrow(
         _score(model),
@@ -258,14 +373,27 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
         F.col("word").isNotNull(),
         F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTH) / all_words),
     ).otherwise(F.lit(0.0))
+    before = F.when(
+        F.col("word").isNotNull(), -F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + PRIOR)
+    ).otherwise(F.lit(0.0))
+    pairs = pair_scores(source.withColumn("learnt", learnt), model)
+    zeros = {c: F.lit(0) for c in ("n_tokens", "n_known", "base")}
     return (
         sums.join(counts, "word", "left")
+        .select(
+            "row",
+            "n_tokens",
+            (F.col("n_known") + known).alias("n_known"),
+            (F.col("base") + own).alias("base"),
+            (F.col("score") + before).alias("score"),
+        )
+        .unionByName(pairs.withColumns(zeros))
         .groupBy("row")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + known).alias("n_known"),
-            F.sum(F.col("base") + own).alias("base_score"),
-            F.sum(F.col("score") + own).alias("score"),
+            F.sum("n_known").alias("n_known"),
+            F.sum("base").alias("base_score"),
+            F.sum("score").alias("score"),
         )
         .select(
             F.col("row").alias(key),

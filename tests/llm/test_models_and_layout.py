@@ -92,6 +92,33 @@ def test_likelihood_base_is_exact_and_pairs_help(spark):
     assert sum(s for s, _ in held) > sum(b for _, b in held)
 
 
+def test_likelihood_knows_pairs_of_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "SHARD", 20_000)  # several shards
+    monkeypatch.setattr(likelihood, "KNOWN", 2_000)  # and most words beyond the frequent ones
+    rng = random.Random(7)
+    learnt = [i for i in range(4000) if zlib.crc32(str(i).encode()) % 10]
+    kept = [i for i in range(4000) if not zlib.crc32(str(i).encode()) % 10][:40]
+    pairs = {i: [rng.randrange(3000) for _ in range(20)] for i in [*learnt, *kept]}
+    texts = {i: " ".join(f"A{n} b{n + (i in kept[20:])}" for n in own) for i, own in pairs.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    words, after = Counter(), Counter()
+    for i in learnt:
+        own = likelihood.tokens(texts[i].encode())
+        words.update(own)
+        after.update(zip([own[-1], *own], own))
+    total = sum(words.values()) + 0.1 * (len(words) + 1)
+    found = {r["doc_id"]: r["score"] for r in likelihood.score_texts(docs).collect()}
+    assert len(found) == len(texts)
+    for i in texts:
+        own = likelihood.tokens(texts[i].encode())
+        exact = sum(
+            math.log10((after[a, b] + 50 * (words[b] + 0.1) / total) / (words[a] + 50))
+            for a, b in zip([own[-1], *own], own)
+        )
+        assert math.isclose(found[i], exact, rel_tol=0.1)
+    assert min(found[i] for i in kept[:20]) > max(found[i] for i in kept[20:]) + 20
+
+
 def test_classifiers_on_held_out_rows(spark):
     docs = spark.read.parquet(f"{DATA}/sf0.01/documents.parquet")
     odd = spark.createDataFrame([(10**6, None), (10**6 + 1, ""), (10**6 + 2, "12 !?")], "doc_id long, text string")
