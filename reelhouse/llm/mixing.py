@@ -4,6 +4,9 @@ Each source gets a target number of words. A document is taken once for each who
 its source fits into the target; the rest is a probability. The cube method turns these
 probabilities into yes or no: it moves them along directions that change neither the
 expected words nor the expected number of documents, until they reach 0 or 1.
+
+Documents far longer than the others of their source would stay open to the end. They are
+decided first, and the others' probabilities make up for it.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from reelhouse.workspace import stored
 
 BLOCK = 5000  # documents of a source that one task balances at a time
 LANDING = 12  # documents of a source whose choice settles what the flight leaves open
+LONG = 3  # times the mean of all shorter documents: decided before these
+LONGEST = 100  # times the mean of a source of several blocks: decided before its blocks
 TINY = 1e-9
 
 
@@ -52,6 +57,51 @@ def targets(sizes: DataFrame, weights: Sequence[float], share: float, most: floa
     )
 
 
+def choose(size: float, chance: float, spare: float, room: float, rng: random.Random) -> int:
+    """Whether to take a document when the others can give up ``spare`` words or add ``room``."""
+    over, under = size * (1 - chance) - spare, size * chance - room
+    if max(over, under) <= 0:
+        return int(rng.random() < chance)
+    return int(over < under)
+
+
+def settle(sizes: list[float], chances: list[float], rng: random.Random) -> None:
+    """Decides the documents far longer than those after them, which make up for it.
+
+    ``sizes`` fall. The sum of chances times sizes stays as it is, if the others suffice.
+    """
+    size, chance = np.array(sizes, float), np.array(chances, float)
+    after = size.sum() - np.cumsum(size)
+    for i in range(len(size) - 1):
+        if size[i] * (len(size) - 1 - i) <= LONG * after[i]:
+            break
+        rest = chance[i + 1 :]
+        spare = float(size[i + 1 :] @ rest)
+        room = float(after[i]) - spare
+        taken = choose(size[i], chance[i], spare, room, rng)
+        more = size[i] * (chance[i] - taken)  # words the others are to add
+        if more > 0:
+            rest += (1 - rest) * min(1.0, more / room if room > 0 else 1.0)
+        elif more < 0:
+            rest *= 1 - min(1.0, -more / spare if spare > 0 else 1.0)
+        chance[i] = taken
+    chances[:] = chance.tolist()
+
+
+def _longest(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Decides the longest documents of a large source; all others have one chance."""
+    rows = rows.sort_values(["size", "key"], ascending=[False, True], kind="stable")
+    rng = random.Random(zlib.crc32(repr(group).encode()))
+    left = float(rows["source_size"].iloc[0])
+    due, made = left * rows["chance"].iloc[0], []
+    for size in rows["size"].astype(float):
+        chance = min(1.0, max(0.0, due / left))
+        left -= size
+        made.append(float(choose(size, chance, chance * left, (1 - chance) * left, rng)))
+        due -= size * made[-1]
+    return rows.assign(chance=made)
+
+
 def fly(sizes: list[float], chances: list[float], rng: random.Random) -> None:
     """Moves ``chances`` in place until at most two aren't 0 or 1.
 
@@ -96,11 +146,15 @@ def _balance(last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
         rows = rows.sort_values(["size", "key"], ascending=[False, True], kind="stable")
         sizes, chances = rows["size"].astype(float).tolist(), rows["chance"].tolist()
         expected = sum(size * p for size, p in zip(sizes, chances, strict=True))
+        rng = random.Random(zlib.crc32(repr(group).encode()))
+        if last:
+            settle(sizes, chances, rng)
         # The last block keeps a few documents of all sizes back for the landing.
-        held = set(range(0, len(sizes), -(-len(sizes) // LANDING))) if last else set()
+        free = [i for i, p in enumerate(chances) if TINY < p < 1 - TINY]
+        held = set(free[:: max(1, -(-len(free) // LANDING))]) if last else set()
         flying = [i for i in range(len(sizes)) if i not in held]
         moved = [chances[i] for i in flying]
-        fly([sizes[i] for i in flying], moved, random.Random(zlib.crc32(repr(group).encode())))
+        fly([sizes[i] for i in flying], moved, rng)
         for i, p in zip(flying, moved, strict=True):
             chances[i] = p
         if last:
@@ -123,7 +177,8 @@ def mix(
 
     ``size`` is the number of words (runs without ASCII white space; null: 0). See
     :func:`targets` for the other arguments. The words taken of a source differ from its
-    target by less than a small document; ``copies`` never exceeds ``most``, rounded up.
+    target by less than a small document, unless its other documents can't make up for a
+    long one; ``copies`` never exceeds ``most``, rounded up.
     The result depends on nothing but the rows, so reruns agree.
 
     Rows with a null source form a source of their own. Repeated rows and rows with a null
@@ -149,20 +204,35 @@ def mix(
         F.floor("times").alias("whole"),
         (F.col("times") - F.floor("times")).alias("chance"),
     )
+    large = F.col("rows") > BLOCK
+    longest = large & (F.col("size") * F.col("rows") > LONGEST * F.col("source_size"))
+    first = stored(open_.where(longest).groupBy("source").applyInPandas(_longest, open_.schema), "longest")
+    gone = first.groupBy(F.col("source").alias("s")).agg(
+        F.sum("size").alias("gone"), F.sum(F.col("size") * F.col("chance")).alias("got")
+    )
+    rest = (F.col("chance") * F.col("source_size") - F.col("got")) / (F.col("source_size") - F.col("gone"))
+    chance = F.when(F.col("gone") < F.col("source_size"), F.least(F.lit(1.0), F.greatest(F.lit(0.0), rest)))
+    open_ = (
+        open_.where(~longest)
+        .join(gone, F.col("source").eqNullSafe(F.col("s")), "left")
+        .withColumn("chance", F.coalesce(chance, "chance"))
+        .select(first.columns)
+    )
+    # A source's last block has all its documents or, of a large source, some of all sizes.
+    late = ~large | (F.pmod(F.xxhash64("key", "size", F.lit("last")), F.col("rows")) < BLOCK // 2)
+    final, open_ = open_.where(late), open_.where(~late)
     largest = sources.agg(F.max("rows")).first()[0] or 0
-    done = []
-    while True:
+    settled = F.col("chance").isin(0.0, 1.0)
+    done = [first]
+    while largest > BLOCK // 2:
         blocks = F.ceil(F.col("rows") / BLOCK)
         block = F.pmod(F.xxhash64("key", "size"), blocks).alias("block")
-        last = largest <= BLOCK
-        moved = open_.groupBy("source", block).applyInPandas(_balance(last), open_.schema)
-        moved = stored(moved, "balanced")
-        settled = F.col("chance").isin(0.0, 1.0)
+        moved = stored(open_.groupBy("source", block).applyInPandas(_balance(False), open_.schema), "balanced")
         done.append(moved.where(settled))
-        if last:
-            break
         largest = 2 * math.ceil(largest / BLOCK)  # each block leaves two at most
         open_ = moved.where(~settled).withColumn("rows", 2 * blocks)
+    final = final.unionByName(open_)
+    done.append(stored(final.groupBy("source").applyInPandas(_balance(True), final.schema), "landed"))
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)

@@ -45,6 +45,20 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_makes_up_for_a_long_document(spark):
+    rng = random.Random(5)
+    rows = [("large", rng.randint(1, 60)) for _ in range(7000)] + [("large", 20_000)]
+    rows += [(f"small{n}", size) for n in range(6) for size in [4000, *(rng.randint(1, 60) for _ in range(400))]]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, n int")
+    docs = docs.withColumn("text", F.repeat(F.lit("w "), F.col("n")))
+    taken, aims = Counter(), {}
+    for r in mixing.mix(docs, most=1.7).collect():
+        taken[r["source_size"]] += r["size"] * r["copies"]
+        aims[r["source_size"]] = r["target"]
+    assert len(aims) == 7
+    assert all(abs(taken[s] - aim) <= 5 for s, aim in aims.items()), (taken, aims)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     words = Tokenizer.from_str(packing.tokenizer_file())
     texts = [None, "", "It's 7 o'clock, Élan... a.b, <|endoftext|>. x§y", "Long words. " * 900, "a b c"] * 3
