@@ -1,9 +1,9 @@
-"""Exact search for the largest inner products, with a table of distances to pivots.
+"""Exact search for the largest inner products, with tables of distances to pivots.
 
 The distances of two vectors to a pivot differ by no more than the vectors' own distance.
 So the largest such difference over many pivots bounds the distance from below, and the
-inner product from above. Candidates are evaluated from the highest bound on; those whose
-bound is under the query's current k-th score are never evaluated.
+inner product from above. Candidates are evaluated from the highest bound on, until the next
+bound is under the query's current k-th score: no later candidate can be better.
 """
 
 from __future__ import annotations
@@ -12,96 +12,97 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.shards import Best, Cells, asked_point, largest_products, squares
 from reelhouse.llm.vectors import whole_vectors
 from reelhouse.workspace import stored
 
-PIVOTS = 16
-CANDIDATES = 8192  # rows of a block
-QUERIES = 2048
-SLICE = 256  # queries of a block looked at together
+PIVOTS = 32  # of a shard
+TOGETHER = 64  # queries looked at together
+STEP = 512  # candidates of a query evaluated at once, at most
 
 
 def _integers(scale: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, found in whole_vectors(batch.column(1)):
-                values = np.floor(scale * found).astype("<i8")
+                values = np.clip(np.floor(scale * found), -(2.0**62), 2.0**62).astype("<i8")
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(at)),
                         pa.array(np.full(len(at), found.shape[1], np.int32)),
                         pa.array([v.tobytes() for v in values], pa.binary()),
+                        pa.array(squares(values)),
                     ],
-                    names=["id", "size", "vector"],
+                    names=["id", "size", "vector", "length"],
                 )
 
     return rows
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Vectors stored as bytes, as doubles if their products are exact, else as integers."""
-    found = np.frombuffer(b"".join(column.to_pylist()), "<i8").reshape(len(column), -1)
-    exact = np.abs(found).max(initial=0).astype(float) ** 2 * found.shape[1] < 2**52
-    return found.astype(float) if exact else found
+def exact_kind(queries: np.ndarray, rows: np.ndarray) -> type:
+    """The fastest type whose inner products of these vectors are exact."""
+    most = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * queries.shape[1]
+    return next((t for t, top in ((np.float32, 2**24), (np.float64, 2**52), (np.int64, 2**62)) if most < top), object)
 
 
-def best_in_block(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, pivots: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query, row, score)`` of each query's best ``k`` rows; ``ids`` ascend."""
-    def to_pivots(x: np.ndarray) -> np.ndarray:
-        return np.sqrt(((x[:, None].astype(float) - pivots[None]) ** 2).sum(axis=2))
-
-    own, theirs = to_pivots(queries), np.ascontiguousarray(to_pivots(rows).T)
-    lengths, row_lengths = ((x.astype(float) ** 2).sum(axis=1) for x in (queries, rows))
-    bound = np.zeros((len(queries), len(rows)))
-    for p in range(len(pivots)):
-        np.maximum(bound, np.abs(own[:, p, None] - theirs[p]), out=bound)
-    bound = (lengths[:, None] + row_lengths - bound**2) / 2
-    bound += 1e-9 * (lengths[:, None] + row_lengths) + 1e-6  # for rounding
-    lowest = -np.iinfo(np.int64).max
-    other = query_ids[:, None] != ids
-
-    first = min(len(rows), 4 * k)
-    start = np.argpartition(-bound, first - 1, axis=1)[:, :first]
-    seen = (queries[:, None] * rows[start]).sum(axis=2)
-    seen = np.where(np.take_along_axis(other, start, 1), seen, -np.inf)
-    level = np.partition(seen, first - k, axis=1)[:, first - k] if first > k else np.full(len(queries), -np.inf)
-
-    open_ = other & (bound >= level[:, None])
-    some = np.flatnonzero(open_.any(axis=0))
-    scores = np.where(open_[:, some], queries @ rows[some].T, 0).astype(np.int64)
-    # Equal scores: the smaller id wins, so the position breaks ties.
-    order = np.where(open_[:, some], scores * len(rows) + (len(rows) - 1 - some), lowest)
-    take = min(k, len(some))
-    if not take:
-        return (np.zeros(0, np.int64),) * 3
-    best = np.argpartition(-order, take - 1, axis=1)[:, :take]
-    query, at = np.nonzero(np.take_along_axis(order, best, 1) > lowest)
-    column = best[query, at]
-    return query, some[column], scores[query, column]
-
-
-def _search(pivots: dict[int, np.ndarray], k: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
-    def block(key: tuple, queries: pa.Table, rows: pa.Table) -> pa.Table:
-        out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 3]
-        if queries.num_rows and rows.num_rows:
-            rows = rows.sort_by("id")
-            ids, matrix = rows.column("id").to_numpy(), _matrix(rows.column("vector"))
-            query_ids, asked = queries.column("query_id").to_numpy(), _matrix(queries.column("query"))
-            for at in range(0, len(asked), SLICE):
-                part = slice(at, at + SLICE)
-                query, row, score = best_in_block(
-                    asked[part], query_ids[part], matrix, ids, pivots[key[0].as_py()], k
-                )
-                out.append((query_ids[part][query], ids[row], score))
-        columns = [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)]
-        return pa.Table.from_arrays(columns, names=["query_id", "id", "score"])
+def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Each query's inner products with rows of its own; the nearest long if beyond one."""
+    if rows.dtype == object:
+        return np.clip((queries[:, None] * rows).sum(axis=2), 1 - 2**63, 2**63 - 1).astype(np.int64)
+    return np.matmul(rows, queries[:, :, None])[:, :, 0].astype(np.int64)
+
+
+def _to_pivots(lifted: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.stack([squares(lifted - p) for p in pivots]))
+
 
-    return block
+def _build(rows: np.ndarray, ids: np.ndarray, cells: Cells) -> bytes:
+    """The rows of a shard and their distances to pivots, which are some of them."""
+    lifted = cells.lift(rows)
+    pivots = lifted[np.linspace(0, len(rows) - 1, min(PIVOTS, len(rows))).astype(int)]
+    parts = [ids.astype("<i8"), rows, pivots, _to_pivots(lifted, pivots)]
+    return b"".join([np.array([len(ids), len(pivots)], "<i8").tobytes(), *(p.tobytes() for p in parts)])
+
+
+def _read(shard: bytes, width: int) -> list[np.ndarray]:
+    count, pivots = np.frombuffer(shard, "<i8", 2)
+    out, at = [], 16
+    for kind, shape in (
+        ("<i8", (count,)), ("<i8", (count, width)), ("<f8", (pivots, width + 1)), ("<f8", (pivots, count)),
+    ):
+        size = int(np.prod(shape))
+        out.append(np.frombuffer(shard, kind, size, at).reshape(shape))
+        at += 8 * size
+    return out
+
+
+def _search(
+    shard: bytes, queries: np.ndarray, own: np.ndarray, levels: np.ndarray, cells: Cells, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, rows, pivots, theirs = _read(shard, queries.shape[1])
+    best, kind = Best(levels, k, np.int64), exact_kind(queries, rows)
+    asked, rows = queries.astype(kind), rows.astype(kind)
+    for first in range(0, len(queries), TOGETHER):
+        who = np.arange(first, min(first + TOGETHER, len(queries)))
+        distance = np.zeros((len(who), len(ids)))
+        for mine, their in zip(_to_pivots(asked_point(queries[who]), pivots), theirs, strict=True):
+            np.maximum(distance, np.abs(mine[:, None] - their), out=distance)
+        both = squares(queries[who])[:, None] + cells.longest
+        bound = (both - distance**2) / 2 + 1e-9 * both + 1e-6  # for rounding
+        order = np.argsort(-bound, axis=1)
+        bound, at, step = np.take_along_axis(bound, order, 1), 0, STEP // 8
+        while at < len(ids) and len(who):
+            open_ = bound[:, at] >= best.levels[who]
+            who, order, bound = who[open_], order[open_], bound[open_]
+            some = order[:, at : at + step]
+            score = products(asked[who], rows[some])
+            query, column = np.nonzero((score >= best.levels[who, None]) & (ids[some] != own[who, None]))
+            best.add(who[query], ids[some[query, column]], score[query, column])
+            at, step = at + step, min(2 * step, STEP)
+    return best.found()
 
 
 def nearest(
@@ -115,41 +116,14 @@ def nearest(
 
     Vectors that are null, empty or hold a null or non-finite component take no part, nor
     do rows with a null key; vectors of different dimensions aren't compared. A repeated
-    query row returns once. Repeated other rows count each. Other columns are ignored.
+    query row returns once. Repeated other rows count each. Other columns are ignored. A
+    score beyond the range of a long is given as the nearest long.
     """
     source = vectors.select(F.col(key).cast("bigint"), vector).where(F.col(key).isNotNull())
-    rows = stored(source.mapInArrow(_integers(scale), "id bigint, size int, vector binary"), "integers")
-    asking = rows.join(
-        source.where(queries).select(F.col(key).alias("id")).distinct(), "id", "left_semi"
-    ).dropDuplicates(["id"])
-    nth = F.row_number().over(Window.partitionBy("size").orderBy(F.xxhash64("id"), "id"))
-    table: dict[int, list[np.ndarray]] = {}
-    for r in rows.select("size", "vector", nth.alias("n")).where(F.col("n") <= PIVOTS).collect():
-        table.setdefault(r["size"], []).append(np.frombuffer(r["vector"], "<i8").astype(float))
-    pivots = {size: np.array(found) for size, found in table.items()}
-
-    def blocks(frame: DataFrame, size: int) -> int:
-        return max(1, -(-frame.count() // size))
-
-    row_blocks, query_blocks = blocks(rows, CANDIDATES), blocks(asking, QUERIES)
-
-    def spread(own: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(own))
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
-
-    asked = asking.withColumn("query_block", spread(query_blocks)).withColumn("row_block", every(row_blocks))
-    asked = asked.toDF("query_id", "query_size", "query", "asking_block", "asked_block")
-    known = rows.withColumn("row_block", spread(row_blocks)).withColumn("query_block", every(query_blocks))
-    found = (
-        asked.groupBy("query_size", "asking_block", "asked_block")
-        .cogroup(known.groupBy("size", "query_block", "row_block"))
-        .applyInArrow(_search(pivots, k), "query_id bigint, id bigint, score bigint")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    return best.select("query_id", "rank", F.col("id").alias(key), "score")
+    schema = "id bigint, size int, vector binary, length double"
+    rows = stored(source.mapInArrow(_integers(scale), schema), "integers")
+    asking = source.where(queries).select(F.col(key).alias("id"))
+    return largest_products(rows, asking, k, _build, _search, "<i8").withColumnRenamed("id", key)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
