@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.functions.columns import row_fingerprint
 from reelhouse.plans.ingest import silver
 from reelhouse.sources.feeds import BRIDGE_FEEDS, FEED_ORDER, FEEDS
 from reelhouse.workspace import Lakehouse
@@ -41,27 +42,6 @@ def _dangling(col: str, first: str) -> Column:
     return F.col(col).isNotNull() & (F.col(first).isNull() | (F.col(first) > F.col("file_date")))
 
 
-def _values(schema: T.StructType, parent: str = "") -> Iterator[str]:
-    """The names of all columns and of the fields inside them."""
-    for field in schema:
-        name = f"{parent}`{field.name}`"
-        yield name
-        if isinstance(field.dataType, T.StructType):
-            yield from _values(field.dataType, f"{name}.")
-
-
-def row_fingerprint(schema: T.StructType) -> list[Column]:
-    """Two independent hashes (96 bits) of a whole row, NULL positions included.
-
-    Grouping on the fingerprint instead of the row keeps long text columns out of the
-    shuffle; the NULL flag of each column and nested field is hashed too, so rows that
-    differ only in which value is NULL get different fingerprints.
-    """
-    columns = list(_values(schema))
-    parts = [F.col(c).isNull() for c in columns] + [F.col(c) for c in columns]
-    return [F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2")]
-
-
 def feed_checks(raw: DataFrame, table: str, films: DataFrame, persons: DataFrame) -> DataFrame:
     """Counts per delivery for one raw feed."""
     key = [c for c in raw.columns if c != "file_date"][0]

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.columns import text_to_id
 from reelhouse.operators.merge import merge, src, upsert
-from reelhouse.plans.ingest import run_together, shape, silver
+from reelhouse.plans.ingest import changed_partitions, run_together, shape, silver
 from reelhouse.sources.feeds import FEEDS
 from reelhouse.tables.table import ParquetTable
 from reelhouse.workspace import Lakehouse, stored
@@ -274,10 +275,9 @@ def curate(
     if not table.has_any_partition(deliveries):
         table.write_partitions(rows, cluster)
     else:
-        target = table.read().where(F.col("created_date").isin(deliveries))
-        table.write_partitions(
-            upsert(target, rows, [*key, "created_date"], null_safe=True), cluster
-        )
+        changed = F.col("created_date").isin(changed_partitions(lake, "gold", table, rows, deliveries))
+        merged = upsert(table.read().where(changed), rows.where(changed), [*key, "created_date"], null_safe=True)
+        table.write_partitions(merged, cluster)
     return table.read().groupBy("created_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -372,13 +372,14 @@ def fact_runs(
 
 
 def keys_held(table: ParquetTable, source: DataFrame) -> DataFrame:
-    """The keys of ``source`` that the stored fact holds, with their partition ``_stored_in``.
+    """The keys of ``source`` that the stored fact holds, with their partition and last delivery.
 
-    Reads only the key and partition columns of the fact. ``source`` should be a written
+    Reads only the key and bookkeeping columns of the fact. ``source`` should be a written
     table: Spark then knows its size and, if it is small, sends it to the stored keys
     instead of shuffling them.
     """
-    keys = table.read().select(*FACT_KEY, F.col("created_delivery").alias("_stored_in"))
+    stored_as = [F.col("created_delivery").alias("_stored_in"), F.col("last_delivery").alias("_stored_last")]
+    keys = table.read().select(*FACT_KEY, *stored_as)
     return keys.join(source.select(*FACT_KEY), list(FACT_KEY), "left_semi")
 
 
@@ -387,6 +388,7 @@ def merge_fact(
     deliveries: Sequence[str],
     dims: Dimensions | None = None,
     only: DataFrame | None = None,
+    fall_back: bool = False,
 ) -> DataFrame:
     """Merge deliveries, oldest first, into the accumulating film fact; return its row count.
 
@@ -396,9 +398,10 @@ def merge_fact(
     state is computed in one pass instead of one merge per delivery: each key takes
     the values of the latest delivery that produced it, and is updated if it existed
     before or was produced more than once. A key produced twice by one delivery is an
-    error, raised inside the job before anything is written. Merging a delivery that
-    already wrote a key again leaves that row as it is, so a replay changes nothing.
-    With ``only(movie_id)`` just these films are merged.
+    error, raised inside the job before anything is written. A key that a later delivery
+    wrote stays as it is, and so does one that the same delivery wrote with equal values.
+    So merging any delivery again changes nothing. With ``fall_back`` a key may return to an
+    older delivery: for corrections, which merge all deliveries of the films ``only(movie_id)``.
 
     The fact is partitioned by the delivery that created each key. Only the key
     columns of the whole fact are scanned, once; partitions holding a matched key are
@@ -453,23 +456,23 @@ def merge_fact(
     # staging the deliveries' rows also runs the ambiguity check before the fact is touched
     source = staged(source, "results_movie_source")
     held = staged(keys_held(table, source), "results_movie_held")
-    touched = [r[0] for r in held.select("_stored_in").distinct().collect()]
-    matched = source.join(held, list(FACT_KEY), "left_semi")
+    fresh = source.join(held, list(FACT_KEY), "left_anti")
+    # only a later writer, or the same one with other values, changes a stored key
+    matched = source.join(held, list(FACT_KEY)).where(F.lit(fall_back) | F.expr("_stored_last <= last_delivery"))
+    values = [*FACT_VALUES, "last_delivery"]
+    matched = matched.select(*FACT_KEY, *(F.col(c).alias(f"_new_{c}") for c in values), "_stored_in")
+    differs = reduce(or_, (~F.col(f"_new_{c}").eqNullSafe(F.col(c)) for c in values))
+    looked_at = table.partition_values(matched.select(F.col("_stored_in").alias("created_delivery")))
+    old = table.read().where(F.col("created_delivery").isin(looked_at))
+    changed = staged(old.join(matched, list(FACT_KEY)).where(differs).select(matched.columns), "results_movie_changed")
+    touched = table.partition_values(changed.select(F.col("_stored_in").alias("created_delivery")))
     if touched:
         old = table.read().where(F.col("created_delivery").isin(touched))
-        # a key written by the same delivery with the same values is a replay and stays
-        changed = src("last_delivery") != F.col("last_delivery")
-        for c in FACT_VALUES:
-            changed |= ~src(c).eqNullSafe(F.col(c))
-        update = {c: F.when(changed, src(c)).otherwise(F.col(c)) for c in FACT_VALUES}
-        update["updated_date"] = F.when(changed, today).otherwise(F.col("updated_date"))
-        update["last_delivery"] = F.when(changed, src("last_delivery")).otherwise(
-            F.col("last_delivery")
-        )
-        table.write_partitions(
-            merge(old, matched, FACT_KEY, update=update, insert=None, check=False)
-        )
-    table.append(inserted(source.join(held, list(FACT_KEY), "left_anti")), cluster)
+        changed = changed.toDF(*(c.removeprefix("_new_") for c in changed.columns)).drop("_stored_in")
+        update = {c: src(c) for c in values} | {"updated_date": today}
+        table.write_partitions(merge(old, changed, FACT_KEY, update=update, insert=None, check=False))
+    if not fresh.isEmpty():
+        table.append(inserted(fresh), cluster)
     return table.read().agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -488,7 +491,7 @@ def recurate(lake: Lakehouse, source, delivery: str, films: DataFrame) -> None:
 
     deliveries = source.deliveries()
     dims = Dimensions.as_delivered(lake, source, deliveries)
-    merge_fact(lake, deliveries, dims, films)
+    merge_fact(lake, deliveries, dims, films, fall_back=True)
     table, key = gold_table(lake, "results_movie"), list(FACT_KEY)
     supported = fact_runs(lake, deliveries, dims, films).select(*key).distinct()
     stale = table.read().join(films, "movie_id", "left_semi").join(supported, key, "left_anti")

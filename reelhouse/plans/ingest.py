@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.merge import anti_join, semi_join, upsert
 from reelhouse.sources.feeds import FEED_ORDER, FEEDS, Feed
+from reelhouse.tables.checksums import PartitionChecksums, checksums
 from reelhouse.tables.table import ParquetTable
 from reelhouse.workspace import Lakehouse
 
@@ -70,7 +71,9 @@ def ingest_feed(lake: Lakehouse, source, feed: Feed | str, deliveries: Sequence[
     if feed.full_refresh:
         # reference lists arrive whole: the newest delivery replaces the table
         latest = deliveries[-1]
-        table.replace(shape(lake, feed, source.read(feed, [latest])))
+        rows = shape(lake, feed, source.read(feed, [latest]))
+        if not (table.exists() and checksums(rows, "file_date", AUDIT) == checksums(table.read(), "file_date", AUDIT)):
+            table.replace(rows)
     else:
         upsert_rows(lake, feed, shape(lake, feed, source.read(feed, deliveries)), deliveries, whole=True)
     return table.read().groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
@@ -85,9 +88,9 @@ def upsert_rows(
 ) -> None:
     """Upsert shaped silver rows of ``deliveries`` into a growing feed's table.
 
-    Only the partitions of ``deliveries`` are read and rewritten. Rows already stored
-    with the same values keep their load time, so writing the same rows twice (a
-    replayed delivery or a re-run micro-batch) changes nothing. With ``whole`` the rows are
+    Only the partitions of ``deliveries`` are read and rewritten, and of these only those
+    whose checksum says that they hold other rows: a replayed delivery writes nothing. Rows
+    already stored with the same values keep their load time. With ``whole`` the rows are
     all that the deliveries hold: stored rows of an entity that comes again go, unless they
     come again as they are. So a corrected part or company name replaces the old one.
     """
@@ -99,6 +102,10 @@ def upsert_rows(
         # first load of these deliveries: nothing to merge with
         table.write_partitions(rows, cluster)
         return
+    deliveries = changed_partitions(lake, "silver", table, rows, deliveries)
+    if not deliveries:
+        return
+    rows = rows.where(F.col("file_date").isin(deliveries))
     target = table.read().where(F.col("file_date").isin(list(deliveries)))
     if whole and feed.entity:
         target = _without_corrected(target, rows, [*feed.entity, "file_date"], [*feed.key, "file_date"])
@@ -114,6 +121,15 @@ def upsert_rows(
     table.write_partitions(merged, cluster)
 
 
+def changed_partitions(
+    lake: Lakehouse, layer: str, table: ParquetTable, rows: DataFrame, deliveries: Sequence[str]
+) -> list[str]:
+    """The ``deliveries`` whose partition doesn't already hold exactly ``rows``, load times aside."""
+    kept = PartitionChecksums(table, lake.path("checksums", f"{layer}_{table.path.rsplit('/', 1)[-1]}"), AUDIT)
+    same = kept.unchanged(rows, deliveries)
+    return [d for d in deliveries if d not in same]
+
+
 def add_rows(lake: Lakehouse, feed: Feed | str, rows: DataFrame, deliveries: Sequence[str]) -> None:
     """Append the shaped rows of ``deliveries`` that a growing feed's table lacks.
 

@@ -65,16 +65,20 @@ class ParquetTable:
         except AnalysisException:
             return False
 
-    def has_partition(self, value) -> bool:
-        """Whether a partition holds data files, from the file listing alone."""
+    def partition_files(self, value) -> list[str]:
+        """The data files of a partition, from the file listing alone."""
         if self.partition_by is None:
             raise ValueError("the table is not partitioned")
         folder = f"{self.path}/{self.partition_by}={value}"
         try:
             df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(folder)
         except AnalysisException:
-            return False
-        return any(f.endswith(".parquet") for f in df.inputFiles())
+            return []
+        return [f for f in df.inputFiles() if f.endswith(".parquet")]
+
+    def has_partition(self, value) -> bool:
+        """Whether a partition holds data files."""
+        return bool(self.partition_files(value))
 
     def has_any_partition(self, values: Iterable) -> bool:
         """Whether any of the partitions ``values`` holds data files."""

@@ -139,3 +139,48 @@ def test_fact_semantics_on_a_hand_built_catalogue(spark):
     assert fact.where("movie_id = 2").first().company_name == "New Seven"
     counts = {r.country_name: r.total_movie for r in report(fact, "country").collect()}
     assert counts == {"Five": 4, "Six": 3}
+
+
+def data_files(lake):
+    import glob
+
+    return set(glob.glob(f"{lake.root}/silver/**/*.parquet", recursive=True)) | set(
+        glob.glob(f"{lake.root}/gold/**/*.parquet", recursive=True)
+    )
+
+
+def test_repeating_any_delivery_writes_no_data_file(spark, odd_dir):
+    import datetime as dt
+
+    from reelhouse.plans.ingest import silver
+
+    raw = RawTables(spark, odd_dir)
+    days = raw.deliveries()[-3:]
+    lake = fresh(spark, "repeated")
+    lake.run_date = dt.date(2025, 1, 1)
+    replay(lake, raw, days)
+    before, fact = data_files(lake), content(gold(lake, "results_movie"))
+    lake.run_date = dt.date(2025, 2, 2)
+    replay(lake, raw, days[-1:])
+    assert data_files(lake) == before
+    replay(lake, raw, days[:1])  # the lists return to the older delivery
+    assert content(gold(lake, "results_movie")) == fact
+    replay(lake, raw, days)
+    assert content(gold(lake, "results_movie")) == fact
+    assert {f for f in data_files(lake) ^ before if not any(f"/{x}/" in f for x in ("languages", "genres", "countries", "languages_roles"))} == set()
+    assert silver(lake, "countries").select("file_date").distinct().count() == 1
+
+
+def test_a_changed_partition_is_noticed(spark, small_dir):
+    from reelhouse.plans.ingest import ingest_feed, silver, silver_table
+
+    raw = RawTables(spark, small_dir)
+    day = raw.deliveries()[0]
+    lake = fresh(spark, "changed")
+    ingest_feed(lake, raw, "movies", [day])
+    ingest_feed(lake, raw, "movies", [day])  # keeps a checksum
+    before = content(silver(lake, "movies").drop("ingestion_date"))
+    silver_table(lake, "movies").update("movie_id % 2 = 0", {"duration_time": "-1"})
+    assert content(silver(lake, "movies").drop("ingestion_date")) != before
+    ingest_feed(lake, raw, "movies", [day])
+    assert content(silver(lake, "movies").drop("ingestion_date")) == before
