@@ -502,7 +502,8 @@ FROM (
 
 # -- the film fact after merging every delivery in date order, lists as delivered
 
-MOVIE_FACT_SQL = f"""
+# every merge of a fact key, with the values that it brought
+FACT_RUNS_SQL = f"""
 WITH f AS ({SILVER_FILMS_SQL}),
      pc AS (SELECT movieId AS movie_id, countryId AS country_id, min(file_date) AS since
             FROM raw_production_country GROUP BY movieId, countryId),
@@ -523,7 +524,9 @@ WITH f AS ({SILVER_FILMS_SQL}),
               JOIN co ON co.company_id = mc.company_id AND co.file_date <= f.file_date
        QUALIFY row_number() OVER (PARTITION BY f.movie_id, pc.country_id, mc.company_id,
                                   f.file_date ORDER BY co.file_date DESC) = 1
-     ),
+     )"""
+
+MOVIE_FACT_SQL = FACT_RUNS_SQL + """,
      last AS (
        SELECT *, count(*) OVER (PARTITION BY movie_id, country_id, company_id) AS n_runs
        FROM runs
@@ -901,7 +904,7 @@ FROM ({SILVER_FILMS_SQL}) GROUP BY file_date, year_release_date
 """
 
 
-_AS_DELIVERED = f"""
+CURATED_AS_DELIVERED_SQL = f"""
 WITH f AS ({SILVER_FILMS_SQL}),
      ml AS (SELECT DISTINCT movieId AS movie_id, languageId AS language_id, file_date
             FROM raw_movie_language),
@@ -923,22 +926,22 @@ WITH f AS ({SILVER_FILMS_SQL}),
             JOIN mg ON mg.movie_id = f.movie_id AND mg.file_date = f.file_date
             JOIN gen ON gen.genre_id = mg.genre_id AND gen.file_date = f.file_date
             WHERE f.year_release_date >= 2000),
-     cc AS (SELECT DISTINCT f.movie_id, pc.country_id, mc.company_id, co.company_name, f.file_date
+     cc AS (SELECT DISTINCT f.movie_id, pc.country_id, mc.company_id, co.company_name, f.revenue, f.file_date
             FROM f JOIN pc ON pc.movie_id = f.movie_id AND pc.file_date = f.file_date
             JOIN ctry ON ctry.country_id = pc.country_id AND ctry.file_date = f.file_date
             JOIN mc ON mc.movie_id = f.movie_id AND mc.file_date = f.file_date
             JOIN co ON co.company_id = mc.company_id AND co.file_date = f.file_date
             WHERE f.year_release_date >= 2010),
-     gr AS (SELECT DISTINCT f.file_date, f.year_release_date, gen.genre_name FROM f
+     gr AS (SELECT f.file_date, f.year_release_date, gen.genre_name, sum(f.revenue) AS total_revenue FROM f
             JOIN mg ON mg.movie_id = f.movie_id AND mg.file_date = f.file_date
             JOIN gen ON gen.genre_id = mg.genre_id AND gen.file_date = f.file_date
-            WHERE f.year_release_date >= 2015),
-     cr AS (SELECT DISTINCT f.file_date, f.year_release_date, ctry.country_name FROM f
+            WHERE f.year_release_date >= 2015 GROUP BY ALL),
+     cr AS (SELECT f.file_date, f.year_release_date, ctry.country_name, sum(f.revenue) AS total_revenue FROM f
             JOIN pc ON pc.movie_id = f.movie_id AND pc.file_date = f.file_date
             JOIN ctry ON ctry.country_id = pc.country_id AND ctry.file_date = f.file_date
-            WHERE f.year_release_date >= 2015)
+            WHERE f.year_release_date >= 2015 GROUP BY ALL)
 """
-GOLD_ROWS_PER_PARTITION_SQL = _AS_DELIVERED + f"""
+GOLD_ROWS_PER_PARTITION_SQL = CURATED_AS_DELIVERED_SQL + f"""
 SELECT 'results_movie_genre_language' AS table_name, file_date AS created_date, count(*) AS row_count
 FROM gl GROUP BY file_date
 UNION ALL

@@ -101,9 +101,10 @@ def rebuild(lake: Lakehouse, raw, databases: dict[str, str]) -> None:
     backfill(lake, raw)
 
 
-def contents(lake: Lakehouse) -> DataFrame:
+def contents(lake: Lakehouse, revenue: bool = False) -> DataFrame:
     """``(layer, table_name, delivery, row_count)`` of all tables whose files lie in the layers.
 
+    With ``revenue`` also their ``total_revenue``, NULL for tables without one.
     The tables are found by their files, so one that shouldn't be there shows up too.
     """
     parts = []
@@ -115,10 +116,10 @@ def contents(lake: Lakehouse) -> DataFrame:
         for row in files.select(F.split(inside, "/")[0].alias("name")).distinct().orderBy("name").collect():
             table = lake.spark.read.parquet(f"{root}/{row.name}")
             day = F.lit(None) if row.name == "results_movie" else F.col(date)
-            counts = table.groupBy(day.cast("string").alias("delivery")).agg(F.count(F.lit(1)).alias("row_count"))
-            parts.append(
-                counts.select(F.lit(layer).alias("layer"), F.lit(row.name).alias("table_name"), "delivery", "row_count")
-            )
+            money = [F.sum(c) for c in ("revenue", "total_revenue") if c in table.columns] or [F.lit(None)]
+            measures = [F.count(F.lit(1)).alias("row_count"), money[0].cast("double").alias("total_revenue")]
+            counts = table.groupBy(day.cast("string").alias("delivery")).agg(*measures[: 1 + revenue])
+            parts.append(counts.select(F.lit(layer).alias("layer"), F.lit(row.name).alias("table_name"), *counts.columns))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.tables.table import ParquetTable
+from reelhouse.tables.table import ParquetTable, sql_literal
 
 
 def _ident(name: str) -> str:
@@ -34,7 +34,10 @@ def new_database(spark: SparkSession, prefix: str, location: str) -> str:
 
 
 def register_external(spark: SparkSession, database: str, name: str, table: ParquetTable) -> str:
-    """Name an existing folder as an external table and recover its partitions."""
+    """Name an existing folder as an external table and recover its partitions.
+
+    Partitions emptied by a delete leave a folder without files; the catalog doesn't list them.
+    """
     full = f"`{_ident(database)}`.`{_ident(name)}`"
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
     parts = f" PARTITIONED BY (`{table.partition_by}`)" if table.partition_by else ""
@@ -42,9 +45,19 @@ def register_external(spark: SparkSession, database: str, name: str, table: Parq
     spark.sql(f"CREATE TABLE {full} ({ddl}) USING parquet{parts} LOCATION '{location}'")
     if table.partition_by:
         spark.catalog.recoverPartitions(f"{database}.{name}")
+        drop_emptied_partitions(spark, full, table)
     return f"{database}.{name}"
 
 
+def drop_emptied_partitions(spark: SparkSession, full: str, table: ParquetTable) -> None:
+    """Takes partitions without data files off an external table's list; no file is touched."""
+    listed = [r["partition"].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {full}").collect()]
+    emptied = [value for value in listed if not table.has_partition(value)]
+    if emptied:
+        specs = ", ".join(f"PARTITION (`{table.partition_by}` = {sql_literal(value)})" for value in emptied)
+        spark.sql(f"ALTER TABLE {full} DROP IF EXISTS {specs}")
+
+
 def register_location(spark: SparkSession, database: str, name: str, path: str) -> str:
     """Name existing Parquet files as a table, schema and partitions taken from the files.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _sql_literal(value: object) -> str:
+def sql_literal(value: object) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, (int, float)):
@@ -191,7 +191,7 @@ class ParquetTable:
             for value in values:
                 self.spark.sql(
                     f"INSERT OVERWRITE `{name}` PARTITION "
-                    f"(`{self.partition_by}` = {_sql_literal(value)}) SELECT {empty} WHERE false"
+                    f"(`{self.partition_by}` = {sql_literal(value)}) SELECT {empty} WHERE false"
                 )
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
