@@ -123,8 +123,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Checksums of what the formatted ``conversations`` hold, read back from the output.
 
     ``conv_id``, ``n_turns``, ``turns_sha256`` (role, line break, text, line break of each
-    turn), ``loss_chars`` and ``loss_sha256`` (all text that a model learns from), and
-    ``formatted_chars``.
+    turn), ``loss_chars`` and ``loss_sha256`` (all text that a model learns from),
+    ``formatted_chars``, and ``in_order``: whether the roles follow each other as they should.
     """
     made = format_conversations(conversations)
     learnt = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: s["text"])
@@ -132,6 +132,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         "conv_id",
         F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("formatted"),
         unescaped(F.array_join(learnt, "")).alias("learnt"),
+        "in_order",
     ).withColumn("turns", read_back(F.col("formatted")))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return read.select(
@@ -141,4 +142,5 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.char_length("learnt").cast("bigint").alias("loss_chars"),
         F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
         F.char_length("formatted").cast("bigint").alias("formatted_chars"),
+        "in_order",
     )

@@ -23,7 +23,6 @@ STRIDE = 2
 CODE = 6  # numbers that stand for a byte
 FILTERS = 24
 TOGETHER = 512  # chunks convolved at a time
-LESSON = 12  # chunks of a document that a training step looks at
 FOLDS = 5
 
 
@@ -113,12 +112,13 @@ class QualityModel:
 
 
 def _slopes(model: QualityModel, lesson: list[np.ndarray], truth: np.ndarray) -> list[np.ndarray]:
-    """The loss's gradients over a few documents, each given by some of its chunks."""
+    """The loss's gradients over a few documents, each given by all its chunks."""
     block = np.concatenate(lesson)
     owner = np.repeat(np.arange(len(lesson)), [len(c) for c in lesson])
     cuts = np.flatnonzero(np.diff(owner, prepend=-1))
     count = np.bincount(owner)
-    raw, where = model.responses(block)
+    parts = [slice(at, at + TOGETHER) for at in range(0, len(block), TOGETHER)]
+    raw, where = (np.concatenate(x) for x in zip(*(model.responses(block[p]) for p in parts), strict=True))
     best = np.maximum(raw, 0)
     mean, top = np.add.reduceat(best, cuts) / count[:, None], np.maximum.reduceat(best, cuts)
     pooled = np.hstack([mean, top, np.ones((len(lesson), 1), np.float32)])
@@ -127,16 +127,19 @@ def _slopes(model: QualityModel, lesson: list[np.ndarray], truth: np.ndarray) ->
     back = error[:, None] * model.final[None, :-1]
     slope = back[owner, :FILTERS] / count[owner, None]
     slope = (slope + back[owner, FILTERS:] * (best == top[owner])) * (raw > 0)
-    patches = model.patches(block)[np.arange(len(block))[:, None], where]  # chunk, filter, number
-    filters = np.einsum("cf,cfn->nf", slope, patches)
-    under = where[:, :, None] * STRIDE + np.arange(WIDTH)
-    seen = block[np.arange(len(block))[:, None, None], under]  # the bytes under each best response
-    onto = (slope[:, :, None] * model.filters.T[None]).reshape(-1, CODE)
-    codes = np.column_stack([np.bincount(seen.ravel(), onto[:, i], 256) for i in range(CODE)])
+    filters, codes = np.zeros_like(model.filters, float), np.zeros_like(model.codes, float)
+    for p in parts:
+        own, at = block[p], np.arange(len(block[p]))[:, None]
+        patches = model.patches(own)[at, where[p]]  # chunk, filter, number
+        filters += np.einsum("cf,cfn->nf", slope[p], patches)
+        under = where[p][:, :, None] * STRIDE + np.arange(WIDTH)
+        seen = own[at[:, :, None], under]  # the bytes under each best response
+        onto = (slope[p][:, :, None] * model.filters.T[None]).reshape(-1, CODE)
+        codes += np.column_stack([np.bincount(seen.ravel(), onto[:, i], 256) for i in range(CODE)])
     return [codes, filters, slope.sum(0), final]
 
 
-def learn(texts: list[bytes], truth: np.ndarray, steps: int = 900, size: int = 32, rate: float = 0.01) -> QualityModel:
+def learn(texts: list[bytes], truth: np.ndarray, steps: int = 900, size: int = 24, rate: float = 0.01) -> QualityModel:
     """A model fitted by Adam steps over small groups of labelled texts."""
     rng = np.random.default_rng(0)
     model = QualityModel.new(rng)
@@ -144,10 +147,7 @@ def learn(texts: list[bytes], truth: np.ndarray, steps: int = 900, size: int = 3
     first, second = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
     for step in range(1, steps + 1):
         chosen = rng.integers(0, len(texts), size)
-        lesson = []
-        for i in chosen:
-            own = chunks(texts[i])
-            lesson.append(own if len(own) <= LESSON else own[rng.choice(len(own), LESSON, replace=False)])
+        lesson = [chunks(texts[i]) for i in chosen]
         now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for p, m, v, g in zip(parts, first, second, _slopes(model, lesson, truth[chosen]), strict=True):
             m += 0.1 * (g - m)
@@ -156,22 +156,17 @@ def learn(texts: list[bytes], truth: np.ndarray, steps: int = 900, size: int = 3
     return model
 
 
-def train(texts: DataFrame, labels: DataFrame, most: int = 2000, most_bytes: int = 30_000) -> QualityModel | None:
+def train(texts: DataFrame, labels: DataFrame, most: int = 2000) -> QualityModel | None:
     """A model of ``texts(key, text)`` by ``labels(key, label)``, 0 or 1; ``None`` without rows.
 
-    Learns from about ``most`` rows of each label and at most ``most_bytes`` bytes from the
-    middle of each. The sample is small enough to be sent to the texts, which stay where they
+    Learns from the whole texts of about ``most`` rows of each label. Their keys are few enough to be sent to the texts, which stay where they
     are. A label's share among all labels is restored in the final bias.
     """
     shares = {r[0]: r[1] for r in labels.groupBy("label").count().collect()}
     if not shares:
         return None
-    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    start = F.greatest(F.lit(1), F.floor((F.length(raw) - most_bytes) / 2) + 1).cast("int")
     sample = F.broadcast(bounded_sample(labels, "label", "key", most))
-    sample = texts.join(sample, "key").select(
-        "label", F.substring(raw, start, F.lit(most_bytes)).alias("text"), "key"
-    )
+    sample = texts.join(sample, "key").select("label", "text", "key")
     rows = sample.orderBy(F.xxhash64("key"), "key").select("label", "text").toArrow()
     if not rows.num_rows:
         return None
