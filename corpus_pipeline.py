@@ -15,7 +15,7 @@ from reelhouse.llm.samples import held_out
 from reelhouse.workspace import stored
 
 
-LEAST_SURE = 0.4  # a lower probability of the best language means that it is none of those known
+NEAR_CHANCE = 1.02  # a text whose best language is hardly likelier than chance is in none of them
 
 
 def unused(docs: DataFrame, name: str) -> str:
@@ -40,16 +40,17 @@ def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents with letters whose language is among those that the labels name.
+    """Keeps documents with letters, unless no language that the labels name is likelier than chance.
 
-    Without any label, every document with letters stays. Rows are judged one by one, so null and
+    Short texts give little evidence but stay. Without any label, every document with letters stays. Rows are judged one by one, so null and
     repeated ids don't matter.
     """
     model = language.train(docs.where(~held_out("doc_id", language.FOLDS)))
     if not model.labels:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = model.column(F.col("text"))
-    return docs.where((found["label"] != language.UNKNOWN) & (found["score"] >= LEAST_SURE))
+    least = min(1.0, NEAR_CHANCE / len(model.labels))
+    return docs.where((found["label"] != language.UNKNOWN) & (found["score"] >= least))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
