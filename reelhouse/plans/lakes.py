@@ -3,7 +3,7 @@
 Many questions start from the same state ("silver after loading every delivery"), so each
 state lives in one lakehouse per raw folder and process, under a run-unique folder below
 the session's shared checkpoint folder. Its tables are built when first read: a question
-about films loads films only. When deliveries are added to the raw folder, the next call
+about films loads films only. When any raw file is added or replaced, the next call
 starts a new lakehouse. Jobs that change a table copy it into a fresh lakehouse first.
 
 * :func:`loaded` — silver holds every delivery, loaded oldest first; the full-refresh
@@ -39,8 +39,10 @@ _BUILT: dict[tuple, Lakehouse] = {}
 
 
 def _key(spark: SparkSession, kind: str, raw_dir: str) -> tuple:
-    deliveries = source(spark, raw_dir).deliveries()
-    return (shared_folder(spark), kind, os.path.abspath(raw_dir), *deliveries)
+    """What a lakehouse was built from: any change to the raw files makes another one."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{raw_dir}/raw_*.parquet")
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return (shared_folder(spark), kind, os.path.abspath(raw_dir), *map(str, state))
 
 
 def _label(kind: str, raw_dir: str) -> str:
@@ -62,7 +64,7 @@ def loaded(spark: SparkSession, raw_dir: str) -> Lakehouse:
     key = _key(spark, "loaded", raw_dir)
     lake = _BUILT.get(key)
     if lake is None:
-        lake, deliveries = fresh(spark, _label("loaded", raw_dir)), key[3:]
+        lake, deliveries = fresh(spark, _label("loaded", raw_dir)), source(spark, raw_dir).deliveries()
 
         def build(layer: str, table: str) -> None:
             if layer == "silver":
@@ -131,7 +133,7 @@ def scheduled(spark: SparkSession, raw_dir: str) -> Lakehouse:
     if lake is None:
         # silver after a backfill equals silver after loading every delivery, so the
         # loaded silver layer is shared (read-only) and only gold is built here
-        lake, deliveries = fresh(spark, _label("scheduled", raw_dir)), key[3:]
+        lake, deliveries = fresh(spark, _label("scheduled", raw_dir)), source(spark, raw_dir).deliveries()
         lake.layers["silver"] = silver.path("silver", "")
 
         def build(layer: str, table: str) -> None:

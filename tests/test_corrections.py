@@ -118,3 +118,13 @@ def test_corrected_delivery_reaches_every_table(spark, odd_dir):
         curate(weekly, name, [day], Dimensions.as_delivered(lake, raw, [day]))
         ours = gold(lake, name).where(F.col("created_date") == day)
         assert sorted(map(str, ours.collect())) == sorted(map(str, gold(weekly, name).collect()))
+
+
+def test_a_delivery_sent_again_under_its_date_is_noticed(spark, small_dir, tmp_path):
+    films = spark.read.parquet(f"{small_dir}/raw_movie.parquet")
+    path = f"{tmp_path}/raw_movie.parquet"
+    films.write.parquet(path)
+    before = jobs.total_budget_and_latest_release(spark, str(tmp_path)).first()[0]
+    films.withColumn("budget", F.col("budget") * 2).write.mode("overwrite").parquet(path)
+    spark.catalog.refreshByPath(path)
+    assert jobs.total_budget_and_latest_release(spark, str(tmp_path)).first()[0] == 2 * before
