@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans import changes, explore, reports, versions
 from reelhouse.plans.checks import delivery_checks
-from reelhouse.plans.curate import gold, gold_counts
+from reelhouse.plans.curate import gold, gold_counts, gold_table
 from reelhouse.plans.ingest import FEED_ORDER, FEEDS, silver, silver_table
 from reelhouse.plans.lakes import built, loaded, scheduled
 from reelhouse.sources.deliveries import RawTables
@@ -788,6 +788,20 @@ def published_views(spark, raw_dir):
     return other.table(names["application"]).unionByName(spark.table(names["permanent"])).distinct()
 
 
+def reopened_well_rated_films(spark, raw_dir):
+    """Well-rated rows of the film-language-genre files, declared anew and read through a session view."""
+    def build(lake):
+        table = gold_table(loaded(spark, raw_dir), "results_movie_genre_language")
+        db = catalog.new_database(spark, "reelhouse_reopened", lake.path("catalog", "reopened"))
+        return catalog.reopen_saved(spark, db, "movie_genre_language", table.path)
+
+    spark.table(built(spark, "reopened", raw_dir, build)).createOrReplaceTempView("saved_films")
+    return spark.sql("SELECT * FROM saved_films WHERE vote_average > :least", args={"least": 7.5})
+
+
+REOPENED_WELL_RATED_FILMS_SQL = f"SELECT * FROM ({GENRE_LANGUAGE_TABLE_SQL}) WHERE vote_average > 7.5"
+
+
 SILVER_ROWS_PER_DELIVERY_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, file_date, count(*) AS row_count FROM ({q}) GROUP BY file_date"
     for t, q in [

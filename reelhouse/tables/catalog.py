@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from reelhouse.tables.table import ParquetTable, sql_literal
 
@@ -74,6 +75,19 @@ def register_location(spark: SparkSession, database: str, name: str, path: str)
     return full
 
 
+def reopen_saved(spark: SparkSession, database: str, name: str, path: str) -> str:
+    """Name the files of an earlier run as a table: columns and types come from the files.
+
+    The values of a partition folder are text, as written; the files stay where they are.
+    """
+    saved = spark.read.parquet(path)
+    folders = re.findall(r"/([^/=]+)=[^/]*(?=/)", saved.inputFiles()[0])
+    text = T.StringType()
+    fields = [T.StructField(f.name, text if f.name in folders else f.dataType) for f in saved.schema]
+    table = ParquetTable(spark, path, T.StructType(fields), folders[-1] if folders else None)
+    return register_external(spark, database, name, table)
+
+
 def create_table_as(spark: SparkSession, database: str, name: str, query: DataFrame) -> DataFrame:
     """Materialise a query as a new managed table; an existing name is an error."""
     full = f"{_ident(database)}.{_ident(name)}"
