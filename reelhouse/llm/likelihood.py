@@ -2,24 +2,20 @@
 
 How often word follows word is counted over the whole corpus, rounded to steps of a log
 scale, and stored in a Bloom filter: a pair at step 3 is entered as (pair, 1), (pair, 2) and
-(pair, 3), and reading asks for one after the other until the answer is no. The filter grows
-with the pairs, so it is split into shards, and the pairs of the texts go to their shard.
+(pair, 3), and reading asks for one after the other until the answer is no.
 
 P(word | before) = (pair's count + PRIOR * P(word)) / (count of the word before + PRIOR).
-The numerator is looked up in the pair's shard. The denominator needs the count of a single
-word, which for rare words is joined, not sent around.
 
-A shard holds all pairs that end in the same rare word, so it knows that word's count too.
-Pairs that end in a frequent word are spread over all shards; every worker has these counts.
+The filter grows with the corpus, so it is a table of shards of bounded size, each with the
+exact counts of its share of the words. Texts are scored in portions: a portion asks each shard
+once for all its different words and pairs there, and adds the answers up for every text. The
+table can be kept and used for texts that weren't part of the corpus.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +30,18 @@ from reelhouse.workspace import stored
 
 FOLDS = 10
 END = b"\n"  # the token after the last word; no word contains white space
-KNOWN = 1 << 16  # frequent words whose counts every worker has
 STEP = 1.5  # ratio of neighbouring steps of the log scale
 PROBES = 4
 ROOM = 8  # bits per entry
 PRIOR = 50.0  # weight of a word's own share against the pairs seen
 SMOOTH = 0.1  # added to each word's count
-HELD = 400_000  # distinct words counted before a task passes them on
-PORTION = 2_000_000  # tokens whose pairs a task gathers before it passes them on
-SHARD = 2_000_000  # tokens of the corpus for each shard of the filter
+PORTION = 2_000_000  # tokens that a task counts or scores together
+SHARD = 32_000_000  # bytes of text for each shard of the filter
 MARK = b" \xff "  # stands for the end when tokens are hashed
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
+SPARE = np.uint64(16)  # bits of a pair's hash that aren't kept
+MODEL = "shard bigint, shards bigint, words binary, counts binary, bits binary, top int, tokens bigint, vocabulary bigint"
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -79,7 +75,7 @@ def hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def packed(values: np.ndarray) -> bytes:
     """``values`` compressed: first the lowest byte of each, then the next."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
     return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
@@ -93,320 +89,294 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 class CountFilter:
     """A Bloom filter of pairs with counts on a log scale."""
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
-        steps = self.step_of(counts)
-        self.top = int(steps.max(initial=0))
-        size = max(64, int(steps.sum()) * ROOM)
-        self.bits = np.zeros(1 << (size - 1).bit_length(), bool)
-        for step in range(1, self.top + 1):
-            for at in self._places(pairs[steps >= step], step):
-                self.bits[at] = True
+    def __init__(self, bits: np.ndarray, top: int):
+        self.bits, self.top = bits, top  # eight bits a byte; the highest step
 
-    @staticmethod
-    def step_of(counts: np.ndarray) -> np.ndarray:
-        return 1 + np.floor(np.log(np.maximum(counts, 1)) / math.log(STEP) + 1e-9).astype(np.int64)
+    @classmethod
+    def of(cls, pairs: np.ndarray, counts: np.ndarray) -> CountFilter:
+        """A filter with room for these pairs."""
+        steps = 1 + np.floor(np.log(counts) / math.log(STEP) + 1e-9).astype(np.int64)
+        size = max(64, int(steps.sum()) * ROOM)
+        made = cls(np.zeros((1 << (size - 1).bit_length()) // 8, np.uint8), int(steps.max(initial=0)))
+        bits = np.zeros(len(made.bits) * 8, bool)
+        for step in range(1, made.top + 1):
+            for at in made._places(pairs[steps >= step], step):
+                bits[at] = True
+        made.bits = np.packbits(bits, bitorder="little")
+        return made
 
     def _places(self, pairs: np.ndarray, step: int) -> Iterator[np.ndarray]:
-        x = mixed(pairs.astype(np.uint64) + np.uint64(step << 40))
+        x = mixed(pairs ^ np.uint64(step << 48))
         ahead = x >> np.uint64(17) | np.uint64(1)
         for _ in range(PROBES):
-            yield x & np.uint64(len(self.bits) - 1)
+            yield x & np.uint64(len(self.bits) * 8 - 1)
             x = x + ahead
 
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """Each pair's count, rounded to the middle of its step; 0 if it isn't in the filter."""
-        steps, asked = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
+    def steps(self, pairs: np.ndarray) -> np.ndarray:
+        """Each pair's step; 0 if it isn't in the filter."""
+        steps, asked = np.zeros(len(pairs), np.uint8), np.arange(len(pairs))
         for step in range(1, self.top + 1):
-            found = np.ones(len(asked), bool)
+            found = np.ones(len(asked), np.uint8)
             for at in self._places(pairs[asked], step):
-                found &= self.bits[at]
-            asked = asked[found]
-            steps[asked] = step
+                found &= self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)
+            asked = asked[found > 0]
             if not len(asked):
                 break
-        first = np.ceil(STEP ** np.arange(-1.0, self.top + 1) - 1e-9)  # whole count of each step
-        return np.where(steps > 0, (first[steps] + first[steps + 1] - 1) / 2, 0.0)
-
-
-@dataclass
-class WordModel:
-    """What each worker needs: the counts of frequent words and of all tokens."""
-
-    words: dict[bytes, int]  # number of each word, by falling frequency
-    counts: np.ndarray  # of these words
-    total: int  # tokens
-    distinct: int
-
-    def share(self, counts: np.ndarray) -> np.ndarray:
-        """A word's own smoothed share."""
-        return (counts + SMOOTH) / (self.total + SMOOTH * (self.distinct + 1))
-
-    def hashed(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the frequent words, rising, and their counts."""
-        words = [w for w in self.words if w != END]
-        found = hashes([b" ".join(words)])[0]
-        counts = self.counts[[self.words[w] for w in [*words, END]]]
-        order = np.argsort(found)
-        return found[order], counts[order]
-
-
-def numbers(words: dict[bytes, int], texts: list[list[bytes]]) -> np.ndarray:
-    """The number of each token of ``texts`` in a row, or -1."""
-    count = sum(map(len, texts))
-    return np.fromiter((words.get(w, -1) for w in chain.from_iterable(texts)), np.int64, count)
-
-
-def among(values: np.ndarray, rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value stands in ``rising``, and whether it does."""
-    at = np.minimum(np.searchsorted(rising, values), len(rising) - 1)
-    return at, rising[at] == values
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-
-    def table() -> pa.RecordBatch:
-        made = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
-        counts.clear()
-        return pa.RecordBatch.from_arrays(made, names=["word", "n"])
-
-    for batch in portions(batches, 0):
-        for text in as_bytes(batch.column(0)):
-            counts.update(tokens(text))
-        if len(counts) > HELD:
-            yield table()
-    yield table()
-
-
-def train(texts: DataFrame) -> tuple[WordModel, DataFrame]:
-    """The words of all rows of ``texts(text)``, and the counts ``(word, n)`` behind them."""
-    counts = texts.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # The lowest count of which KNOWN words at most reach it, on a fine log scale.
-    level = F.floor(F.log("n") * 20)
-    left, least = KNOWN, math.inf
-    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        left -= r["count"]
-        if left < 0:
-            break
-        least = r["level"]
-    top = counts.where((level >= least) | (F.col("word") == F.lit(END))).toPandas()
-    top = top.sort_values(["n", "word"], ascending=[False, True])
-    words = {bytes(w): i for i, w in enumerate(top["word"])}
-    words.setdefault(END, len(words))
-    own = np.append(top["n"].to_numpy(float), np.zeros(len(words) - len(top)))
-    return WordModel(words, own, total, distinct), counts
-
-
-def _gather_pairs(
-    frequent: np.ndarray, shards: int, kind: pa.DataType
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Texts to portions: a row with the place of each token's pair, and a row of pairs per shard."""
+            steps[asked] = step
+        return steps
+
+
+def middles(top: int) -> np.ndarray:
+    """The count that each step up to ``top`` stands for: the middle of its whole numbers."""
+    first = np.ceil(STEP ** np.arange(-1.0, top + 1) - 1e-9)
+    return np.append(0.0, (first[1:-1] + first[2:] - 1) / 2)
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, rising, and the place of each value among them."""
+    order = np.argsort(values)
+    ranked = values[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])[: len(values)]
+    place = np.empty(len(values), np.uint32)
+    place[order] = np.cumsum(new) - 1
+    return ranked[new], place
+
+
+def pairs_of(tokens_: np.ndarray) -> np.ndarray:
+    """A 48-bit hash of each token with the one before; the end also stands before a first word."""
+    before = np.append(tokens_[-1], tokens_[:-1])
+    return mixed(tokens_ ^ before * FACTOR) >> SPARE
+
+
+def by_shard(words: np.ndarray, pairs: np.ndarray, shards: int) -> Iterator[tuple[int, slice, slice]]:
+    """The shards that rising ``words`` and ``pairs`` belong to: each has its range of hashes."""
+    homes = [(x >> HALF) * np.uint64(shards) >> HALF for x in (words, pairs << SPARE)]
+    own = np.union1d(*homes)
+    cuts = [np.searchsorted(home, own, side).tolist() for home in homes for side in ("left", "right")]
+    for shard, a, b, c, d in zip(own.tolist(), *cuts, strict=True):
+        yield shard, slice(a, b), slice(c, d)
+
+
+def rising(values: np.ndarray) -> bytes:
+    """Rising numbers, packed by their differences."""
+    return packed(np.diff(values, prepend=np.uint64(0)))
+
+
+def joined(column: pa.ChunkedArray) -> tuple[np.ndarray, list[int]]:
+    """The numbers that :func:`rising` packed in each row, in a row, and where rows after the first start."""
+    parts = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in column.to_pylist()]
+    return np.concatenate(parts), np.cumsum([len(x) for x in parts])[:-1].tolist()
+
+
+def _gathered(
+    batches: Iterator[pa.RecordBatch], column: int
+) -> Iterator[tuple[list[pa.RecordBatch], np.ndarray, np.ndarray]]:
+    """Portions of texts: their rows, each text's number of tokens, and the tokens' hashes."""
+    rows, sizes, found, count = [], [], [], 0
+    for batch in portions(batches, column, most_bytes=1_000_000):
+        now, size = hashes(as_bytes(batch.column(column)))
+        rows.append(batch.select([0]))
+        sizes.append(size)
+        found.append(now)
+        count += len(now)
+        if count >= PORTION:
+            yield rows, np.concatenate(sizes), np.concatenate(found)
+            rows, sizes, found, count = [], [], [], 0
+    if found:
+        yield rows, np.concatenate(sizes), np.concatenate(found)
+
+
+def _count(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to the counts of their words and pairs, a row per portion and shard."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, made = TaskContext.get().partitionId() << 32, 0
-        keys, sizes, pairs, lows, learnt = [], [], [], [], []
-
-        def portion() -> pa.RecordBatch:
-            each, first, at = np.unique(np.concatenate(pairs), return_index=True, return_inverse=True)
-            seen = np.bincount(at, np.concatenate(learnt), len(each)).astype(np.uint32)
-            shard = np.concatenate(lows)[first] % np.uint64(shards)
-            order = np.argsort(shard, kind="stable")
-            place = np.empty(len(order), np.uint32)
-            place[order] = np.arange(len(order))
-            own, cuts = np.unique(shard[order], return_index=True)
-            cuts = [*cuts.tolist(), len(order)]
-            each, seen = each[order], seen[order]
-            parts = [slice(a, b) for a, b in pairwise(cuts)]
-            number = task + made
-            none = [None] * len(parts)
-            batch = pa.RecordBatch.from_arrays(
-                [
-                    pa.array([number] * (len(parts) + 1), pa.int64()),
-                    pa.array([-1 - number, *own.tolist()], pa.int64()),
-                    pa.array([None, *(packed(np.diff(each[x], prepend=np.uint64(0))) for x in parts)], pa.binary()),
-                    pa.array([None, *(packed(seen[x]) for x in parts)], pa.binary()),
-                    pa.array([[k for part in keys for k in part.to_pylist()], *none], pa.list_(kind)),
-                    pa.array([np.concatenate(sizes).astype(np.int64).tobytes(), *none], pa.binary()),
-                    pa.array([packed(place[at]), *none], pa.binary()),
-                ],
-                names=["portion", "shard", "pairs", "seen", "keys", "sizes", "places"],
-            )
-            for x in (keys, sizes, pairs, lows, learnt):
-                x.clear()
-            return batch
-
-        for batch in portions(batches, most_bytes=1_000_000):
-            now, size = hashes(as_bytes(batch.column(1)))
-            before = np.append(now[-1], now[:-1])  # the end also stands before the first word
-            spread = among(now, frequent)[1]
-            keys.append(batch.column(0))
-            sizes.append(size)
-            pairs.append(now >> HALF << HALF | before >> HALF)
-            lows.append(np.where(spread, mixed(now ^ before * FACTOR), now) & np.uint64(0xFFFFFFFF))
-            learnt.append(np.repeat(batch.column(2).to_numpy(False), size))
-            if sum(map(len, pairs)) >= PORTION:
-                yield portion()
-                made += 1
-        if pairs:
-            yield portion()
+        for _, _, now in _gathered(batches, 0):
+            (words, word), (pairs, pair) = distinct(now), distinct(pairs_of(now))
+            times, seen = (np.bincount(x).astype(np.uint32) for x in (word, pair))
+            out = [
+                (shard, rising(words[w]), packed(times[w]), rising(pairs[p]), packed(seen[p]))
+                for shard, w, p in by_shard(words, pairs, shards)
+            ]
+            kinds = [pa.int64(), *[pa.binary()] * 4]
+            made = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(made, names=["shard", "words", "times", "pairs", "seen"])
 
     return rows
 
 
-def _look_up(model: WordModel) -> Callable[[pa.Table], pa.Table]:
-    """Builds a shard's filter and replaces the pairs by log10 of their numerators."""
-    frequent, counts = model.hashed()
-    frequent = frequent >> HALF
+def _build(shards: int) -> Callable[[pa.Table], pa.Table]:
+    """Adds up the counts of a shard and enters its pairs into a filter."""
+
+    def added(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        each, place = distinct(joined(keys)[0])
+        times = np.concatenate([unpacked(x, np.uint32) for x in counts.to_pylist()])
+        return each, np.bincount(place, times, len(each)).astype(np.int64)
 
     def shard(rows: pa.Table) -> pa.Table:
-        values = rows["pairs"]
-        if rows["shard"][0].as_py() >= 0:
-            asked = [np.cumsum(unpacked(x, np.uint64)) for x in rows["pairs"].to_pylist()]
-            seen = np.concatenate([unpacked(x, np.uint32) for x in rows["seen"].to_pylist()])
-            pairs, at = np.unique(np.concatenate(asked), return_inverse=True)
-            seen = np.bincount(at, seen, len(pairs))
-            words, word = np.unique(pairs >> HALF, return_inverse=True)
-            own = np.bincount(word, seen, len(words))
-            place, known = among(words, frequent)
-            entries, times = np.append(pairs, words[~known]), np.append(seen, own[~known])
-            made = CountFilter(entries[times > 0], times[times > 0])
-            own = np.where(known, counts[place], made.counts(words))
-            found = np.log10(made.counts(pairs) + PRIOR * model.share(own)[word])[at].astype(np.float32)
-            parts = np.split(found, np.cumsum([len(x) for x in asked])[:-1])
-            values = pa.chunked_array([pa.array([packed(x) for x in parts], pa.binary())])
-        return rows.drop_columns(["pairs", "seen"]).append_column("values", values)
+        words, times = added(rows["words"], rows["times"])
+        made = CountFilter.of(*added(rows["pairs"], rows["seen"]))
+        return pa.table(
+            {
+                "shard": rows["shard"][:1],
+                "shards": pa.array([shards], pa.int64()),
+                "words": pa.array([rising(words)], pa.binary()),
+                "counts": pa.array([packed(times)], pa.binary()),
+                "bits": pa.array([made.bits.tobytes()], pa.binary()),
+                "top": pa.array([made.top], pa.int32()),
+                "tokens": pa.array([int(times.sum())], pa.int64()),
+                "vocabulary": pa.array([len(words)], pa.int64()),
+            }
+        )
 
     return shard
 
 
-def _add_up(rows: pa.Table) -> pa.Table:
-    """The sum of each text of a portion."""
-    rows = rows.sort_by("shard")  # the texts come first
-    values = np.concatenate([unpacked(x, np.float32) for x in rows["values"].to_pylist()[1:]])
-    places = unpacked(rows["places"][0].as_py(), np.uint32)
-    sizes = np.frombuffer(rows["sizes"][0].as_py(), np.int64)
-    sums = np.add.reduceat(values[places].astype(float), np.cumsum(sizes) - sizes)
-    return pa.table({"row": rows["keys"][0].values, "score": sums})
+def _shards(texts: DataFrame) -> int:
+    """Shards for a corpus of the size of ``texts(text)``."""
+    return max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD))
 
 
-def pair_scores(texts: DataFrame, model: WordModel) -> DataFrame:
-    """``(row, score)`` per row of ``texts(row, text, learnt)``: log10 of its pairs' numerators.
+def learn(texts: DataFrame) -> DataFrame:
+    """The model of all rows of ``texts(text)``: a written table with one row per shard.
 
-    Pairs are counted over the rows that are ``learnt``.
+    Null and empty texts count as an end token each. No rows give an empty model, under which
+    every word is unknown.
     """
-    field = texts.schema["row"].dataType
-    kind = field.simpleString()
-    shards = max(1, math.ceil(model.total / SHARD))
-    gather = _gather_pairs(model.hashed()[0], shards, to_arrow_type(field))
-    ends = f"keys array<{kind}>, sizes binary, places binary"
-    pairs = texts.mapInArrow(gather, f"portion bigint, shard bigint, pairs binary, seen binary, {ends}")
-    found = pairs.groupBy("shard").applyInArrow(_look_up(model), f"portion bigint, shard bigint, {ends}, values binary")
-    return found.groupBy("portion").applyInArrow(_add_up, f"row {kind}, score double")
+    shards = _shards(texts)
+    counts = texts.mapInArrow(_count(shards), "shard bigint, words binary, times binary, pairs binary, seen binary")
+    return stored(counts.groupBy("shard").applyInArrow(_build(shards), MODEL), "pair-filter")
 
 
-def _score(model: WordModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Texts to a row of sums each, and a row for each further word: its count is to be joined."""
+def _ask(shards: int, blocks: int, kind: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to portions: a row that keeps the texts' tokens, and a row for each shard that is asked."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, most_bytes=2_000_000):
-            texts = [tokens(x) for x in as_bytes(batch.column(1))]
-            sizes = np.array([len(t) for t in texts])
-            cuts = np.cumsum(sizes) - sizes
-            found = numbers(model.words, texts)
-            known = found >= 0
-            own = np.where(known, np.log10(model.share(model.counts[found])), 0.0)
-            pair = np.where(known, -np.log10(model.counts[found] + PRIOR), 0.0)
-            seen = known & (model.counts[found] > 0)
-            first = [
-                pa.array(np.add.reduceat(x, cuts)) for x in (np.ones(len(found), np.int64), seen.astype(np.int64), own, pair)
-            ]
-            rest, owner = Counter(), np.repeat(np.arange(len(texts)), sizes)
-            every = list(chain.from_iterable(texts))
-            rest.update((int(owner[i]), every[i]) for i in np.flatnonzero(~known))
-            at = pa.array([i for i, _ in rest], pa.int64())
-            none = pa.nulls(len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *first, none.cast(pa.binary()), none.cast(pa.int64())],
-                names=["row", "n_tokens", "n_known", "base", "score", "word", "times"],
-            )
-            zero = pa.array(np.zeros(len(rest), np.int64))
+        for number, (some, sizes, now) in enumerate(_gathered(batches, 1), TaskContext.get().partitionId() << 32):
+            (words, word), pairs = distinct(now), distinct(pairs_of(now))[0]
+            asked = [(s, rising(words[w]), rising(pairs[p])) for s, w, p in by_shard(words, pairs, shards)]
+            own, part_words, part_pairs = zip((-1 - number, rising(words), None), *asked, strict=True)
+            none = [None] * len(asked)
+            keys = [k for batch in some for k in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(at),
-                    zero,
-                    zero,
-                    zero.cast(pa.float64()),
-                    zero.cast(pa.float64()),
-                    pa.array([w for _, w in rest], pa.binary()),
-                    pa.array(rest.values(), pa.int64()),
+                    pa.array([number] * len(own), pa.int64()),
+                    pa.array(own, pa.int64()),
+                    pa.array([number % blocks] * len(own), pa.int64()),
+                    pa.array(part_words, pa.binary()),
+                    pa.array(part_pairs, pa.binary()),
+                    pa.array([keys, *none], pa.list_(kind)),
+                    pa.array([packed(sizes.astype(np.int64)), *none], pa.binary()),
+                    pa.array([packed(word), *none], pa.binary()),
                 ],
-                names=["row", "n_tokens", "n_known", "base", "score", "word", "times"],
+                names=["portion", "shard", "block", "words", "pairs", "keys", "sizes", "places"],
             )
 
     return rows
 
 
-def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, held_out, n_tokens, n_known, train_tokens, base_score, score)`` per key.
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """Replaces the words that a shard is asked for by their counts, the pairs by their steps."""
+    if asked.num_rows and asked["shard"][0].as_py() >= 0:
+        (words, ends), (pairs, cuts) = joined(asked["words"]), joined(asked["pairs"])
+        counts, steps = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.uint8)
+        if model.num_rows:
+            own = model.to_pylist()[0]
+            known = np.cumsum(unpacked(own["words"], np.uint64), dtype=np.uint64)
+            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            if len(known):
+                counts = np.where(known[at] == words, unpacked(own["counts"], np.int64)[at], 0)
+            steps = CountFilter(np.frombuffer(own["bits"], np.uint8), own["top"]).steps(pairs)
+        for name, values, parts in (("words", counts, ends), ("pairs", steps, cuts)):
+            made = pa.array([packed(x) for x in np.split(values, parts)], pa.binary())
+            asked = asked.set_column(asked.schema.get_field_index(name), name, made)
+    return asked.drop_columns(["block"])
+
+
+def _add_up(total: int, vocabulary: int) -> Callable[[pa.Table], pa.Table]:
+    """The sums of each text of a portion, from the answers of all shards."""
+
+    def portion(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("shard")  # the texts come first, then words and pairs in their order
+        texts, answers = rows.slice(0, 1).to_pylist()[0], rows.slice(1)
+        place, sizes = unpacked(texts["places"], np.uint32), unpacked(texts["sizes"], np.int64)
+        words = np.cumsum(unpacked(texts["words"], np.uint64), dtype=np.uint64)
+        pair = distinct(pairs_of(words[place]))[1]
+        counts = np.concatenate([unpacked(x, np.int64) for x in answers["words"].to_pylist()])
+        steps = np.concatenate([unpacked(x, np.uint8) for x in answers["pairs"].to_pylist()])
+        share = (counts + SMOOTH) / (total + SMOOTH * (vocabulary + 1))
+        seen = middles(int(steps.max()))[steps]
+        # Each token of a text is once the word before, so its count can be taken off in its own place.
+        score = np.log10(seen[pair] + PRIOR * share[place]) - np.log10(counts + PRIOR)[place]
+        starts = np.cumsum(sizes) - sizes
+        return pa.table(
+            {
+                "row": rows["keys"].slice(0, 1).combine_chunks().flatten(),
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat((counts > 0).astype(np.int64)[place], starts),
+                "base_score": np.add.reduceat(np.log10(share)[place], starts),
+                "score": np.add.reduceat(score, starts),
+            }
+        )
+
+    return portion
+
+
+def score(documents: DataFrame, model: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(key, n_tokens, n_known, train_tokens, base_score, score)`` per key, by a model of :func:`learn`.
 
-    ``n_known`` counts tokens that occur in training, ``train_tokens`` all tokens there. A
-    tenth of the keys is held out. ``base_score`` is the log10 probability of the text if
-    words were drawn one by one, ``score`` that of the pair model.
+    ``n_known`` counts tokens that the model has met, ``train_tokens`` all tokens it was made
+    from. ``base_score`` is the log10 probability of the text if words were drawn one by one,
+    ``score`` that of the pair model.
 
     A null or empty text is the end token alone. Rows that share a key return as one, with
-    their sums; so do rows with a null key, which count as training rows. Other columns are
-    ignored. An empty table gives an empty result.
+    their sums; so do rows with a null key. Other columns are ignored. An empty table gives an
+    empty result.
     """
     source = documents.select(F.col(key).alias("row"), F.col(text).alias("text"))
-    learnt = ~held_out("row", FOLDS)
-    model, counts = train(source.where(learnt).select("text"))
-    kind = documents.schema[key].dataType.simpleString()
-    sums = source.mapInArrow(
-        _score(model),
-        f"row {kind}, n_tokens bigint, n_known bigint, base double, score double, word binary, times bigint",
+    sizes = model.agg(F.max("shards"), F.sum("tokens"), F.sum("vocabulary")).first()
+    shards, total, vocabulary = (x or 0 for x in sizes)
+    shards = max(1, shards)
+    blocks = math.ceil(_shards(source) / shards)  # more texts than the model was made from: shards are copied
+    field = source.schema["row"].dataType
+    kept = f"keys array<{field.simpleString()}>, sizes binary, places binary"
+    asked = source.mapInArrow(
+        _ask(shards, blocks, to_arrow_type(field)),
+        f"portion bigint, shard bigint, block bigint, words binary, pairs binary, {kept}",
+    )
+    copies = model.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    answers = (
+        asked.groupBy("shard", "block")
+        .cogroup(copies.groupBy("shard", "block"))
+        .applyInArrow(_answer, f"portion bigint, shard bigint, words binary, pairs binary, {kept}")
+    )
+    sums = "n_tokens bigint, n_known bigint, base_score double, score double"
+    found = answers.groupBy("portion").applyInArrow(
+        _add_up(total, vocabulary), f"row {field.simpleString()}, {sums}"
     )
-    all_words = F.lit(float(model.total + SMOOTH * (model.distinct + 1)))
-    known = F.when(F.col("word").isNotNull() & F.col("n").isNotNull(), F.col("times")).otherwise(F.lit(0))
-    own = F.when(
-        F.col("word").isNotNull(),
-        F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTH) / all_words),
-    ).otherwise(F.lit(0.0))
-    before = F.when(
-        F.col("word").isNotNull(), -F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + PRIOR)
-    ).otherwise(F.lit(0.0))
-    pairs = pair_scores(source.withColumn("learnt", learnt), model)
-    zeros = {c: F.lit(0) for c in ("n_tokens", "n_known", "base")}
     return (
-        sums.join(counts, "word", "left")
-        .select(
-            "row",
-            "n_tokens",
-            (F.col("n_known") + known).alias("n_known"),
-            (F.col("base") + own).alias("base"),
-            (F.col("score") + before).alias("score"),
-        )
-        .unionByName(pairs.withColumns(zeros))
-        .groupBy("row")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum("n_known").alias("n_known"),
-            F.sum("base").alias("base_score"),
-            F.sum("score").alias("score"),
-        )
+        found.groupBy("row")
+        .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
         .select(
             F.col("row").alias(key),
-            held_out("row", FOLDS).alias("held_out"),
             "n_tokens",
             "n_known",
-            F.lit(model.total).cast("bigint").alias("train_tokens"),
+            F.lit(total).cast("bigint").alias("train_tokens"),
             "base_score",
             "score",
         )
     )
 
 
+def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """:func:`score` of all ``documents`` by a model of nine tenths of them, with ``held_out`` for the others.
+
+    Which are held out depends on the key; rows with a null key count as training rows.
+    """
+    learnt = documents.where(~held_out(key, FOLDS)).select(F.col(text).alias("text"))
+    scored = score(documents, learn(learnt), key, text)
+    return scored.select(key, held_out(key, FOLDS).alias("held_out"), *scored.columns[1:])
+
+
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model of the documents not held out.
 

@@ -107,8 +107,7 @@ def test_likelihood_base_is_exact_and_pairs_help(spark):
 
 
 def test_likelihood_knows_pairs_of_rare_words(spark, monkeypatch):
-    monkeypatch.setattr(likelihood, "SHARD", 20_000)  # several shards
-    monkeypatch.setattr(likelihood, "KNOWN", 2_000)  # and most words beyond the frequent ones
+    monkeypatch.setattr(likelihood, "SHARD", 100_000)  # several shards
     rng = random.Random(7)
     learnt = [i for i in range(4000) if zlib.crc32(str(i).encode()) % 10]
     kept = [i for i in range(4000) if not zlib.crc32(str(i).encode()) % 10][:40]
@@ -133,6 +132,24 @@ def test_likelihood_knows_pairs_of_rare_words(spark, monkeypatch):
     assert min(found[i] for i in kept[:20]) > max(found[i] for i in kept[20:]) + 20
 
 
+def test_kept_pair_model_scores_new_texts(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "SHARD", 2_000)  # more new text than learnt: several copies of each shard
+    corpus = spark.createDataFrame([("the cat sat on the mat",)] * 200 + [(None,)], "text string")
+    model = likelihood.learn(corpus)
+    texts = [(1, "The cat sat", "x"), (1, "on", "x"), (2, "mat the on", "x"), (3, None, "x"), (None, "dog", "x")]
+    texts.append((4, "the cat sat on the mat", "x"))
+    texts += [(i, "the cat sat on the mat " * 9, "x") for i in range(10, 100)]
+    found = {r["id"]: r for r in likelihood.score(
+        spark.createDataFrame(texts, "id int, body string, score string"), model, "id", "body").collect()}
+    assert len(found) == 95 and {r["train_tokens"] for r in found.values()} == {1401}
+    assert [(found[i]["n_tokens"], found[i]["n_known"]) for i in (1, 2, 3, None)] == [(6, 6), (4, 4), (1, 1), (2, 1)]
+    assert found[4]["score"] > found[4]["base_score"] + 1 and found[2]["score"] < found[2]["base_score"]
+    assert math.isclose(found[3]["base_score"], math.log10(201.1 / (1401 + 0.1 * 7)))
+    nothing = likelihood.learn(corpus.limit(0))
+    assert likelihood.score(corpus.limit(0).withColumn("doc_id", F.lit(1)), model).count() == 0
+    assert {r["n_known"] for r in likelihood.score(corpus.withColumn("doc_id", F.lit(1)), nothing).collect()} == {0}
+
+
 def test_classifiers_on_held_out_rows(spark):
     docs = spark.read.parquet(f"{DATA}/sf0.01/documents.parquet")
     odd = spark.createDataFrame([(10**6, None), (10**6 + 1, ""), (10**6 + 2, "12 !?")], "doc_id long, text string")
