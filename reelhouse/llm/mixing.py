@@ -203,7 +203,7 @@ def mix(
         "key", "source", "size", "source_size", "target", "rows",
         F.floor("times").alias("whole"),
         (F.col("times") - F.floor("times")).alias("chance"),
-    )
+    )
     large = F.col("rows") > BLOCK
     longest = large & (F.col("size") * F.col("rows") > LONGEST * F.col("source_size"))
     first = stored(open_.where(longest).groupBy("source").applyInPandas(_longest, open_.schema), "longest")

@@ -72,7 +72,7 @@ def _read(shard: bytes, width: int) -> list[np.ndarray]:
     out, at = [], 16
     for kind, shape in (
         ("<i8", (count,)), ("<i8", (count, width)), ("<f8", (pivots, width + 1)), ("<f8", (pivots, count)),
-    ):
+    ):
         size = int(np.prod(shape))
         out.append(np.frombuffer(shard, kind, size, at).reshape(shape))
         at += 8 * size

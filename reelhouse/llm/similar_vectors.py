@@ -197,7 +197,7 @@ def linked_vectors(
     )
     members = clean.join(groups, "vector").groupBy("id").agg(
         F.max("n_links").alias("n_links"), F.min("component").alias("component")
-    )
+    )
     return (
         source.select("id")
         .join(members, "id", "left")
