@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from reelhouse.functions.columns import INTEGER_TEXT, text_to_id
 from reelhouse.plans.lakes import fresh, source
 from reelhouse.sources.feeds import FEEDS
+from reelhouse.tables.checksums import checksums
 from reelhouse.tables.table import ParquetTable
 from reelhouse.workspace import Lakehouse
 
@@ -57,7 +58,8 @@ def hold_links(lake: Lakehouse, raw, deliveries: Sequence[str]) -> DataFrame:
 
     ``raw`` gives the raw feeds. Links held earlier are looked at again together with the
     new ones, so a link is released by the first delivery after which both its ids are
-    known. Returns the table of held links; a repeated run leaves it as it is.
+    known. Returns the table of held links. Only deliveries whose links changed are written
+    anew, so a repeated run leaves the files as they are.
     """
     deliveries = sorted(deliveries)
     table = held_table(lake)
@@ -98,7 +100,14 @@ def hold_links(lake: Lakehouse, raw, deliveries: Sequence[str]) -> DataFrame:
         )
 
     rows = reduce(DataFrame.unionByName, map(checked, LINKS))
-    table.replace(rows, reads_self=stored is not None)
+    if stored is None:
+        table.replace(rows)
+        return table.read()
+    rows = table.stage(rows)
+    old, new = (checksums(x, "file_date") for x in (table.read(), rows))
+    changed = [d for d in old.keys() | new.keys() if old.get(d) != new.get(d)]
+    if changed:
+        table.replace_partitions(rows, changed)
     return table.read()
 
 

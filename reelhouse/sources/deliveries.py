@@ -65,7 +65,9 @@ class BronzeFolders:
         )
 
     def deliveries(self, raw_table: str = "raw_movie") -> list[str]:
-        """Delivery dates present, oldest first."""
+        """Delivery dates present, oldest first, from the paths of the feed's files alone."""
         feed = next(f for f in FEEDS.values() if f.raw_table == raw_table)
-        rows = self.read(feed).select("file_date").distinct().collect()
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        date = F.regexp_extract("path", DATE_IN_PATH, 1)
+        rows = files.load(f"{self.root}/*/{feed.file}").select(date).distinct().collect()
         return sorted(r[0] for r in rows if r[0])

@@ -17,3 +17,5 @@ def test_week_by_week_and_again(spark, odd_dir):
     for part in (days[:3], days[3:-1], days[-1:], days[1:2]):
         found = quarantine.hold_links(lake, raw, part)
     compare.assert_same_bag(found, compare.duck(odd_dir), quarantine.HELD_LINKS_SQL)
+    files = set(found.inputFiles())
+    assert set(quarantine.hold_links(lake, raw, days[-1:]).inputFiles()) == files
