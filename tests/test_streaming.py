@@ -2,10 +2,12 @@
 
 import os
 
-from reelhouse.plans.ingest import ingest_feed, silver
+from reelhouse.plans.ingest import add_rows, ingest_feed, shape, silver
 from reelhouse.plans.lakes import fresh
 from reelhouse.sources.deliveries import BronzeFolders
+from reelhouse.sources.feeds import FEEDS
 from reelhouse.streaming.ingest_stream import catch_up, landing_stream
+from reelhouse.tables.table import ParquetTable
 
 HEADER = ("movieId,title,budget,homePage,overview,popularity,yearReleaseDate,releaseDate,"
           "revenue,durationTime,movieStatus,tagline,voteAverage,voteCount\n")
@@ -60,3 +62,18 @@ def test_a_second_micro_batch_leaves_stored_files_alone(spark, tmp_path):
     got = {(r.movie_id, r.company_id) for r in silver(lake, "movies_companies").collect()}
     assert got == {(1, "7"), (2, ""), (3, None), (3, "8")}
     assert silver(lake, "movies_companies").count() == 4
+
+
+def test_stored_rows_stay_off_the_driver_when_a_part_is_added(spark, monkeypatch):
+    lake, plans, append = fresh(spark, "parts"), [], ParquetTable.append
+
+    def planned(table, rows, cluster_by=None):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(table, rows, cluster_by)
+
+    monkeypatch.setattr(ParquetTable, "append", planned)
+    for first in (0, 5):  # made-up links for the test
+        raw = spark.range(first, first + 10).selectExpr("id AS movieId", "1L AS genreId", "'2024-12-16' AS file_date")
+        add_rows(lake, "movies_genres", shape(lake, FEEDS["movies_genres"], raw), ["2024-12-16"])
+    assert silver(lake, "movies_genres").count() == 15
+    assert "Join" in plans[1] and "Broadcast" not in plans[1]
