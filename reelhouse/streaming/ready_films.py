@@ -2,19 +2,19 @@
 
 For every film the state keeps the first delivery of its own row and of a valid link in each of
 the five link feeds. When the last one comes in, the film is announced, and never again. The
-state lies in the checkpoint folder, so a restarted query goes on where it stopped.
+state lies in the checkpoint folder, so a restarted query goes on where it stopped. It is an
+ordinary aggregate: rows are combined before they are shuffled, and none passes through Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelhouse.functions.columns import text_to_id
 
@@ -29,29 +29,13 @@ LINKS = {
 PARTS = ["movies", *LINKS]
 
 
-def _announce(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    announced, title, dates = state.get if state.exists else (False, None, [""] * len(PARTS))
-    if announced:
-        return
-    dates = list(dates)
-    for rows in batches:
-        for part, date, name in zip(rows["part"], rows["file_date"], rows["title"], strict=True):
-            if not dates[part] or date < dates[part]:
-                dates[part] = date
-                title = name if part == 0 else title
-    announced = all(dates)
-    state.update((announced, title, dates))
-    if announced:
-        yield pd.DataFrame({"movie_id": [key[0]], "title": [title], "ready_date": [max(dates)]})
-
-
 def ready_films(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """``(movie_id, title, ready_date)`` of each film as it becomes ready.
+    """``(movie_id, title, ready_date)`` of each film that is ready, anew when more of its rows arrive.
 
     ``streams`` holds the raw rows of the feeds in ``PARTS``. A link is valid if its other id isn't
     NULL, and a whole number if it is delivered as text. ``ready_date`` is the delivery that
-    completed the film; the title is that of the film's first delivery. Further rows for an
-    announced film change nothing.
+    completed the film; the title is that of the film's first delivery. To be written in update
+    mode, as :func:`announce` does, which leaves out the films that it has announced before.
     """
     parts = []
     for part, name in enumerate(PARTS):
@@ -61,20 +45,25 @@ def ready_films(streams: Mapping[str, DataFrame]) -> DataFrame:
             rows = rows.where((text_to_id(other) if name == "movies_companies" else other).isNotNull())
         title = F.col("title") if name == "movies" else F.lit(None).cast("string")
         parts.append(rows.select(F.col("movieId").alias("movie_id"), F.lit(part).alias("part"), "file_date", title.alias("title")))
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("movie_id")
-        .applyInPandasWithState(
-            _announce,
-            "movie_id bigint, title string, ready_date string",
-            "announced boolean, title string, dates array<string>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+    since = [f"since_{part}" for part in range(len(PARTS))]
+    firsts = [F.min(F.when(F.col("part") == part, F.col("file_date"))).alias(c) for part, c in enumerate(since)]
+    named = F.when(F.col("part") == 0, F.struct("file_date", F.col("title").isNull().alias("untitled"), "title"))
+    films = reduce(DataFrame.unionByName, parts).groupBy("movie_id").agg(*firsts, F.min(named)["title"].alias("title"))
+    return films.dropna(subset=since).select("movie_id", "title", F.greatest(*since).alias("ready_date"))
+
+
+def _add_new(films: DataFrame, path: str) -> None:
+    """Append the films that ``path`` doesn't hold yet; adding them again changes nothing."""
+    try:
+        announced = films.sparkSession.read.schema("movie_id bigint").parquet(path)
+        films = films.join(announced, "movie_id", "left_anti")
+    except AnalysisException:  # none yet
+        pass
+    films.write.mode("append").parquet(path)
 
 
 def announce(streams: Mapping[str, DataFrame], path: str, checkpoint: str) -> StreamingQuery:
     """Starts writing announcements to Parquet files at ``path``; ends once all present rows are read."""
-    writer = ready_films(streams).writeStream.queryName("ready_films").outputMode("append")
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).format("parquet").start(path)
+    writer = ready_films(streams).writeStream.queryName("ready_films").outputMode("update")
+    writer = writer.foreachBatch(lambda films, _batch_id: _add_new(films, path))
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

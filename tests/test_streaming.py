@@ -6,7 +6,8 @@ from reelhouse.plans.ingest import add_rows, ingest_feed, shape, silver
 from reelhouse.plans.lakes import fresh
 from reelhouse.sources.deliveries import BronzeFolders
 from reelhouse.sources.feeds import FEEDS
-from reelhouse.streaming.ingest_stream import catch_up, landing_stream
+from reelhouse.streaming.ingest_stream import catch_up, landing_stream, table_files_stream
+from reelhouse.streaming.ready_films import LINKS, PARTS, announce, ready_films
 from reelhouse.tables.table import ParquetTable
 
 HEADER = ("movieId,title,budget,homePage,overview,popularity,yearReleaseDate,releaseDate,"
@@ -67,9 +68,9 @@ def test_a_second_micro_batch_leaves_stored_files_alone(spark, tmp_path):
 def test_stored_rows_stay_off_the_driver_when_a_part_is_added(spark, monkeypatch):
     lake, plans, append = fresh(spark, "parts"), [], ParquetTable.append
 
-    def planned(table, rows, cluster_by=None):
+    def planned(table, rows, together=False):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        append(table, rows, cluster_by)
+        append(table, rows, together)
 
     monkeypatch.setattr(ParquetTable, "append", planned)
     for first in (0, 5):  # made-up links for the test
@@ -77,3 +78,22 @@ def test_stored_rows_stay_off_the_driver_when_a_part_is_added(spark, monkeypatch
         add_rows(lake, "movies_genres", shape(lake, FEEDS["movies_genres"], raw), ["2024-12-16"])
     assert silver(lake, "movies_genres").count() == 15
     assert "Join" in plans[1] and "Broadcast" not in plans[1]
+
+
+def test_films_are_announced_once_without_python_per_film(spark, tmp_path):
+    def land(day, title, films):  # made-up rows for the test
+        for name in PARTS:
+            other = LINKS.get(name, "title")
+            value = f"'{title}'" if name == "movies" else "'7'" if name == "movies_companies" else "1L"
+            rows = spark.range(films).selectExpr("id AS movieId", f"{value} AS {other}", f"'{day}' AS file_date")
+            rows.write.mode("append").parquet(str(tmp_path / name))
+
+    found = str(tmp_path / "announced")
+    for day, title, films in (("2024-12-16", "A", 2), ("2024-12-23", "B", 3)):
+        land(day, title, films)
+        streams = {name: table_files_stream(spark, str(tmp_path / name), name) for name in PARTS}
+        announce(streams, found, str(tmp_path / "checkpoint")).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(found).collect()))
+    assert got == [(0, "A", "2024-12-16"), (1, "A", "2024-12-16"), (2, "B", "2024-12-23")]
+    plan = ready_films({name: spark.read.parquet(str(tmp_path / name)) for name in PARTS})
+    assert "Pandas" not in plan._jdf.queryExecution().executedPlan().toString()
