@@ -3,7 +3,8 @@
 The distances of two vectors to a pivot differ by no more than the vectors' own distance.
 So the largest such difference over many pivots bounds the distance from below, and the
 inner product from above. Candidates are evaluated from the highest bound on, until the next
-bound is under the query's current k-th score: no later candidate can be better.
+bound is under the current k-th score: no later candidate can be better. A few queries go
+through the candidates together, so that their inner products are one product of matrices.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from reelhouse.workspace import stored
 
 PIVOTS = 32  # of a shard
 TOGETHER = 64  # queries looked at together
-STEP = 512  # candidates of a query evaluated at once, at most
+STEP = 512  # candidates evaluated at once, at most
 
 
 def _integers(scale: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -49,10 +50,9 @@ def exact_kind(queries: np.ndarray, rows: np.ndarray) -> type:
 
 
 def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each query's inner products with rows of its own; the nearest long if beyond one."""
-    if rows.dtype == object:
-        return np.clip((queries[:, None] * rows).sum(axis=2), 1 - 2**63, 2**63 - 1).astype(np.int64)
-    return np.matmul(rows, queries[:, :, None])[:, :, 0].astype(np.int64)
+    """Each query's inner products with every row; the nearest long if beyond one."""
+    found = queries @ rows.T
+    return (np.clip(found, 1 - 2**63, 2**63 - 1) if rows.dtype == object else found).astype(np.int64)
 
 
 def _to_pivots(lifted: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -83,26 +83,29 @@ def _search(
     shard: bytes, queries: np.ndarray, own: np.ndarray, levels: np.ndarray, cells: Cells, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids, rows, pivots, theirs = _read(shard, queries.shape[1])
-    best, kind = Best(levels, k, np.int64), exact_kind(queries, rows)
+    kind, out = exact_kind(queries, rows), []
     asked, rows = queries.astype(kind), rows.astype(kind)
     for first in range(0, len(queries), TOGETHER):
-        who = np.arange(first, min(first + TOGETHER, len(queries)))
-        distance = np.zeros((len(who), len(ids)))
+        who = slice(first, first + TOGETHER)
+        best = Best(levels[who], k, np.int64)
+        distance = np.zeros((len(best.levels), len(ids)))
         for mine, their in zip(_to_pivots(asked_point(queries[who]), pivots), theirs, strict=True):
-            np.maximum(distance, np.abs(mine[:, None] - their), out=distance)
+            apart = mine[:, None] - their
+            np.maximum(distance, np.abs(apart, out=apart), out=distance)
         both = squares(queries[who])[:, None] + cells.longest
         bound = (both - distance**2) / 2 + 1e-9 * both + 1e-6  # for rounding
-        order = np.argsort(-bound, axis=1)
-        bound, at, step = np.take_along_axis(bound, order, 1), 0, STEP // 8
-        while at < len(ids) and len(who):
-            open_ = bound[:, at] >= best.levels[who]
-            who, order, bound = who[open_], order[open_], bound[open_]
-            some = order[:, at : at + step]
+        highest = bound.max(axis=0)
+        order, at, step = np.argsort(-highest), 0, STEP // 8
+        while at < len(ids) and highest[order[at]] >= best.levels.min():
+            some = order[at : at + step]
+            some = some[(bound[:, some] >= best.levels[:, None]).any(axis=0)]
             score = products(asked[who], rows[some])
-            query, column = np.nonzero((score >= best.levels[who, None]) & (ids[some] != own[who, None]))
-            best.add(who[query], ids[some[query, column]], score[query, column])
+            query, column = np.nonzero((score >= best.levels[:, None]) & (ids[some] != own[who, None]))
+            best.add(query, ids[some[column]], score[query, column])
             at, step = at + step, min(2 * step, STEP)
-    return best.found()
+        query, row, score = best.found()
+        out.append((query + first, row, score))
+    return tuple(np.concatenate(c) for c in zip(*out, strict=True))
 
 
 def nearest(
